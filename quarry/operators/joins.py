@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.keyjoin import join_on_keys
 from quarry.operators.ordering import with_row_index
 
 
@@ -111,8 +112,7 @@ def swap_adjacent(
     seated = with_row_index(df, order_by, name=seat, partition_by=partition_by, start=1)
     sizes = seated.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_qsize")) if partition_by else None
     if sizes is not None:
-        cond = [seated[k].eqNullSafe(sizes[k]) for k in partition_by]
-        seated = seated.join(sizes, cond).select(*[seated[c] for c in seated.columns], sizes["_qsize"])
+        seated = join_on_keys(seated, sizes, partition_by)
     else:
         seated = seated.withColumn("_qsize", F.lit(df.count()))
     s = F.col(seat)

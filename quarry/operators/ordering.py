@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.keyjoin import join_on_keys
 from quarry.session import shared_dir
 
 ColumnLike = Column | str
@@ -71,10 +72,7 @@ def with_row_index(
     indexed = tagged.join(F.broadcast(offsets), "_qb").withColumn("_qi", F.col("_qo") + F.col("_qn"))
     if partition_by:
         firsts = indexed.groupBy(*partition_by).agg(F.min("_qi").alias("_qf"))
-        cond = [indexed[k].eqNullSafe(firsts[k]) for k in partition_by]
-        indexed = indexed.join(firsts, cond, "inner").select(
-            *[indexed[c] for c in indexed.columns], firsts["_qf"]
-        ).withColumn("_qi", F.col("_qi") - F.col("_qf"))
+        indexed = join_on_keys(indexed, firsts, partition_by).withColumn("_qi", F.col("_qi") - F.col("_qf"))
     return indexed.withColumn(name, F.col("_qi") + F.lit(start)).drop("_qb", "_qn", "_qo", "_qi", "_qf")
 
 

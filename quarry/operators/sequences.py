@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.keyjoin import join_on_keys
+
 Keys = str | Sequence[str]
 
 
@@ -236,8 +238,7 @@ def drop_nth_from_end(df: DataFrame, key: Keys, order_by: Sequence[str], n: int)
     rn = F.row_number().over(Window.partitionBy(*keys).orderBy(*reverse))
     last_n = df.withColumn("_rn", rn).where(F.col("_rn") <= n)
     target = last_n.where(F.col("_rn") == n).drop("_rn")
-    cond = [df[c].eqNullSafe(target[c]) for c in df.columns]
-    return df.join(target, cond, "left_anti")
+    return join_on_keys(df, target, df.columns, "left_anti")
 
 
 def positions(df: DataFrame, key: Keys, order_by: Sequence[Column | str], pos: str = "pos") -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.keyjoin import join_on_keys
 from quarry.operators.ordering import with_row_index
 
 
@@ -28,9 +29,7 @@ def dense_rank(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "r
     distinct = rows.select(*by, value).distinct()
     order = [F.col(value).desc()] if descending else [F.col(value).asc()]
     ranks = with_row_index(distinct, order, name=name, partition_by=by, start=1)
-    keys = [*by, value]
-    cond = [rows[k].eqNullSafe(ranks[k]) for k in keys]
-    return rows.join(ranks, cond, "inner").select(*[rows[c] for c in rows.columns], ranks[name])
+    return join_on_keys(rows, ranks.select(*by, value, name), [*by, value])
 
 
 def consecutive_values(df: DataFrame, id: str, value: str, n: int = 3, out: str | None = None) -> DataFrame:

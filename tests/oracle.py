@@ -40,10 +40,16 @@ def _norm(v, digits: int):
     return v
 
 
+def _missing(v) -> bool:
+    if v is None or v is pd.NA or v is pd.NaT:
+        return True
+    return isinstance(v, float) and math.isnan(v)
+
+
 def rows(pdf: pd.DataFrame, digits: int = 6) -> list[tuple]:
     out = []
     for rec in pdf.astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (isinstance(v, float) and math.isnan(v)) or v is pd.NaT else v, digits) for v in rec))
+        out.append(tuple(_norm(None if _missing(v) else v, digits) for v in rec))
     return sorted(out, key=lambda r: tuple((x is None, repr(type(x)), x if x is not None else 0) for x in r))
 
 
