@@ -112,7 +112,8 @@ def leave_one_out_product(df: DataFrame, key: Keys, value: str, out: str = "prod
     """For every row, the product of ``value`` over the other rows of its key (1 when alone).
 
     Per key: the product of the non-zero values and the number of zeros,
-    joined back; then zero cases by rule, others by division.  DOUBLE
+    joined back (NULL keys form one group); then zero cases by rule, others
+    by division.  DOUBLE
     arithmetic: integer products are exact up to 2**53.
     """
     keys = _keys(key)
@@ -121,7 +122,7 @@ def leave_one_out_product(df: DataFrame, key: Keys, value: str, out: str = "prod
         F.count_if(F.col(value) == 0).alias("_z"),
         F.coalesce(F.product(F.when(F.col(value) != 0, F.col(value).cast("double"))), F.lit(1.0)).alias("_p"),
     )
-    joined = rows.join(stats, keys)
+    joined = join_on_keys(rows, stats, keys)
     v = F.col(value).cast("double")
     result = (
         F.when(F.col(value) == 0, F.when(F.col("_z") == 1, F.col("_p")).otherwise(F.lit(0.0)))

@@ -29,7 +29,7 @@ def _norm(v, digits: int):
         return round(v, digits)
     if isinstance(v, decimal.Decimal):
         return round(float(v), digits)
-    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+    if isinstance(v, (pd.Timestamp, datetime.datetime, datetime.date)):
         return pd.Timestamp(v).to_datetime64()
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
