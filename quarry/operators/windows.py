@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.keyjoin import join_on_keys
@@ -71,11 +71,13 @@ def share_within_group(df: DataFrame, keys: Sequence[str], category: str, out: s
     return counts.select(*keys, category, (F.col("_n") / total).alias(out))
 
 
-def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in ``order_by`` order; NULL keys are equal to each other.
 
-    ``row_number() = 1`` lets Spark keep one row per key in each partition
-    before the shuffle, so a hot key moves one row per task.
+    Column names sort ascending with NULLs last; pass Columns for other
+    orders.  ``row_number() = 1`` lets Spark keep one row per key in each
+    partition before the shuffle, so a hot key moves one row per task.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
+    order = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_by]
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_qrn", F.row_number().over(w)).where(F.col("_qrn") == 1).drop("_qrn")

@@ -16,11 +16,18 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "quarry") -> SparkSession:
-    """A local-mode session with adaptive execution on and the web UI off."""
+def local_session(
+    cores: str = "*", shuffle_partitions: int = 8, app: str = "quarry", memory: str = "8g"
+) -> SparkSession:
+    """A local-mode session with adaptive execution on and the web UI off.
+
+    In local mode the driver JVM runs every task, so ``memory`` is the heap
+    for all of them (it only applies when this call starts the JVM).
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
