@@ -238,22 +238,33 @@ def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise-complete rows.
 
-    One aggregate computes every pair.  NULL when fewer than two complete rows
-    exist or either side is constant on them (no divide-by-zero error).
-    Rows: ``col_a, col_b, r``.
+    NULL when fewer than two complete rows exist or either side is constant on
+    them (no divide-by-zero error).  Rows: ``col_a, col_b, r``.
+
+    Each row is unpacked into one ``(pair, x, y)`` entry per unordered pair
+    and a single small aggregate runs per pair; partial aggregation combines
+    the entries inside each task, so only one row per pair and task is
+    shuffled.
     """
     cols = list(cols)
-    exprs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            x = F.when(F.col(b).isNotNull(), F.col(a).cast("double"))
-            y = F.when(F.col(a).isNotNull(), F.col(b).cast("double"))
-            r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
-            exprs.append(F.when(F.stddev_samp(x) * F.stddev_samp(y) != 0, r).alias(f"r_{i}_{cols.index(b)}"))
-    wide = df.agg(*exprs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"r_{lo}_{hi}").alias("r")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.col_a", "e.col_b", "e.r")
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    entries = F.array(
+        *[
+            F.struct(F.lit(k).alias("p"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+            for k, (a, b) in enumerate(pairs)
+        ]
+    )
+    long = df.select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long.groupBy("p").agg(
+        F.covar_samp("x", "y").alias("_cov"), (F.stddev_samp("x") * F.stddev_samp("y")).alias("_sd")
+    )
+    r = F.when(F.col("_sd") != 0, F.try_divide(F.col("_cov"), F.col("_sd")))
+    names_a = F.array(*[F.lit(a) for a, _ in pairs])
+    names_b = F.array(*[F.lit(b) for _, b in pairs])
+    ids = df.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("p"))
+    per_pair = ids.join(stats.select("p", r.alias("r")), "p", "left").select(
+        F.element_at(names_a, F.col("p") + 1).alias("a"), F.element_at(names_b, F.col("p") + 1).alias("b"), "r"
+    )
+    forward = per_pair.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "r")
+    backward = per_pair.where(F.col("a") != F.col("b")).select(F.col("b").alias("col_a"), F.col("a").alias("col_b"), "r")
+    return forward.unionByName(backward)
