@@ -15,15 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_ROUND_TRIP = {
+_COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
 }
+# NULL is written as an empty field and the empty string as a quoted empty field.
+_WRITE = {**_COMMON, "emptyValue": '""'}
+# Spark maps both an unquoted empty field and a quoted "" to its NULL token on
+# read; the parser tells them apart, so a quoted empty field is read as this
+# marker first and turned back into the empty string afterwards.
+_EMPTY_MARK = "\u0000quarry-empty\u0000"
+_READ = {**_COMMON, "emptyValue": _EMPTY_MARK}
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
@@ -34,7 +40,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overw
     """
     (
         df.write.mode(mode)
-        .options(**_ROUND_TRIP)
+        .options(**_WRITE)
         .option("sep", sep)
         .option("quoteAll", "false")
         .csv(path)
@@ -55,12 +61,20 @@ def read_delimited(
     (for example ``"NA"`` or ``"NULL"``) is turned into NULL in string
     columns; an unquoted empty field is NULL and ``""`` is the empty string.
     """
-    reader = spark.read.options(**_ROUND_TRIP).option("sep", sep).option("multiLine", "true")
+    reader = spark.read.options(**_READ).option("sep", sep).option("multiLine", "true")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
         reader = reader.option("inferSchema", "true")
     df = reader.csv(path)
+    df = df.select(
+        *[
+            F.when(F.col(f"`{f.name}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+            if f.dataType.simpleString() == "string"
+            else F.col(f"`{f.name}`")
+            for f in df.schema.fields
+        ]
+    )
     tokens = list(na_values)
     if tokens:
         df = df.select(
