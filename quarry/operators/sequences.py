@@ -6,10 +6,16 @@ with windows, equi-joins and aggregates; no per-row solver runs in Python.
 be made with ``with_row_index(..., partition_by=keys)``).  NULL values are
 dropped first, and a key without rows is absent from the result.
 
-Windows partitioned by the key keep one key's sequence in one task: these
-operators scale with the number of keys.  Operators that only need counts or
-first positions (pairs, duplicates, multisets, leave-one-out products) use
-aggregates and joins instead, which combine a hot key inside each task.
+A window partitioned by the key alone would put one key's whole sequence in
+one task.  The running-state operators (gains, best runs, interval merging,
+nesting) therefore cut each sequence into chunks of at most ``chunk_rows``
+positions: windows run within a chunk, a small window over the chunks of a key
+carries state from earlier chunks (one row per chunk), and the carried value
+is joined back where rows need it.  A key holding a third of all rows is then
+spread over many tasks.  Operators that only need counts or first positions
+(pairs, duplicates, multisets, leave-one-out products) use aggregates and
+joins, which combine a hot key inside each task.  ``longest_streak`` and
+``longest_distinct_run`` still use windows per (key, value) and per key.
 """
 
 from __future__ import annotations
@@ -23,11 +29,28 @@ from quarry.operators.keyjoin import join_on_keys
 
 Keys = str | Sequence[str]
 
+# Largest number of positions of one key handled by a single window partition.
+CHUNK_ROWS = 100_000
+
 
 def _keys(key: Keys) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def _chunk(pos: str, chunk_rows: int) -> Column:
+    """Chunk number of a 1-based position: positions 1..chunk_rows are chunk 0, and so on."""
+    return F.floor((F.col(pos) - F.lit(1)) / F.lit(chunk_rows)).cast("long")
+
+
+def _in_chunk(keys: list[str]) -> Window:
+    return Window.partitionBy(*keys, "_chunk")
+
+
+def _over_chunks(keys: list[str]) -> Window:
+    """Earlier chunks of the same key; one row per chunk, so small."""
+    return Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+
+
 def complement_pair(df: DataFrame, key: Keys, pos: str, value: str, target) -> DataFrame:
     """Per key, the earliest ``j`` with some ``i < j`` and ``value_i + value_j = target``,
     and the latest such ``i``.  Columns: keys, ``first_pos`` (i), ``second_pos`` (j).
@@ -62,48 +85,88 @@ def has_duplicates(df: DataFrame, key: Keys, value: str, out: str = "has_duplica
     return df.groupBy(*keys).agg((F.count(value) > F.count_distinct(value)).alias(out))
 
 
-def max_gain(df: DataFrame, key: Keys, pos: str, value: str, out: str = "max_gain") -> DataFrame:
-    """Largest ``value_j - value_i`` over ``i < j`` per key; 0 when there is no rise."""
+def max_gain(
+    df: DataFrame, key: Keys, pos: str, value: str, out: str = "max_gain", chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
+    """Largest ``value_j - value_i`` over ``i < j`` per key; 0 when there is no rise.
+
+    Per chunk: its minimum, maximum and best rise inside it.  Across chunks, a
+    rise ends in a later chunk at its maximum and starts at the minimum of all
+    earlier chunks.
+    """
     keys = _keys(key)
-    rows = df.where(F.col(value).isNotNull())
-    w = Window.partitionBy(*keys).orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    low = F.min(value).over(w)
-    return rows.withColumn("_gain", F.col(value) - low).groupBy(*keys).agg(F.max("_gain").alias(out))
+    rows = df.where(F.col(value).isNotNull()).select(*keys, pos, value).withColumn("_chunk", _chunk(pos, chunk_rows))
+    running = _in_chunk(keys).orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = rows.withColumn("_gain", F.col(value) - F.min(value).over(running))
+    chunks = local.groupBy(*keys, "_chunk").agg(
+        F.min(value).alias("_lo"), F.max(value).alias("_hi"), F.max("_gain").alias("_best")
+    )
+    carried = chunks.withColumn("_prev_lo", F.min("_lo").over(_over_chunks(keys)))
+    best = F.greatest(F.col("_best"), F.col("_hi") - F.col("_prev_lo"))
+    return carried.groupBy(*keys).agg(F.max(best).alias(out))
 
 
-def max_contiguous_sum(df: DataFrame, key: Keys, pos: str, value: str, out: str = "best_run") -> DataFrame:
+def max_contiguous_sum(
+    df: DataFrame, key: Keys, pos: str, value: str, out: str = "best_run", chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """Best sum over a non-empty run of consecutive rows per key (may be negative).
 
-    With prefix sums ``c``, the best run ending at row j is ``c_j`` minus the
-    smallest earlier prefix (the empty prefix counts 0).
+    With prefix sums ``C`` (the empty prefix counts 0), the best run ending at
+    row j is ``C_j`` minus the smallest earlier prefix.  Per chunk: its total,
+    the largest and smallest local prefix and the best run inside it; across
+    chunks, the offset (earlier totals) and the smallest earlier prefix are
+    carried, so no row needs to see another chunk.
     """
     keys = _keys(key)
-    rows = df.where(F.col(value).isNotNull())
-    w = Window.partitionBy(*keys).orderBy(pos)
-    with_prefix = rows.withColumn("_c", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    earlier = F.min("_c").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    best = F.col("_c") - F.least(F.lit(0), F.coalesce(earlier, F.lit(0)))
-    return with_prefix.withColumn("_b", best).groupBy(*keys).agg(F.max("_b").alias(out))
+    rows = df.where(F.col(value).isNotNull()).select(*keys, pos, value).withColumn("_chunk", _chunk(pos, chunk_rows))
+    w = _in_chunk(keys).orderBy(pos)
+    local = rows.withColumn("_lc", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    local = local.withColumn("_lmin", F.min("_lc").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    chunks = local.groupBy(*keys, "_chunk").agg(
+        F.sum(value).alias("_total"),
+        F.max("_lc").alias("_pmax"),
+        F.min("_lc").alias("_pmin"),
+        F.max(F.col("_lc") - F.col("_lmin")).alias("_inner"),
+    )
+    with_offset = chunks.withColumn("_off", F.coalesce(F.sum("_total").over(_over_chunks(keys)), F.lit(0)))
+    carried = with_offset.withColumn("_m", F.min(F.col("_off") + F.col("_pmin")).over(_over_chunks(keys)))
+    lowest = F.least(F.lit(0), F.coalesce(F.col("_m"), F.lit(0)))
+    best = F.greatest(F.col("_off") + F.col("_pmax") - lowest, F.col("_inner"))
+    return carried.groupBy(*keys).agg(F.max(best).alias(out))
 
 
 def merge_intervals(
     df: DataFrame, key: Keys, start: str, end: str, out_start: str = "span_start", out_end: str = "span_end",
-    count: str = "events",
+    count: str = "events", chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Merge overlapping or touching closed intervals per key into maximal spans.
 
     Sorted by start, a row opens a new span when its start is after every
-    earlier end; a running count of openings numbers the spans.
+    earlier end; each row belongs to the span of the latest opening row at or
+    before it.  The earlier ends and openings of previous chunks are carried
+    as one row per chunk.
     """
+    from quarry.operators.ordering import with_row_index
+
     keys = _keys(key)
-    rows = df.where(F.col(start).isNotNull() & F.col(end).isNotNull())
-    w = Window.partitionBy(*keys).orderBy(start, end)
-    prev_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(prev_end.isNull() | (F.col(start) > prev_end), 1).otherwise(0)
-    numbered = rows.withColumn("_open", opens).withColumn(
-        "_span", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = df.where(F.col(start).isNotNull() & F.col(end).isNotNull()).select(*keys, start, end)
+    ordered = with_row_index(rows, [start, end], name="_pos", partition_by=keys, start=1)
+    chunked = ordered.withColumn("_chunk", _chunk("_pos", chunk_rows))
+    w = _in_chunk(keys).orderBy("_pos")
+    local = chunked.withColumn("_lend", F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    ends = chunked.groupBy(*keys, "_chunk").agg(F.max(end).alias("_cend"))
+    carry_end = ends.select(*keys, "_chunk", F.max("_cend").over(_over_chunks(keys)).alias("_pend"))
+    flagged = join_on_keys(local, carry_end, [*keys, "_chunk"])
+    prev = F.greatest(F.col("_lend"), F.col("_pend"))
+    flagged = flagged.withColumn("_open", prev.isNull() | (F.col(start) > prev))
+    opening = F.when(F.col("_open"), F.col("_pos"))
+    flagged = flagged.withColumn("_lopen", F.max(opening).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    opens = flagged.groupBy(*keys, "_chunk").agg(F.max(opening).alias("_copen"))
+    carry_open = opens.select(*keys, "_chunk", F.max("_copen").over(_over_chunks(keys)).alias("_popen"))
+    spans = join_on_keys(flagged, carry_open, [*keys, "_chunk"]).withColumn(
+        "_span", F.coalesce(F.col("_lopen"), F.col("_popen"))
     )
-    return numbered.groupBy(*keys, "_span").agg(
+    return spans.groupBy(*keys, "_span").agg(
         F.min(start).alias(out_start), F.max(end).alias(out_end), F.count(F.lit(1)).alias(count)
     ).drop("_span")
 
@@ -167,30 +230,42 @@ def group_by_multiset(df: DataFrame, id: str, item: str) -> DataFrame:
 
 
 def balanced_nesting(
-    df: DataFrame, key: Keys, pos: str, kind: str, is_open: str, out: str = "valid"
+    df: DataFrame, key: Keys, pos: str, kind: str, is_open: str, out: str = "valid", chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
     """Per key: are typed open and close events properly nested, like brackets?
 
-    Depth is a running sum of +1 for opens and -1 for closes.  An open sits at
-    the depth after it, a close at the depth before it; then a close must
-    follow, at its level, an open of its kind.  Valid when the depth never
-    drops below 0, ends at 0, and every close passes that test.
+    Depth is a running sum of +1 for opens and -1 for closes (carried across
+    chunks).  An open sits at the depth after it, a close at the depth before
+    it.  While the depth stays at or above 0, the events of one level
+    alternate open, close, open, close, so the k-th close of a level matches
+    its k-th open; positions within (key, level) come from range buckets.
+    Valid when the depth never drops below 0, ends at 0, and every close
+    matches an open of its kind.
     """
+    from quarry.operators.ordering import with_row_index
+
     keys = _keys(key)
-    rows = df.where(F.col(is_open).isNotNull() & F.col(kind).isNotNull())
-    w = Window.partitionBy(*keys).orderBy(pos)
+    rows = df.where(F.col(is_open).isNotNull() & F.col(kind).isNotNull()).select(*keys, pos, kind, is_open)
     delta = F.when(F.col(is_open), 1).otherwise(-1)
-    depth = rows.withColumn("_d", F.sum(delta).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    leveled = depth.withColumn("_lvl", F.when(F.col(is_open), F.col("_d")).otherwise(F.col("_d") + 1))
-    wl = Window.partitionBy(*keys, "_lvl").orderBy(pos)
-    checked = leveled.withColumn(
-        "_ok",
-        F.col(is_open)
-        | (F.coalesce(F.lag(is_open).over(wl), F.lit(False)) & (F.lag(kind).over(wl) == F.col(kind))),
-    )
-    return checked.groupBy(*keys).agg(
-        ((F.min("_d") >= 0) & (F.sum(delta) == 0) & F.bool_and(F.coalesce("_ok", F.lit(False)))).alias(out)
+    chunked = rows.withColumn("_delta", delta).withColumn("_chunk", _chunk(pos, chunk_rows))
+    w = _in_chunk(keys).orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = chunked.withColumn("_ld", F.sum("_delta").over(w))
+    totals = chunked.groupBy(*keys, "_chunk").agg(F.sum("_delta").alias("_t"))
+    offsets = totals.select(*keys, "_chunk", F.coalesce(F.sum("_t").over(_over_chunks(keys)), F.lit(0)).alias("_off"))
+    depth = join_on_keys(local, offsets, [*keys, "_chunk"]).withColumn("_d", F.col("_off") + F.col("_ld"))
+    shape = depth.groupBy(*keys).agg(((F.min("_d") >= 0) & (F.sum("_delta") == 0)).alias("_shape"))
+    leveled = depth.select(
+        *keys, pos, kind, is_open, F.when(F.col(is_open), F.col("_d")).otherwise(F.col("_d") + 1).alias("_lvl")
     )
+    numbered = with_row_index(leveled, [pos], name="_i", partition_by=[*keys, "_lvl"])
+    pair = F.floor(F.col("_i") / 2).cast("long").alias("_pair")
+    opens = numbered.where(F.col(is_open)).select(*keys, "_lvl", pair, F.col(kind).alias("_okind"), (F.col("_i") % 2).alias("_opar"))
+    closes = numbered.where(~F.col(is_open)).select(*keys, "_lvl", pair, F.col(kind).alias("_ckind"), (F.col("_i") % 2).alias("_cpar"))
+    matched = join_on_keys(closes, opens, [*keys, "_lvl", "_pair"], "left")
+    ok = (F.col("_cpar") == 1) & (F.col("_opar") == 0) & (F.col("_okind") == F.col("_ckind"))
+    close_ok = matched.groupBy(*keys).agg(F.bool_and(F.coalesce(ok, F.lit(False))).alias("_closes"))
+    result = join_on_keys(shape, close_ok, keys, "left")
+    return result.select(*keys, (F.col("_shape") & F.coalesce(F.col("_closes"), F.lit(True))).alias(out))
 
 
 def longest_streak(df: DataFrame, key: Keys, pos: str, value: str, k: int, out: str = "longest") -> DataFrame:

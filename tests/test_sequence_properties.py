@@ -24,11 +24,12 @@ def _table(spark, seqs, schema="key bigint, pos bigint, value bigint"):
     return spark.createDataFrame(rows, schema)
 
 
-def test_max_gain_and_contiguous_sum(spark):
-    seqs = _sequences(1)
+@pytest.mark.parametrize("chunk_rows", [2, 3, seq.CHUNK_ROWS])
+def test_max_gain_and_contiguous_sum(spark, chunk_rows):
+    seqs = _sequences(1 + chunk_rows)
     df = _table(spark, seqs)
-    gains = {r.key: r.max_gain for r in seq.max_gain(df, "key", "pos", "value").collect()}
-    best = {r.key: r.best_run for r in seq.max_contiguous_sum(df, "key", "pos", "value").collect()}
+    gains = {r.key: r.max_gain for r in seq.max_gain(df, "key", "pos", "value", chunk_rows=chunk_rows).collect()}
+    best = {r.key: r.best_run for r in seq.max_contiguous_sum(df, "key", "pos", "value", chunk_rows=chunk_rows).collect()}
     for k, v in seqs.items():
         assert gains[k] == max([0] + [v[j] - v[i] for i in range(len(v)) for j in range(i + 1, len(v))])
         assert best[k] == max(sum(v[i : j + 1]) for i in range(len(v)) for j in range(i, len(v)))
@@ -89,8 +90,9 @@ def test_longest_distinct_run(spark):
         assert got[key] == want
 
 
-def test_merge_intervals(spark):
-    rng = random.Random(9)
+@pytest.mark.parametrize("chunk_rows", [2, seq.CHUNK_ROWS])
+def test_merge_intervals(spark, chunk_rows):
+    rng = random.Random(9 + chunk_rows)
     rows, raw = [], {}
     for key in range(KEYS):
         ivs = []
@@ -101,7 +103,7 @@ def test_merge_intervals(spark):
         rows += [(key, s, e) for s, e in ivs]
     df = spark.createDataFrame(rows, "key bigint, s bigint, e bigint")
     got = {}
-    for r in seq.merge_intervals(df, "key", "s", "e").collect():
+    for r in seq.merge_intervals(df, "key", "s", "e", chunk_rows=chunk_rows).collect():
         got.setdefault(r.key, []).append((r.span_start, r.span_end, r.events))
     for key, ivs in raw.items():
         merged = []
@@ -123,8 +125,9 @@ def _balanced(events):
     return not stack
 
 
-def test_balanced_nesting(spark):
-    rng = random.Random(10)
+@pytest.mark.parametrize("chunk_rows", [2, 3, seq.CHUNK_ROWS])
+def test_balanced_nesting(spark, chunk_rows):
+    rng = random.Random(10 + chunk_rows)
     rows, raw = [], {}
     for key in range(KEYS):
         if rng.random() < 0.4:
@@ -143,7 +146,7 @@ def test_balanced_nesting(spark):
         raw[key] = events
         rows += [(key, i + 1, kind, is_open) for i, (kind, is_open) in enumerate(events)]
     df = spark.createDataFrame(rows, "key bigint, pos bigint, kind string, is_open boolean")
-    got = {r.key: r.valid for r in seq.balanced_nesting(df, "key", "pos", "kind", "is_open").collect()}
+    got = {r.key: r.valid for r in seq.balanced_nesting(df, "key", "pos", "kind", "is_open", chunk_rows=chunk_rows).collect()}
     for key, events in raw.items():
         assert got[key] == _balanced(events), events
     examples = {
