@@ -14,8 +14,7 @@ carries state from earlier chunks (one row per chunk), and the carried value
 is joined back where rows need it.  A key holding a third of all rows is then
 spread over many tasks.  Operators that only need counts or first positions
 (pairs, duplicates, multisets, leave-one-out products) use aggregates and
-joins, which combine a hot key inside each task.  ``longest_streak`` and
-``longest_distinct_run`` still use windows per (key, value) and per key.
+joins, which combine a hot key inside each task.
 """
 
 from __future__ import annotations
@@ -268,35 +267,67 @@ def balanced_nesting(
     return result.select(*keys, (F.col("_shape") & F.coalesce(F.col("_closes"), F.lit(True))).alias(out))
 
 
-def longest_streak(df: DataFrame, key: Keys, pos: str, value: str, k: int, out: str = "longest") -> DataFrame:
+def longest_streak(
+    df: DataFrame, key: Keys, pos: str, value: str, k: int, out: str = "longest", chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """Longest run of consecutive rows in which all but at most ``k`` share one value.
 
-    For each value, ``g = pos - row_number()`` counts the other rows before it;
-    rows of that value whose ``g`` lies within ``k`` of each other fit in one
-    run, which ``k`` exceptions then extend (never beyond the key's length).
+    ``pos`` must be dense from 1 within the key.  For each value, ``g = pos -
+    rank`` counts the other rows before a row; rows with equal ``g`` form a
+    block of consecutive equal values (one aggregate row per block).  Blocks
+    whose ``g`` lie within ``k`` of each other fit in one run, which ``k``
+    exceptions then extend, never beyond the key's length.  The frame over
+    ``g`` runs within chunks of ``g``; each chunk also receives the blocks of
+    the ``k`` values of ``g`` just before it as read-only context.
     """
-    keys = _keys(key)
-    rows = df.where(F.col(value).isNotNull())
-    per_value = Window.partitionBy(*keys, value).orderBy(pos)
-    g = rows.withColumn("_g", F.col(pos) - F.row_number().over(per_value))
-    c = F.count(F.lit(1)).over(Window.partitionBy(*keys, value).orderBy("_g").rangeBetween(-k, 0))
-    best = g.withColumn("_c", c).groupBy(*keys).agg(F.max("_c").alias("_m"), F.count(F.lit(1)).alias("_n"))
-    return best.select(*keys, F.least(F.col("_n"), F.col("_m") + F.lit(k)).alias(out))
-
+    from quarry.operators.ordering import with_row_index
 
-def longest_distinct_run(df: DataFrame, key: Keys, pos: str, value: str, out: str = "longest") -> DataFrame:
+    keys = _keys(key)
+    rows = df.where(F.col(value).isNotNull()).select(*keys, pos, value)
+    ranked = with_row_index(rows, [pos], name="_r", partition_by=[*keys, value], start=1)
+    blocks = ranked.groupBy(*keys, value, (F.col(pos) - F.col("_r")).alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
+    home = F.floor(F.col("_g") / F.lit(chunk_rows)).cast("long")
+    next_start = (home + 1) * F.lit(chunk_rows)
+    # a block near the end of its chunk is also context for the next chunk
+    targets = F.when(
+        F.col("_g") >= next_start - F.lit(k),
+        F.array(F.struct(home.alias("c"), F.lit(False).alias("halo")), F.struct((home + 1).alias("c"), F.lit(True).alias("halo"))),
+    ).otherwise(F.array(F.struct(home.alias("c"), F.lit(False).alias("halo"))))
+    placed = blocks.select(*keys, value, "_g", "_n", F.inline(targets))
+    frame = Window.partitionBy(*keys, value, "c").orderBy("_g").rangeBetween(-k, 0)
+    counted = placed.withColumn("_c", F.sum("_n").over(frame)).where(~F.col("halo"))
+    best = counted.groupBy(*keys).agg(F.max("_c").alias("_m"), F.sum("_n").alias("_rows"))
+    return best.select(*keys, F.least(F.col("_rows"), F.col("_m") + F.lit(k)).alias(out))
+
+
+def longest_distinct_run(
+    df: DataFrame, key: Keys, pos: str, value: str, out: str = "longest", chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """Longest run of consecutive rows with pairwise different values.
 
-    A run ending at row j can start just after the latest earlier repeat of
-    any value in it: the running maximum of each row's previous occurrence.
-    ``pos`` must be 1-based and dense within the key.
+    ``pos`` must be dense from 1 within the key.  A run ending at row j can
+    start just after the latest earlier repeat of any value in it: the running
+    maximum of each row's previous occurrence.  Previous occurrences come from
+    ranks within (key, value) and an equi-join on the rank before; the running
+    maximum is carried across chunks.
     """
+    from quarry.operators.ordering import with_row_index
+
     keys = _keys(key)
-    rows = df.where(F.col(value).isNotNull())
-    prev = F.lag(pos, 1, 0).over(Window.partitionBy(*keys, value).orderBy(pos))
-    with_prev = rows.withColumn("_prev", prev)
-    start = F.max("_prev").over(Window.partitionBy(*keys).orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return with_prev.withColumn("_len", F.col(pos) - start).groupBy(*keys).agg(F.max("_len").alias(out))
+    rows = df.where(F.col(value).isNotNull()).select(*keys, pos, value)
+    ranked = with_row_index(rows, [pos], name="_r", partition_by=[*keys, value], start=1)
+    earlier = ranked.select(*keys, value, (F.col("_r") + 1).alias("_r"), F.col(pos).alias("_prev"))
+    linked = join_on_keys(ranked, earlier, [*keys, value, "_r"], "left").withColumn(
+        "_prev", F.coalesce(F.col("_prev"), F.lit(0))
+    )
+    chunked = linked.withColumn("_chunk", _chunk(pos, chunk_rows))
+    running = _in_chunk(keys).orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = chunked.withColumn("_lstart", F.max("_prev").over(running))
+    chunk_max = chunked.groupBy(*keys, "_chunk").agg(F.max("_prev").alias("_cmax"))
+    carry = chunk_max.select(*keys, "_chunk", F.max("_cmax").over(_over_chunks(keys)).alias("_pstart"))
+    starts = join_on_keys(local, carry, [*keys, "_chunk"])
+    length = F.col(pos) - F.greatest(F.col("_lstart"), F.coalesce(F.col("_pstart"), F.lit(0)))
+    return starts.groupBy(*keys).agg(F.max(length).alias(out))
 
 
 def drop_nth_from_end(df: DataFrame, key: Keys, order_by: Sequence[str], n: int) -> DataFrame:

@@ -72,19 +72,20 @@ def _longest_streak(v, k):
     return best
 
 
-@pytest.mark.parametrize("k", [0, 1, 2])
-def test_longest_streak(spark, k):
-    seqs = _sequences(4 + k, alphabet="ABC")
+@pytest.mark.parametrize("k,chunk_rows", [(0, seq.CHUNK_ROWS), (1, seq.CHUNK_ROWS), (2, seq.CHUNK_ROWS), (1, 2), (2, 3)])
+def test_longest_streak(spark, k, chunk_rows):
+    seqs = _sequences(4 + k + chunk_rows, alphabet="ABC")
     df = _table(spark, seqs, "key bigint, pos bigint, value string")
-    got = {r.key: r.longest for r in seq.longest_streak(df, "key", "pos", "value", k).collect()}
+    got = {r.key: r.longest for r in seq.longest_streak(df, "key", "pos", "value", k, chunk_rows=chunk_rows).collect()}
     for key, v in seqs.items():
         assert got[key] == _longest_streak(v, k), (v, k)
 
 
-def test_longest_distinct_run(spark):
-    seqs = _sequences(8, alphabet="abcd")
+@pytest.mark.parametrize("chunk_rows", [2, seq.CHUNK_ROWS])
+def test_longest_distinct_run(spark, chunk_rows):
+    seqs = _sequences(8 + chunk_rows, alphabet="abcd")
     df = _table(spark, seqs, "key bigint, pos bigint, value string")
-    got = {r.key: r.longest for r in seq.longest_distinct_run(df, "key", "pos", "value").collect()}
+    got = {r.key: r.longest for r in seq.longest_distinct_run(df, "key", "pos", "value", chunk_rows=chunk_rows).collect()}
     for key, v in seqs.items():
         want = max(j - i + 1 for i in range(len(v)) for j in range(i, len(v)) if len(set(v[i : j + 1])) == j - i + 1)
         assert got[key] == want
