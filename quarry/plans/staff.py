@@ -108,7 +108,8 @@ WHERE NOT EXISTS (SELECT 1 FROM orders o WHERE o.o_custkey = c.c_custkey)
 
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose key appears as no order's customer key (an anti join)."""
-    customers = read_table(spark, data_dir, "customer").distinct().select("c_custkey", "c_name")
+    # equal rows count once; projecting first lets the scan read two columns
+    customers = read_table(spark, data_dir, "customer").select("c_custkey", "c_name").distinct()
     orders = read_table(spark, data_dir, "orders").select("o_custkey")
     return anti_join(customers, orders, left_on=["c_custkey"], right_on=["o_custkey"])
 

@@ -21,8 +21,16 @@ from quarry.sources.tables import read_table
 TABLE = "students"
 
 
-def students(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, TABLE).distinct()
+def students(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct student records, optionally projected first (``student_id`` is always kept).
+
+    Records sharing a ``student_id`` are copies, so de-duplicating the
+    projection equals de-duplicating whole rows and lets the scan read less.
+    """
+    raw = read_table(spark, data_dir, TABLE)
+    if columns:
+        raw = raw.select("student_id", *[c for c in columns if c != "student_id"])
+    return raw.distinct()
 
 
 STUDENT_FEATURE_PREP_SQL = """
@@ -60,7 +68,7 @@ FROM (SELECT DISTINCT student_id, g3 FROM students) WHERE g3 IS NOT NULL
 
 def rank_student_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense rank of final grades, highest first; students without a grade are left out."""
-    return dense_rank(students(spark, data_dir).select("student_id", "g3"), "g3").select("student_id", "g3", "rank")
+    return dense_rank(students(spark, data_dir, "g3"), "g3").select("student_id", "g3", "rank")
 
 
 SWAP_ADJACENT_SEATS_SQL = """
@@ -75,7 +83,7 @@ FROM r
 
 def swap_adjacent_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within each school, seats by ascending student id; swap 1<->2, 3<->4, ...; an odd last seat stays."""
-    seated = swap_adjacent(students(spark, data_dir).select("student_id", "school"), ["student_id"], ["school"])
+    seated = swap_adjacent(students(spark, data_dir, "school"), ["student_id"], ["school"])
     return seated.select("student_id", "school", "seat", "new_seat")
 
 
@@ -91,7 +99,7 @@ FROM u FULL OUTER JOIN s ON u.pos = s.pos
 def pair_users_students_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel members (by user id) and students (by student id) side by side by position."""
     users = read_table(spark, data_dir, "survey_users").select("user_id", "occupation")
-    pupils = students(spark, data_dir).select("student_id", "school")
+    pupils = students(spark, data_dir, "school")
     return concat_columns(users, pupils, ["user_id"], ["student_id"]).select(
         "pos", "user_id", "occupation", "student_id", "school"
     )
@@ -114,5 +122,5 @@ def apply_custom_function(
     The function runs in Arrow batches (pandas UDF); NULL stays NULL.  The
     default tidies a parent's job text (trimmed, lower-cased).
     """
-    rows = students(spark, data_dir).select("student_id", column)
+    rows = students(spark, data_dir, column)
     return apply_scalar(rows, column, fn, return_type, out="result")
