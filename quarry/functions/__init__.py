@@ -2,6 +2,7 @@
 
 from quarry.functions.filenames import file_extension, safe_filename
 from quarry.functions.money import parse_currency
+from quarry.functions.time import hour_start
 from quarry.functions.text import (
     capitalize_first,
     case_when,
@@ -15,6 +16,7 @@ __all__ = [
     "capitalize_first",
     "case_when",
     "file_extension",
+    "hour_start",
     "map_values",
     "normalize_label",
     "parse_currency",

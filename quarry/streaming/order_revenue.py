@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import normalize_label, parse_currency
+from quarry.functions.time import hour_start
 from quarry.session import run_dir
 from quarry.sources import snapshots
 from quarry.streaming.sources import table_stream
@@ -37,7 +38,7 @@ def hourly_item_totals(lines: DataFrame, horizon_lines: int = DEDUP_HORIZON_LINE
         .dropDuplicatesWithinWatermark(["line_no"])
     )
     return distinct.groupBy(
-        F.date_trunc("hour", "ordered_at").alias("hour"), normalize_label("item_name").alias("item_name")
+        hour_start("ordered_at").alias("hour"), normalize_label("item_name").alias("item_name")
     ).agg(
         F.coalesce(F.sum(parse_currency("item_price")), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
         F.sum("quantity").alias("quantity"),
