@@ -26,6 +26,7 @@ _AGGS = {
     "min": F.min,
     "max": F.max,
     "count": F.count,
+    "nunique": F.count_distinct,
     "std": F.stddev_samp,
 }
 

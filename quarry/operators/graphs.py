@@ -11,7 +11,7 @@ partial answer.
 * ``path_sums`` - root-to-leaf value sums of a forest given by parent pointers.
 * ``connected_components`` - alternating large-star and small-star rounds
   (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
-* ``grid_components`` - 4-connected regions of occupied grid cells.
+* ``grid_components`` / ``count_islands`` - 4-connected regions of occupied grid cells.
 """
 
 from __future__ import annotations
@@ -188,3 +188,12 @@ def grid_components(cells: DataFrame, row: str, col: str, grid: list[str] | tupl
     )
     comps = connected_components(ided.select("id"), edges)
     return ided.join(comps, "id").select(*keys, "component", "size")
+
+
+def count_islands(cells: DataFrame, row: str, col: str, grid: list[str] | tuple = ()) -> DataFrame:
+    """Per grid: occupied cells, 4-connected islands (single cells included) and the largest island."""
+    comps = grid_components(cells, row, col, grid)
+    sizes = comps.groupBy(*grid, "component").agg(F.count(F.lit(1)).alias("_n"))
+    return sizes.groupBy(*grid).agg(
+        F.sum("_n").cast("long").alias("cells"), F.count(F.lit(1)).alias("islands"), F.max("_n").alias("largest")
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import sequences as seq
-from quarry.operators.graphs import grid_components
+from quarry.operators.graphs import count_islands
 from quarry.sources.tables import read_table
 
 SEQUENCE_ORDER = ["ts", "event_id", "event_type", "value", "props"]
@@ -254,10 +254,9 @@ def purchase_day_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(
         "user_id", F.unix_date(F.to_date("ts")).cast("long").alias("day")
     )
-    comps = grid_components(cells, "user_id", "day")
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    return sizes.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("cells"),
-        F.count(F.lit(1)).alias("islands"),
-        F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("largest"),
+    islands = count_islands(cells, "user_id", "day")
+    return islands.select(
+        F.coalesce("cells", F.lit(0)).cast("long").alias("cells"),
+        F.coalesce("islands", F.lit(0)).cast("long").alias("islands"),
+        F.coalesce("largest", F.lit(0)).cast("long").alias("largest"),
     )

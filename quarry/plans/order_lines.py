@@ -521,3 +521,70 @@ def identical_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_by_multiset(lines, "order_id", "item_name").select(
         "order_id", "group_id", "group_size", F.col("items").alias("basket_lines")
     )
+
+
+# --------------------------------------------------------------------------- price and day summaries
+
+PRICE_SUMMARY_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+p AS (SELECT TRY_CAST(trim(item_price, '$ ') AS DECIMAL(18,2)) AS price FROM l)
+SELECT count(price)::BIGINT AS priced_lines, CAST(coalesce(sum(price), 0) AS DECIMAL(38,2)) AS total,
+       min(price) AS min_price, max(price) AS max_price, avg(CAST(price AS DOUBLE)) AS mean_price,
+       stddev_samp(CAST(price AS DOUBLE)) AS std_price
+FROM p
+"""
+
+
+def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-export statistics of readable line prices: count, total, minimum, maximum, mean and sample std."""
+    lines = priced(distinct_lines(raw_lines(spark, data_dir), "item_price")).withColumn(
+        "price_d", F.col("price").cast("double")
+    )
+    totals = agg.aggregate(
+        lines,
+        {"priced_lines": ("count", "price"), "total": ("sum", "price"), "min_price": ("min", "price"),
+         "max_price": ("max", "price"), "mean_price": ("mean", "price_d"), "std_price": ("std", "price_d")},
+    )
+    return totals.select(
+        "priced_lines", F.coalesce("total", F.lit(0)).cast("decimal(38,2)").alias("total"),
+        "min_price", "max_price", "mean_price", "std_price",
+    )
+
+
+MULTI_UNIT_LINE_TOTALS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines)
+SELECT CAST(coalesce(sum(TRY_CAST(trim(item_price, '$ ') AS DECIMAL(18,2))) FILTER (WHERE quantity > 1), 0) AS DECIMAL(38,2))
+           AS total,
+       (count(*) FILTER (WHERE quantity > 1))::BIGINT AS lines
+FROM l
+"""
+
+
+def multi_unit_line_totals(spark: SparkSession, data_dir: str, min_units: int = 2) -> DataFrame:
+    """Revenue and number of lines that order at least ``min_units`` units (0, not NULL, when none)."""
+    lines = priced(distinct_lines(raw_lines(spark, data_dir), "quantity", "item_price"))
+    totals = agg.conditional_totals(lines, F.col("quantity") >= min_units, "price")
+    return totals.select(F.col("total").cast("decimal(38,2)").alias("total"), F.col("rows").alias("lines"))
+
+
+DAILY_ORDER_REVENUE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines)
+SELECT CAST(ordered_at AS DATE) AS day, count(DISTINCT order_id)::BIGINT AS orders, count(*)::BIGINT AS lines,
+       sum(quantity)::BIGINT AS quantity,
+       CAST(coalesce(sum(TRY_CAST(trim(item_price, '$ ') AS DECIMAL(18,2))), 0) AS DECIMAL(38,2)) AS revenue
+FROM l GROUP BY 1
+"""
+
+
+def daily_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar day of order time: orders, lines, units and revenue (late-arriving lines count on their order day)."""
+    lines = priced(distinct_lines(raw_lines(spark, data_dir), "order_id", "quantity", "item_price", "ordered_at"))
+    daily = agg.group_aggregate(
+        lines.withColumn("day", F.to_date("ordered_at")),
+        ["day"],
+        {"orders": ("nunique", "order_id"), "lines": ("count", "line_no"), "quantity": ("sum", "quantity"),
+         "revenue": ("sum", "price")},
+    )
+    return daily.select(
+        "day", "orders", "lines", "quantity", F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue")
+    )

@@ -26,6 +26,9 @@ CASES = [
     (ol.order_lines_sorted_by_item, ol.ORDER_LINES_SORTED_BY_ITEM_SQL),
     (ol.repeated_items_in_order, ol.REPEATED_ITEMS_IN_ORDER_SQL),
     (ol.identical_baskets, ol.IDENTICAL_BASKETS_SQL),
+    (ol.price_summary, ol.PRICE_SUMMARY_SQL),
+    (ol.multi_unit_line_totals, ol.MULTI_UNIT_LINE_TOTALS_SQL),
+    (ol.daily_order_revenue, ol.DAILY_ORDER_REVENUE_SQL),
 ]
 
 
