@@ -162,11 +162,11 @@ def per_order_lines(raw: DataFrame, *cols: str) -> DataFrame:
 def average_revenue_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum line totals per order (unreadable prices add nothing), then average over orders."""
     lines = priced(per_order_lines(raw_lines(spark, data_dir), "item_price"))
-    per_order = lines.groupBy("order_id").agg(F.coalesce(F.sum("price"), F.lit(0)).alias("revenue"))
-    return per_order.agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("revenue").cast("decimal(38,2)").alias("total_revenue"),
-        (F.sum("revenue").cast("double") / F.count(F.lit(1))).alias("avg_revenue"),
+    per_order = agg.mean_group_total(lines, "order_id", "price")
+    return per_order.select(
+        F.col("groups").alias("orders"),
+        F.col("total").cast("decimal(38,2)").alias("total_revenue"),
+        F.col("mean").cast("double").alias("avg_revenue"),
     )
 
 

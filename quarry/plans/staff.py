@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions import normalize_label
 from quarry.operators import ordering
 from quarry.operators.aggregates import duplicate_keys
-from quarry.operators.joins import anti_join, compare_to_parent, left_join, outer_join
+from quarry.operators.joins import anti_join, compare_to_parent, inner_join, left_join, outer_join
 from quarry.operators.sets import concat_rows
 from quarry.operators.windows import top_per_group
 from quarry.sources.tables import read_table
@@ -130,7 +130,7 @@ def department_top_earners(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     known = staff.join(departments.select("department_id"), "department_id", "left_semi")
     top = top_per_group(known, ["department_id"], "salary")
-    return top.join(departments, "department_id").select("department_id", "department", "id", "name", "salary")
+    return inner_join(top, departments, ["department_id"]).select("department_id", "department", "id", "name", "salary")
 
 
 CONTACTS_UNION_SQL = """
