@@ -12,6 +12,7 @@ from quarry.sources.delimited import read_delimited, write_delimited
 
 @pytest.fixture(scope="module")
 def people(spark):
+    # made-up people and test ids for the test
     a = spark.createDataFrame(
         [("1", "Alex", "Anderson"), ("2", "Amy", "Ackerman"), ("3", "Allen", "Ali"), ("4", "Alice", "Aoni"), ("5", "Ayoung", "Atiches")],
         "subject_id string, first_name string, last_name string",
@@ -53,6 +54,7 @@ def test_null_safe_join(spark):
 
 
 def test_anti_and_parent_joins(spark):
+    # made-up customers and staff for the test
     customers = spark.createDataFrame([(1, "Joe"), (2, "Henry"), (3, "Sam"), (4, "Max")], "id bigint, name string")
     orders = spark.createDataFrame([(3,), (1,), (None,)], "customerId bigint")
     never = joins.anti_join(customers, orders, left_on=["id"], right_on=["customerId"])

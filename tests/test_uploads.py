@@ -102,6 +102,7 @@ def test_ingest_list_fetch_match_rules(spark, table_dir, tmp_path):
 
 def test_latest_upload_of_a_name_wins_and_reruns_change_nothing(spark, tmp_path):
     t0 = datetime.datetime(2026, 3, 1, 12, 0)
+    # made-up uploads for the test, including path tricks and bad names on purpose
     rows = [
         (1, t0, "../a b.txt", 3, b"old"),
         (2, t0 + datetime.timedelta(hours=1), "a_b.txt", 3, b"new"),
