@@ -142,6 +142,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     spark = nodes.sparkSession
     shared_dir(spark)
     e = _checkpoint(_undirected(edges))
+    size = e.count()
     for _ in range(max_rounds):
         both = e.select(F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
             e.select(F.col("v").alias("x"), F.col("u").alias("y"))
@@ -154,10 +155,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
             low2.select(F.col("v").alias("src"), F.col("m").alias("dst"))
         )
         e2 = _checkpoint(_undirected(small))
-        if e2.exceptAll(e).isEmpty() and e.exceptAll(e2).isEmpty():
-            e = e2
+        size2 = e2.count()
+        # both edge sets are distinct: equal sizes and one containment mean equal sets
+        converged = size2 == size and e2.exceptAll(e).isEmpty()
+        e, size = e2, size2
+        if converged:
             break
-        e = e2
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = e.groupBy(F.col("v").alias("id")).agg(F.min("u").alias("component"))
