@@ -80,3 +80,11 @@ def test_scoring_stream_equals_batch(spark, sf001, tmp_path):
     streamed = scoring.stream_score_prediction_requests(spark, sf001, model_dir, str(tmp_path / "s"))
     batch = wine.score_prediction_requests(spark, sf001, model_dir, str(tmp_path / "b"))
     assert spark_rows(streamed) == spark_rows(batch)
+
+
+def test_stream_reads_a_table_folder(spark, sf001, tmp_path):
+    folder = tmp_path / "tables"
+    spark.read.parquet(f"{sf001}/uploads.parquet").repartition(3).write.parquet(str(folder / "uploads.parquet"))
+    streamed = upload_stream.stream_upload_ingest(spark, str(folder), str(tmp_path / "s"))
+    batch = batch_uploads.ingest_uploads(spark, sf001, str(tmp_path / "b"))
+    assert spark_rows(streamed) == spark_rows(batch)
