@@ -169,26 +169,39 @@ def _quantile_exprs(n: int, probs: Sequence[float], names: Sequence[str]) -> tup
     return sorted(wanted), exprs
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], names: Sequence[str] | None = None) -> DataFrame:
+def _sorted_values(df: DataFrame, col: str, tiebreak: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Non-null values as ``_v`` plus a tiebreak, so that range buckets can split a
+    value shared by very many rows (any tiebreak gives the same order statistics)."""
+    values = df.where(F.col(col).isNotNull())
+    if tiebreak:
+        return values.select(F.col(col).alias("_v"), *tiebreak), ["_v", *tiebreak]
+    return values.select(F.col(col).alias("_v"), F.monotonically_increasing_id().alias("_tb")), ["_v", "_tb"]
+
+
+def exact_quantiles(
+    df: DataFrame, col: str, probs: Sequence[float], names: Sequence[str] | None = None, tiebreak: Sequence[str] = ()
+) -> DataFrame:
     """Exact quantiles with linear interpolation (position ``p * (n - 1)``, 0-based).
 
     The values are numbered in sorted order with ``with_row_index`` and only
     the order statistics at the needed positions are read back, so no task
-    ever holds all values.  One row, one DOUBLE column per probability.
+    ever holds all values.  ``tiebreak`` columns (unique together with the
+    value, such as a key) let a much-repeated value spread over buckets.  One
+    row, one DOUBLE column per probability.
     """
     names = list(names or [f"q{int(round(p * 100))}" for p in probs])
-    values = df.where(F.col(col).isNotNull()).select(F.col(col).alias("_v"))
+    values, order = _sorted_values(df, col, tiebreak)
     n = values.count()
     if n == 0:
         return df.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(nm) for nm in names])
     wanted, exprs = _quantile_exprs(n, probs, names)
-    indexed = with_row_index(values, ["_v"], name="_i")
+    indexed = with_row_index(values, order, name="_i")
     return indexed.where(F.col("_i").isin(wanted)).agg(*exprs)
 
 
-def median(df: DataFrame, col: str, out: str = "median") -> DataFrame:
+def median(df: DataFrame, col: str, out: str = "median", tiebreak: Sequence[str] = ()) -> DataFrame:
     """Exact interpolated median."""
-    return exact_quantiles(df, col, [0.5], [out])
+    return exact_quantiles(df, col, [0.5], [out], tiebreak)
 
 
 def approx_quantiles(
@@ -201,13 +214,14 @@ def approx_quantiles(
     return df.agg(q.alias("_q")).select(*[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
 
 
-def describe(df: DataFrame, col: str) -> DataFrame:
+def describe(df: DataFrame, col: str, tiebreak: Sequence[str] = ()) -> DataFrame:
     """count, mean, std, min, q25, median, q75, max of one numeric column (exact quartiles).
 
     The non-null values are numbered once; a single aggregate over the
     numbered values gives the moments, the extremes and the order statistics.
+    ``tiebreak`` as in ``exact_quantiles``.
     """
-    values = df.where(F.col(col).isNotNull()).select(F.col(col).alias("_v"))
+    values, order = _sorted_values(df, col, tiebreak)
     n = values.count()
     names = ["q25", "median", "q75"]
     if n == 0:
@@ -215,7 +229,7 @@ def describe(df: DataFrame, col: str) -> DataFrame:
         indexed = values.withColumn("_i", F.lit(0).cast("long"))
     else:
         _, qexprs = _quantile_exprs(n, [0.25, 0.5, 0.75], names)
-        indexed = with_row_index(values, ["_v"], name="_i")
+        indexed = with_row_index(values, order, name="_i")
     return indexed.agg(
         F.count(F.lit(1)).alias("count"),
         F.avg(F.col("_v").cast("double")).alias("mean"),

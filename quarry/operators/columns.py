@@ -55,7 +55,7 @@ def scale_columns(df: DataFrame, factor: int, exclude: Sequence[str] = ()) -> Da
     return df.select(*out)
 
 
-def rows_at_statistic(df: DataFrame, col: str, stat: str = "min") -> DataFrame:
+def rows_at_statistic(df: DataFrame, col: str, stat: str = "min", tiebreak: Sequence[str] = ()) -> DataFrame:
     """Rows whose ``col`` equals the column's minimum, maximum or exact median.
 
     An interpolated median may fall between values and match no row.  The
@@ -64,7 +64,7 @@ def rows_at_statistic(df: DataFrame, col: str, stat: str = "min") -> DataFrame:
     if stat in ("min", "max"):
         value = df.agg((F.min if stat == "min" else F.max)(col).alias("_s"))
     elif stat == "median":
-        value = aggregates.median(df, col, out="_s")
+        value = aggregates.median(df, col, out="_s", tiebreak=tiebreak)
     else:
         raise ValueError(f"stat must be min, max or median, not {stat!r}")
     return df.join(F.broadcast(value), F.col(col) == F.col("_s"), "left_semi")

@@ -148,8 +148,11 @@ def merge_intervals(
     from quarry.operators.ordering import with_row_index
 
     keys = _keys(key)
-    rows = df.where(F.col(start).isNotNull() & F.col(end).isNotNull()).select(*keys, start, end)
-    ordered = with_row_index(rows, [start, end], name="_pos", partition_by=keys, start=1)
+    rows = df.where(F.col(start).isNotNull() & F.col(end).isNotNull()).select(
+        *keys, start, end, F.monotonically_increasing_id().alias("_tb")
+    )
+    # the tiebreak lets range buckets split many identical intervals; their order does not matter
+    ordered = with_row_index(rows, [start, end, "_tb"], name="_pos", partition_by=keys, start=1).drop("_tb")
     chunked = ordered.withColumn("_chunk", _chunk("_pos", chunk_rows))
     w = _in_chunk(keys).orderBy("_pos")
     local = chunked.withColumn("_lend", F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1)))

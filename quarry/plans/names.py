@@ -49,7 +49,7 @@ SELECT name, births FROM t WHERE births = (SELECT quantile_cont(births, 0.5) FRO
 def names_at_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names whose total equals the exact (interpolated) median of the totals; may be empty."""
     totals = per_name_totals(name_counts(spark, data_dir)).select("name", "births")
-    return rows_at_statistic(totals, "births", "median")
+    return rows_at_statistic(totals, "births", "median", tiebreak=["name"])
 
 
 NAME_TOTAL_DESCRIBE_SQL = """
@@ -65,7 +65,7 @@ FROM t
 def name_total_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max of the per-name totals."""
     totals = per_name_totals(name_counts(spark, data_dir))
-    return agg.describe(totals, "births")
+    return agg.describe(totals, "births", tiebreak=["name"])
 
 
 APPROX_DISTINCT_NAMES_EXACT_SQL = "SELECT count(DISTINCT name)::BIGINT AS approx_names FROM name_counts"

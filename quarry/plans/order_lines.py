@@ -9,8 +9,9 @@ with ``parse_currency`` and, where item names are compared, folds them with
 
 Repeated lines are removed with ``distinct()`` over ``line_no`` plus the
 columns a job needs: the copies are identical, so this equals de-duplication
-by ``line_no`` but plans as a hash aggregate.  Jobs whose answer copies cannot
-change (minima, maxima, distinct sets) skip that shuffle.
+by ``line_no`` but plans as a hash aggregate whose partial step collapses
+copies inside each task before the shuffle.  Jobs whose answer copies cannot
+change (minima, maxima, distinct sets) skip that step.
 """
 
 from __future__ import annotations
@@ -100,10 +101,11 @@ def ingest_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or run_dir(spark, "ingest_order_lines")
     clean, bad = clean_order_lines(raw_lines(spark, data_dir))
-    # range-partitioning on order time keeps each day in few files
+    # range-partitioning on order time keeps each day in few files; the line
+    # number splits a moment that holds very many lines
     (
         clean.withColumn("order_date", F.to_date("ordered_at"))
-        .repartitionByRange(F.col("ordered_at"))
+        .repartitionByRange(F.col("ordered_at"), F.col("line_no"))
         .write.mode("overwrite")
         .partitionBy("order_date")
         .parquet(f"{out_dir}/clean")
@@ -154,9 +156,13 @@ FROM o
 
 
 def per_order_lines(raw: DataFrame, *cols: str) -> DataFrame:
-    """Distinct lines hash-partitioned by ``order_id``: the de-duplication and
-    any later per-order aggregate share this one shuffle."""
-    return raw.select("order_id", "line_no", *cols).repartition("order_id").distinct()
+    """Distinct lines with their order.
+
+    Copies collapse inside each task before the shuffle (a partial
+    aggregate), so even one line copied into a third of all rows costs one
+    row per task; the per-order aggregate that follows is partial as well.
+    """
+    return distinct_lines(raw, "order_id", *cols)
 
 
 def average_revenue_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
