@@ -1,11 +1,18 @@
 """Hourly revenue and quantity per item, maintained while order lines stream in.
 
-Late lines count however late they are: the aggregation keeps one state row
-per (hour, item), which grows with the number of hours and items, not with
-lines, so it needs no watermark.  Repeated lines are dropped by a streaming
-de-duplication keyed by ``line_no``; lines arrive in export order, so the
-export sequence itself serves as the clock that lets old keys leave the
-de-duplication state.
+Each micro-batch is merged into a versioned table of totals per (hour of
+order time, item); late lines count however late they are, since every batch
+adds to whatever hour its lines belong to.  The table holds one row per
+(hour, item), so rewriting it per batch costs the size of the result, not of
+the lines.
+
+Repeated lines (same ``line_no``) count once.  Within a batch, ``distinct()``
+collapses copies inside each task before any shuffle, so even one line copied
+a huge number of times never gathers in one task.  Across batches, lines
+arrive in export order, so every line numbered at or below the largest one
+already counted is a copy; that single number is the stream's progress and is
+stored with each version of the table, which makes a replayed batch rewrite
+the same version.
 """
 
 from __future__ import annotations
@@ -23,21 +30,13 @@ ORDER_LINES_SCHEMA = (
     "order_id BIGINT, quantity BIGINT, item_name STRING, choice_description STRING, "
     "item_price STRING, ordered_at TIMESTAMP_NTZ, line_no BIGINT"
 )
-# How far back (in export lines) a repeated line may follow its first copy.
-DEDUP_HORIZON_LINES = 1_000_000
-
 HOURLY_SCHEMA = "hour TIMESTAMP_NTZ, item_name STRING, revenue DECIMAL(38,2), quantity BIGINT, lines BIGINT"
+KEYS = ["hour", "item_name"]
 
 
-def hourly_item_totals(lines: DataFrame, horizon_lines: int = DEDUP_HORIZON_LINES) -> DataFrame:
-    """Streaming aggregate of distinct lines per (hour of order time, normalized item)."""
-    clock = F.timestamp_seconds(F.col("line_no"))
-    distinct = (
-        lines.withColumn("_seq", clock)
-        .withWatermark("_seq", f"{horizon_lines} seconds")
-        .dropDuplicatesWithinWatermark(["line_no"])
-    )
-    return distinct.groupBy(
+def hourly_totals(lines: DataFrame) -> DataFrame:
+    """Totals per (hour of order time, normalized item) of distinct lines."""
+    return lines.groupBy(
         hour_start("ordered_at").alias("hour"), normalize_label("item_name").alias("item_name")
     ).agg(
         F.coalesce(F.sum(parse_currency("item_price")), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
@@ -46,31 +45,60 @@ def hourly_item_totals(lines: DataFrame, horizon_lines: int = DEDUP_HORIZON_LINE
     )
 
 
-def maintain_hourly_revenue(lines: DataFrame, table: str, checkpoint: str):
-    """Start a query that upserts changed (hour, item) totals into the versioned table at ``table``."""
+def merge_lines(spark: SparkSession, root: str, batch: DataFrame, version: int) -> None:
+    """Add the new distinct lines of ``batch`` to the table under ``root`` as ``version``."""
+    table, progress = f"{root}/hourly", f"{root}/progress"
+    base = snapshots.latest_version(spark, table, below=version)
+    lines = batch.select("line_no", "ordered_at", "item_name", "quantity", "item_price").distinct()
+    seen = None
+    previous = spark.createDataFrame([], HOURLY_SCHEMA)
+    if base is not None:
+        seen = spark.read.parquet(snapshots.version_path(progress, base)).first()["max_line_no"]
+        previous = spark.read.parquet(snapshots.version_path(table, base))
+    if seen is not None:
+        lines = lines.where(F.col("line_no") > F.lit(seen))
+    newest = lines.agg(F.max("line_no").alias("m")).first()["m"]
+    counted = max(x for x in (seen, newest, -(2**63)) if x is not None)
+    # progress first: a version counts once its table is complete, and then its progress exists
+    spark.createDataFrame([(None if counted == -(2**63) else counted,)], "max_line_no BIGINT").write.mode(
+        "overwrite"
+    ).parquet(snapshots.version_path(progress, version))
+    merged = previous.unionByName(hourly_totals(lines)).groupBy(*KEYS).agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("lines").alias("lines"),
+    )
+    merged.write.mode("overwrite").parquet(snapshots.version_path(table, version))
+
+
+def maintain_hourly_revenue(lines: DataFrame, root: str, checkpoint: str):
+    """Start a query that merges each micro-batch of order lines into the table under ``root``."""
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        snapshots.replace_keys(changed.sparkSession, table, changed, ["hour", "item_name"], version=batch_id)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_lines(batch.sparkSession, root, batch, batch_id)
 
     return (
-        hourly_item_totals(lines)
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        lines.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def read_hourly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The latest complete version of the hourly table."""
+    return snapshots.read_latest(spark, f"{root}/hourly", HOURLY_SCHEMA).select(
+        "hour", "item_name", "revenue", "quantity", "lines"
+    )
+
+
 def stream_item_revenue_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the order lines into the hourly table; return it once all arrived lines are counted."""
     out_dir = out_dir or run_dir(spark, "stream_item_revenue_hourly")
     source = table_stream(spark, data_dir, "order_lines", ORDER_LINES_SCHEMA)
-    query = maintain_hourly_revenue(source, f"{out_dir}/hourly", f"{out_dir}/checkpoint")
+    query = maintain_hourly_revenue(source, out_dir, f"{out_dir}/checkpoint")
     query.awaitTermination()
-    return snapshots.read_latest(spark, f"{out_dir}/hourly", HOURLY_SCHEMA).select(
-        "hour", "item_name", "revenue", "quantity", "lines"
-    )
+    return read_hourly_revenue(spark, out_dir)
 
 
 STREAM_ITEM_REVENUE_HOURLY_SQL = """

@@ -68,10 +68,22 @@ def test_hourly_revenue_stream_restart_and_split_copies(spark, table_dir, tmp_pa
         for p in batch:
             os.link(p, staged / os.path.basename(p))
         source = table_stream(spark, str(staged), "order_lines", order_revenue.ORDER_LINES_SCHEMA)
-        query = order_revenue.maintain_hourly_revenue(source, f"{out}/hourly", f"{out}/checkpoint")
+        query = order_revenue.maintain_hourly_revenue(source, str(out), f"{out}/checkpoint")
         query.awaitTermination()
-    result = snapshots.read_latest(spark, f"{out}/hourly").select("hour", "item_name", "revenue", "quantity", "lines")
-    assert_same(result, order_revenue.STREAM_ITEM_REVENUE_HOURLY_SQL, table_dir)
+    assert snapshots.versions(spark, f"{out}/hourly") == list(range(9))
+    assert_same(order_revenue.read_hourly_revenue(spark, str(out)), order_revenue.STREAM_ITEM_REVENUE_HOURLY_SQL, table_dir)
+
+
+def test_hourly_revenue_replayed_batch_rewrites_its_version(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/order_lines.parquet")
+    root = str(tmp_path)
+    order_revenue.merge_lines(spark, root, lines.where("line_no <= 20000"), 0)
+    order_revenue.merge_lines(spark, root, lines.where("line_no > 20000"), 1)
+    once = spark_rows(order_revenue.read_hourly_revenue(spark, root))
+    assert_same(order_revenue.read_hourly_revenue(spark, root), order_revenue.STREAM_ITEM_REVENUE_HOURLY_SQL, sf001)
+    # replaying batch 1 (as after a failure before its commit) must not count its lines twice
+    order_revenue.merge_lines(spark, root, lines.where("line_no > 20000"), 1)
+    assert spark_rows(order_revenue.read_hourly_revenue(spark, root)) == once
 
 
 def test_scoring_stream_equals_batch(spark, sf001, tmp_path):
