@@ -8,11 +8,12 @@ the lines.
 
 Repeated lines (same ``line_no``) count once.  Within a batch, ``distinct()``
 collapses copies inside each task before any shuffle, so even one line copied
-a huge number of times never gathers in one task.  Across batches, lines
-arrive in export order, so every line numbered at or below the largest one
-already counted is a copy; that single number is the stream's progress and is
-stored with each version of the table, which makes a replayed batch rewrite
-the same version.
+a huge number of times never gathers in one task.  Across batches, copies
+share their order time, so each batch records the line numbers it counted in
+a ledger partitioned by order day, and a new batch anti-joins its lines with
+just the ledger days it touches, whatever order the input files are picked
+up in.  Batch ``b`` writes its ledger folder and then version ``b`` of the
+table; a replay replaces both.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from quarry.functions import normalize_label, parse_currency
 from quarry.functions.time import hour_start
 from quarry.session import run_dir
-from quarry.sources import snapshots
+from quarry.sources import fs, snapshots
 from quarry.streaming.sources import table_stream
 
 ORDER_LINES_SCHEMA = (
@@ -31,6 +32,7 @@ ORDER_LINES_SCHEMA = (
     "item_price STRING, ordered_at TIMESTAMP_NTZ, line_no BIGINT"
 )
 HOURLY_SCHEMA = "hour TIMESTAMP_NTZ, item_name STRING, revenue DECIMAL(38,2), quantity BIGINT, lines BIGINT"
+LEDGER_SCHEMA = "line_no BIGINT, batch INT, order_date DATE"
 KEYS = ["hour", "item_name"]
 
 
@@ -46,23 +48,27 @@ def hourly_totals(lines: DataFrame) -> DataFrame:
 
 
 def merge_lines(spark: SparkSession, root: str, batch: DataFrame, version: int) -> None:
-    """Add the new distinct lines of ``batch`` to the table under ``root`` as ``version``."""
-    table, progress = f"{root}/hourly", f"{root}/progress"
+    """Add the lines of ``batch`` not counted before to the table under ``root`` as ``version``."""
+    table, ledger = f"{root}/hourly", f"{root}/counted"
+    lines = batch.select("line_no", "ordered_at", "item_name", "quantity", "item_price").distinct().withColumn(
+        "order_date", F.to_date("ordered_at")
+    )
+    # the order days of one micro-batch: a bounded list of dates
+    days = [r[0] for r in lines.select("order_date").distinct().collect() if r[0] is not None]
+    if days and fs.exists(spark, ledger):
+        counted = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(
+            F.col("order_date").isin(days) & (F.col("batch") != F.lit(version))
+        )
+        lines = lines.join(counted.select("order_date", "line_no"), ["order_date", "line_no"], "left_anti")
+    lines.select("line_no", "order_date").write.mode("overwrite").partitionBy("order_date").parquet(
+        f"{ledger}/batch={version}"
+    )
     base = snapshots.latest_version(spark, table, below=version)
-    lines = batch.select("line_no", "ordered_at", "item_name", "quantity", "item_price").distinct()
-    seen = None
-    previous = spark.createDataFrame([], HOURLY_SCHEMA)
-    if base is not None:
-        seen = spark.read.parquet(snapshots.version_path(progress, base)).first()["max_line_no"]
-        previous = spark.read.parquet(snapshots.version_path(table, base))
-    if seen is not None:
-        lines = lines.where(F.col("line_no") > F.lit(seen))
-    newest = lines.agg(F.max("line_no").alias("m")).first()["m"]
-    counted = max(x for x in (seen, newest, -(2**63)) if x is not None)
-    # progress first: a version counts once its table is complete, and then its progress exists
-    spark.createDataFrame([(None if counted == -(2**63) else counted,)], "max_line_no BIGINT").write.mode(
-        "overwrite"
-    ).parquet(snapshots.version_path(progress, version))
+    previous = (
+        spark.read.parquet(snapshots.version_path(table, base))
+        if base is not None
+        else spark.createDataFrame([], HOURLY_SCHEMA)
+    )
     merged = previous.unionByName(hourly_totals(lines)).groupBy(*KEYS).agg(
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
         F.sum("quantity").alias("quantity"),

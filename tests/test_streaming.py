@@ -100,3 +100,26 @@ def test_stream_reads_a_table_folder(spark, sf001, tmp_path):
     streamed = upload_stream.stream_upload_ingest(spark, str(folder), str(tmp_path / "s"))
     batch = batch_uploads.ingest_uploads(spark, sf001, str(tmp_path / "b"))
     assert spark_rows(streamed) == spark_rows(batch)
+
+
+def test_scoring_stream_survives_restart_with_split_copies(spark, sf001, tmp_path):
+    model_dir = str(tmp_path / "model")
+    wine.train_wine_forest(spark, sf001, model_dir).collect()
+    model = wine.saved_model(spark, sf001, model_dir)
+    staged = tmp_path / "arrivals"
+    staged.mkdir()
+    pending = tmp_path / "pending"
+    pending.mkdir()
+    # many small files in arrival order: copies of a request can land in different files
+    paths = _split_into_files(sf001, "prediction_requests", [("received_at", "ascending")], 7, str(pending))
+    out = tmp_path / "out"
+    for batch in (paths[:3], paths[3:]):
+        for p in batch:
+            os.link(p, staged / os.path.basename(p))
+        source = table_stream(spark, str(staged), "prediction_requests", scoring.REQUESTS_SCHEMA)
+        query = scoring.score_request_stream(source, model, wine.MODEL_FEATURES, str(out), f"{out}/checkpoint", 4)
+        query.awaitTermination()
+    streamed = scoring.read_scored(spark, str(out))
+    batch_scored = wine.score_prediction_requests(spark, sf001, model_dir, str(tmp_path / "b"))
+    assert streamed.count() == streamed.select("request_id").distinct().count()
+    assert spark_rows(streamed) == spark_rows(batch_scored)
