@@ -111,14 +111,18 @@ def first_n_distinct(
 ) -> DataFrame:
     """Rows of the ``n`` smallest (or largest) distinct ``key`` values, one row per key.
 
-    Rows sharing a key must be copies of each other.  A dense rank with a
-    limit lets Spark keep only the ``n`` best keys of each partition before
-    the single-partition exchange, so copies never force a full shuffle.
+    Rows sharing a key must be copies of each other.  The ``n`` keys come
+    from a key-only aggregate (each task sends one row per key it holds) and
+    a top-n; those few keys are broadcast to a semi join, and ``distinct()``
+    then collapses their copies inside each task, so even a key copied into a
+    large share of the rows never gathers in one task.
     """
     order = F.col(key).asc() if ascending else F.col(key).desc()
-    ranked = df.where(F.col(key).isNotNull()).withColumn("_qr", F.dense_rank().over(Window.orderBy(order)))
-    top = ranked.where(F.col("_qr") <= n).drop("_qr").distinct()
-    return _numbered(top, [F.col(key).asc()], pos)
+    keys = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_qc"))
+    top_keys = keys.orderBy(order).limit(n).select(key)
+    # at most n keys
+    rows = df.join(F.broadcast(top_keys), key, "left_semi").distinct()
+    return _numbered(rows, [F.col(key).asc()], pos)
 
 
 def top_k_groups(
@@ -144,20 +148,18 @@ def row_at_max(df: DataFrame, value: str, order_by: Sequence[str] = ()) -> DataF
 def nth_highest(df: DataFrame, value: str, n: int, out: str | None = None) -> DataFrame:
     """The ``n``-th highest distinct non-null value; always exactly one row.
 
-    NULL when ``n <= 0`` or fewer than ``n`` distinct values exist.  The dense
-    rank with a limit keeps at most ``n`` distinct values per partition before
-    the final single-partition step.
+    NULL when ``n <= 0`` or fewer than ``n`` distinct values exist.  Distinct
+    values are collapsed inside each task first, so a value shared by very
+    many rows moves one row per task; then a top-n picks the ``n`` largest.
     """
     out = out or value
     spark = df.sparkSession
     dtype = df.schema[value].dataType
     if n <= 0:
         return spark.range(1).select(F.lit(None).cast(dtype).alias(out))
-    ranked = df.where(F.col(value).isNotNull()).select(value).withColumn(
-        "_qr", F.dense_rank().over(Window.orderBy(F.col(value).desc()))
-    )
-    found = ranked.where(F.col("_qr") <= n).agg(F.max(F.when(F.col("_qr") == n, F.col(value))).alias(out))
-    return found
+    distinct = df.where(F.col(value).isNotNull()).select(value).distinct()
+    top = distinct.orderBy(F.col(value).desc()).limit(n)
+    return top.agg(F.when(F.count(F.lit(1)) == n, F.min(value)).alias(out))
 
 
 def second_highest(df: DataFrame, value: str, out: str | None = None) -> DataFrame:
