@@ -18,6 +18,7 @@ table; a replay replaces both.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,31 +51,40 @@ def hourly_totals(lines: DataFrame) -> DataFrame:
 def merge_lines(spark: SparkSession, root: str, batch: DataFrame, version: int) -> None:
     """Add the lines of ``batch`` not counted before to the table under ``root`` as ``version``."""
     table, ledger = f"{root}/hourly", f"{root}/counted"
-    lines = batch.select("line_no", "ordered_at", "item_name", "quantity", "item_price").distinct().withColumn(
-        "order_date", F.to_date("ordered_at")
+    # read three times below; recomputed from the batch's own input if a block is lost
+    lines = (
+        batch.select("line_no", "ordered_at", "item_name", "quantity", "item_price")
+        .distinct()
+        .withColumn("order_date", F.to_date("ordered_at"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    # the order days of one micro-batch: a bounded list of dates
-    days = [r[0] for r in lines.select("order_date").distinct().collect() if r[0] is not None]
-    if days and fs.exists(spark, ledger):
-        counted = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(
-            F.col("order_date").isin(days) & (F.col("batch") != F.lit(version))
+    try:
+        # the order days of one micro-batch: a bounded list of dates
+        days = [r[0] for r in lines.select("order_date").distinct().collect() if r[0] is not None]
+        new = lines
+        if days and fs.exists(spark, ledger):
+            counted = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(
+                F.col("order_date").isin(days) & (F.col("batch") != F.lit(version))
+            )
+            new = lines.join(counted.select("order_date", "line_no"), ["order_date", "line_no"], "left_anti")
+        # ranges of (day, line) keep each day in few files and still split a very busy day
+        new.select("line_no", "order_date").repartitionByRange("order_date", "line_no").write.mode(
+            "overwrite"
+        ).partitionBy("order_date").parquet(f"{ledger}/batch={version}")
+        base = snapshots.latest_version(spark, table, below=version)
+        previous = (
+            spark.read.parquet(snapshots.version_path(table, base))
+            if base is not None
+            else spark.createDataFrame([], HOURLY_SCHEMA)
         )
-        lines = lines.join(counted.select("order_date", "line_no"), ["order_date", "line_no"], "left_anti")
-    lines.select("line_no", "order_date").write.mode("overwrite").partitionBy("order_date").parquet(
-        f"{ledger}/batch={version}"
-    )
-    base = snapshots.latest_version(spark, table, below=version)
-    previous = (
-        spark.read.parquet(snapshots.version_path(table, base))
-        if base is not None
-        else spark.createDataFrame([], HOURLY_SCHEMA)
-    )
-    merged = previous.unionByName(hourly_totals(lines)).groupBy(*KEYS).agg(
-        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-        F.sum("quantity").alias("quantity"),
-        F.sum("lines").alias("lines"),
-    )
-    merged.write.mode("overwrite").parquet(snapshots.version_path(table, version))
+        merged = previous.unionByName(hourly_totals(new)).groupBy(*KEYS).agg(
+            F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+            F.sum("quantity").alias("quantity"),
+            F.sum("lines").alias("lines"),
+        )
+        merged.write.mode("overwrite").parquet(snapshots.version_path(table, version))
+    finally:
+        lines.unpersist()
 
 
 def maintain_hourly_revenue(lines: DataFrame, root: str, checkpoint: str):
