@@ -186,12 +186,21 @@ FROM l GROUP BY order_id
 
 
 def order_totals_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per order: total price, total quantity and line count (the price-against-quantity scatter)."""
-    lines = priced(per_order_lines(raw_lines(spark, data_dir), "quantity", "item_price"))
-    return lines.groupBy("order_id").agg(
-        F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(38,2)").alias("total_price"),
-        F.sum("quantity").alias("total_quantity"),
-        F.count(F.lit(1)).alias("lines"),
+    """Per order: total price, total quantity and line count (the price-against-quantity scatter).
+
+    Every numeric column is summed per order; a constant 1 per line sums to
+    the line count.
+    """
+    lines = priced(per_order_lines(raw_lines(spark, data_dir), "quantity", "item_price")).select(
+        "order_id", F.col("price").alias("total_price"), F.col("quantity").alias("total_quantity"),
+        F.lit(1).cast("long").alias("lines"),
+    )
+    sums = agg.group_sum_numeric(lines, ["order_id"])
+    return sums.select(
+        "order_id",
+        F.coalesce("total_price", F.lit(0)).cast("decimal(38,2)").alias("total_price"),
+        "total_quantity",
+        "lines",
     )
 
 
