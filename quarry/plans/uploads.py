@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import file_extension, safe_filename
 from quarry.session import run_dir
-from quarry.sources import filestore, snapshots
+from quarry.sources import filestore
 from quarry.sources.tables import read_table
 
 UPLOADS_SCHEMA = (
@@ -55,7 +55,7 @@ def ingest_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out_dir = out_dir or run_dir(spark, "ingest_uploads")
     store = ingest_all_uploads(spark, data_dir, out_dir)
-    return snapshots.read_latest(spark, store).select("name", "upload_id", "received_at", "size", "content")
+    return filestore.read_store(spark, store)
 
 
 def list_stored_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,20 @@
 """Uploaded files: validation, a versioned file store, listing and fetching.
 
-The store is a versioned Parquet table (``quarry.sources.snapshots``) with one
-row per safe file name: ``name, upload_id, received_at, size, content``.  It
-replaces a folder of loose files, which does not scale to millions of names
-and cannot be written by Spark as a unit.  ``list_files`` lists a real folder
-of files through Spark's ``binaryFile`` source without reading contents.
+The store holds one file per safe name: ``name, upload_id, received_at, size,
+content``.  It is kept in two parts under its root folder:
+
+* ``index`` - a versioned table (``quarry.sources.snapshots``) of ``name,
+  upload_id, received_at, size``: small rows, rewritten as a new version by
+  every ingestion;
+* ``content`` - ``upload_id, content`` of accepted uploads, written once
+  per ingestion into ``content/v=<version>`` and never rewritten.
+
+The store is the latest index joined to the content on the (unique) upload
+id.  Listing reads only the index; fetching reads content only for the names
+it finds.  This replaces a folder of loose files, which does not scale to
+millions of names and cannot be written by Spark as a unit.  ``list_files``
+lists a real folder of files through Spark's ``binaryFile`` source without
+reading contents.
 """
 
 from __future__ import annotations
@@ -15,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import case_when, file_extension, safe_filename
-from quarry.sources import snapshots
+from quarry.operators.windows import dedup_keep_first
+from quarry.sources import fs, snapshots
 
 # File types accepted for upload (lower-cased extensions).
 ALLOWED_EXTENSIONS = ("txt", "json", "png", "jpg", "jpeg", "pdf")
@@ -23,6 +34,8 @@ ALLOWED_EXTENSIONS = ("txt", "json", "png", "jpg", "jpeg", "pdf")
 MAX_UPLOAD_BYTES = 16_000_000
 
 STORE_SCHEMA = "name STRING, upload_id BIGINT, received_at TIMESTAMP_NTZ, size BIGINT, content BINARY"
+INDEX_SCHEMA = "name STRING, upload_id BIGINT, received_at TIMESTAMP_NTZ, size BIGINT"
+CONTENT_SCHEMA = "upload_id BIGINT, content BINARY, v INT"
 
 
 def validate_files(
@@ -79,28 +92,61 @@ def ingest_files(
     spark: SparkSession, validated: DataFrame, store: str, quarantine: str, version: int | None = None
 ) -> int:
     """Write rejected uploads (with reason) to ``quarantine`` and merge accepted ones into
-    the store as a new version: per name, the latest upload wins.  Returns the version."""
+    the store as a new version: per name, the latest upload wins.  Returns the version.
+
+    Order of writes: quarantine, content, then the index version, so an index
+    version only exists once everything it refers to is written; writing the
+    same version again replaces exactly what the first attempt wrote.
+    """
     rejected = validated.where(~F.col("accepted")).drop("accepted", "safe_name")
+    index = f"{store}/index"
     target = version
     if target is None:
-        latest = snapshots.latest_version(spark, store)
+        latest = snapshots.latest_version(spark, index)
         target = 0 if latest is None else latest + 1
     rejected.write.mode("overwrite").parquet(snapshots.version_path(quarantine, target))
-    return snapshots.upsert(spark, store, accepted_files(validated), ["name"], latest_wins(), version=target)
+    # only this batch's winner per name can enter the store
+    winners = dedup_keep_first(accepted_files(validated), ["name"], latest_wins())
+    fresh = winners
+    if fs.exists(spark, f"{store}/content"):
+        # uploads whose content an earlier version already holds (a rerun) are not written twice
+        stored = spark.read.schema(CONTENT_SCHEMA).parquet(f"{store}/content").where(F.col("v") < target)
+        fresh = winners.join(stored.select("upload_id"), "upload_id", "left_anti")
+    fresh.select("upload_id", "content").write.mode("overwrite").parquet(f"{store}/content/v={target}")
+    return snapshots.upsert(spark, index, winners.drop("content"), ["name"], latest_wins(), version=target)
+
+
+def read_index(spark: SparkSession, store: str) -> tuple[DataFrame, int | None]:
+    """The latest index of the store (empty when nothing is stored) and its version."""
+    index = f"{store}/index"
+    version = snapshots.latest_version(spark, index)
+    if version is None:
+        return spark.createDataFrame([], INDEX_SCHEMA), None
+    return spark.read.parquet(snapshots.version_path(index, version)), version
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The stored files: ``name, upload_id, received_at, size, content``."""
+    current, version = read_index(spark, store)
+    if version is None:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    # content written by versions up to the index's own; later folders belong to unfinished writes
+    content = spark.read.schema(CONTENT_SCHEMA).parquet(f"{store}/content").where(F.col("v") <= version)
+    return current.join(content.select("upload_id", "content"), "upload_id").select(
+        "name", "upload_id", "received_at", "size", "content"
+    )
 
 
 def list_stored(spark: SparkSession, store: str) -> DataFrame:
-    """Stored names with their sizes and the number of stored files (on every row)."""
-    current = snapshots.read_latest(spark, store, STORE_SCHEMA).select("name", "size")
+    """Stored names with their sizes and the number of stored files (on every row); reads no content."""
+    current = read_index(spark, store)[0].select("name", "size")
     files = current.count()
     return current.withColumn("files", F.lit(files).cast("long"))
 
 
 def fetch_files(spark: SparkSession, store: str, requests: DataFrame, requested: str = "requested") -> DataFrame:
     """Answer download requests by safe name: ``requested, name, found, size, content``."""
-    current = snapshots.read_latest(spark, store, STORE_SCHEMA).select(
-        F.col("name").alias("_stored"), "size", "content"
-    )
+    current = read_store(spark, store).select(F.col("name").alias("_stored"), "size", "content")
     asked = requests.select(requested).withColumn("name", safe_filename(requested))
     joined = asked.join(current, F.col("name") == F.col("_stored"), "left")
     return joined.select(requested, "name", F.col("_stored").isNotNull().alias("found"), "size", "content")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import run_dir
-from quarry.sources import filestore, snapshots
+from quarry.sources import filestore
 from quarry.streaming.sources import table_stream
 
 UPLOADS_SCHEMA = (
@@ -40,6 +40,4 @@ def stream_upload_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     source = table_stream(spark, data_dir, "uploads", UPLOADS_SCHEMA)
     query = ingest_upload_stream(source, f"{out_dir}/store", f"{out_dir}/quarantine", f"{out_dir}/checkpoint")
     query.awaitTermination()
-    return snapshots.read_latest(spark, f"{out_dir}/store", filestore.STORE_SCHEMA).select(
-        "name", "upload_id", "received_at", "size", "content"
-    )
+    return filestore.read_store(spark, f"{out_dir}/store")

@@ -43,10 +43,8 @@ def test_upload_stream_survives_restart(spark, table_dir, tmp_path):
         source = table_stream(spark, str(staged), "uploads", upload_stream.UPLOADS_SCHEMA)
         query = upload_stream.ingest_upload_stream(source, f"{out}/store", f"{out}/quarantine", f"{out}/checkpoint")
         query.awaitTermination()
-    assert snapshots.versions(spark, f"{out}/store") == [1, 2, 3, 4]
-    store = snapshots.read_latest(spark, f"{out}/store", filestore.STORE_SCHEMA).select(
-        "name", "upload_id", "received_at", "size", "content"
-    )
+    assert snapshots.versions(spark, f"{out}/store/index") == [1, 2, 3, 4]
+    store = filestore.read_store(spark, f"{out}/store")
     batch = batch_uploads.ingest_uploads(spark, table_dir, str(tmp_path / "b"))
     assert spark_rows(store) == spark_rows(batch)
 

@@ -124,11 +124,12 @@ def test_latest_upload_of_a_name_wins_and_reruns_change_nothing(spark, tmp_path)
     ]
     store, quarantine = str(tmp_path / "store"), str(tmp_path / "quarantine")
     v1 = filestore.ingest_files(spark, filestore.validate_files(df), store, quarantine)
-    first = sorted(tuple(r) for r in snapshots.read_latest(spark, store).collect())
+    first = sorted(tuple(r) for r in filestore.read_store(spark, store).collect())
     v2 = filestore.ingest_files(spark, filestore.validate_files(df), store, quarantine)
     assert v2 == v1 + 1
-    assert sorted(tuple(r) for r in snapshots.read_latest(spark, store).collect()) == first
-    stored = {r.name: bytes(r.content) for r in snapshots.read_latest(spark, store).collect()}
+    assert snapshots.versions(spark, f"{store}/index") == [v1, v2]
+    assert sorted(tuple(r) for r in filestore.read_store(spark, store).collect()) == first
+    stored = {r.name: bytes(r.content) for r in filestore.read_store(spark, store).collect()}
     assert stored["a_b.txt"] == b"new"
     assert set(stored) == {"a_b.txt", "a.tar.PDF", "big.pdf", "naive_cafe.pdf"}
 
