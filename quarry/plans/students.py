@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.functions import capitalize_first, threshold_flag
 from quarry.operators.columns import scale_columns, slice_columns

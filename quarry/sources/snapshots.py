@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators.windows import dedup_keep_first
 from quarry.sources import fs
@@ -68,19 +67,3 @@ def upsert(
     merged = dedup_keep_first(candidates, keys, winner_order)
     merged.write.mode("overwrite").parquet(version_path(root, target))
     return target
-
-
-def replace_keys(
-    spark: SparkSession, root: str, updates: DataFrame, keys: Sequence[str], version: int | None = None
-) -> int:
-    """Upsert where a row of ``updates`` always replaces the stored row with the same key."""
-    tagged = updates.withColumn("_qnew", F.lit(1))
-    base_version = latest_version(spark, root, below=version)
-    target = version if version is not None else (0 if base_version is None else base_version + 1)
-    candidates = tagged
-    if base_version is not None:
-        base = spark.read.parquet(version_path(root, base_version)).withColumn("_qnew", F.lit(0))
-        candidates = base.unionByName(tagged.select(*base.columns))
-    merged = dedup_keep_first(candidates, keys, [F.col("_qnew").desc()]).drop("_qnew")
-    merged.write.mode("overwrite").parquet(version_path(root, target))
-    return target
