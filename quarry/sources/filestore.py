@@ -155,7 +155,9 @@ def fetch_files(spark: SparkSession, store: str, requests: DataFrame, requested:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Regular files directly in ``folder``: ``path, name, size, modified`` (contents are not read).
 
-    Spark's file listing skips names starting with ``_`` or ``.``.
+    Unlike a plain directory listing, Spark's file listing skips names
+    starting with ``_`` or ``.``, and the ``binaryFile`` source skips empty
+    files.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder)
     return files.select(

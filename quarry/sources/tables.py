@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -30,3 +31,14 @@ def read_table(
         reader = reader.schema(schema)
     df = reader.parquet(table_path(folder, name))
     return df.select(*columns) if columns else df
+
+
+def with_file_position(df: DataFrame, file_col: str = "file_path", row_col: str = "file_row") -> DataFrame:
+    """Add each row's source file and its 0-based row number within that file.
+
+    Stored order as a sort key, for tables without an order column: ``(file,
+    row)`` ordered by ``with_row_index`` numbers rows the way they were
+    written.  Works on Parquet scans (``_metadata.row_index``), before any
+    other transformation.
+    """
+    return df.withColumn(file_col, F.col("_metadata.file_path")).withColumn(row_col, F.col("_metadata.row_index"))

@@ -207,3 +207,13 @@ def test_delimited_round_trip(spark, tmp_path, sep):
     assert got[1].b is None and got[3].a is None
     inferred = read_delimited(spark, path, sep=sep)
     assert dict(inferred.dtypes)["id"] in ("int", "bigint")
+
+
+def test_file_position_numbers_rows_in_stored_order(spark, tmp_path):
+    from quarry.sources.tables import with_file_position
+
+    path = str(tmp_path / "t")
+    spark.createDataFrame([(v,) for v in [30, 10, 20, 50, 40]], "v bigint").coalesce(1).write.parquet(path)
+    positioned = with_file_position(spark.read.parquet(path))
+    idx = ordering.with_row_index(positioned, ["file_path", "file_row"], name="i")
+    assert [r.v for r in idx.orderBy("i").collect()] == [30, 10, 20, 50, 40]

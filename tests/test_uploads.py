@@ -140,5 +140,6 @@ def test_list_files_reads_a_folder(spark, tmp_path):
     (folder / "a.txt").write_bytes(b"hello")
     (folder / "b.json").write_bytes(b"{}")
     (folder / "_hidden.txt").write_bytes(b"skip")
+    (folder / "empty.txt").write_bytes(b"")
     listed = {r.name: r.size for r in filestore.list_files(spark, str(folder)).collect()}
     assert listed == {"a.txt": 5, "b.json": 2}
