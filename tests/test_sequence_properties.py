@@ -278,3 +278,30 @@ def test_grid_components(spark):
     snake = [(0, c) for c in range(12)] + [(r, 11) for r in range(1, 12)] + [(11, c) for c in range(12)]
     got = graphs.grid_components(spark.createDataFrame(snake, "r bigint, c bigint"), "r", "c")
     assert got.select("component").distinct().count() == 1
+
+
+@pytest.mark.parametrize("buckets", [1, 5, 16])
+def test_row_index_and_quantiles_with_heavy_ties(spark, buckets):
+    import numpy as np
+
+    from quarry.operators import aggregates as agg
+    from quarry.operators.ordering import with_row_index
+
+    rng = random.Random(20 + buckets)
+    # a third of all values are one value, as a hot key would be
+    values = [7] * 400 + [rng.randint(-50, 50) for _ in range(800)]
+    rng.shuffle(values)
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id bigint, v bigint").repartition(6)
+    idx = with_row_index(df, ["v", "id"], name="i", num_buckets=buckets).collect()
+    assert sorted(r.i for r in idx) == list(range(len(values)))
+    in_order = [r.v for r in sorted(idx, key=lambda r: r.i)]
+    assert in_order == sorted(values)
+    grouped = with_row_index(df, ["id"], name="i", partition_by=["v"], num_buckets=buckets).collect()
+    per_value = {}
+    for r in grouped:
+        per_value.setdefault(r.v, []).append((r.id, r.i))
+    for pairs in per_value.values():
+        assert [i for _, i in sorted(pairs)] == list(range(len(pairs)))
+    q = agg.exact_quantiles(df, "v", [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]).collect()[0]
+    expected = np.quantile(np.array(values, dtype=float), [0.0, 0.1, 0.25, 0.5, 0.9, 1.0], method="linear")
+    assert list(q) == pytest.approx(list(expected))
