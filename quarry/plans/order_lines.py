@@ -214,11 +214,6 @@ FROM t ORDER BY total_quantity DESC, item_name LIMIT 5
 """
 
 
-def item_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _item(distinct_lines(raw_lines(spark, data_dir), "item_name", "quantity"))
-    return lines.groupBy("item_name").agg(F.sum("quantity").alias("total_quantity"))
-
-
 def top_items_by_quantity(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` items with the largest total quantity (ties by name), ranked 1..k."""
     lines = _item(distinct_lines(raw_lines(spark, data_dir), "item_name", "quantity"))
