@@ -191,11 +191,12 @@ def exact_quantiles(
     """
     names = list(names or [f"q{int(round(p * 100))}" for p in probs])
     values, order = _sorted_values(df, col, tiebreak)
-    n = values.count()
+    indexed = with_row_index(values, order, name="_i")
+    # counted from the materialized positions, not from another pass over the input
+    n = indexed.count()
     if n == 0:
         return df.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(nm) for nm in names])
     wanted, exprs = _quantile_exprs(n, probs, names)
-    indexed = with_row_index(values, order, name="_i")
     return indexed.where(F.col("_i").isin(wanted)).agg(*exprs)
 
 
@@ -222,14 +223,10 @@ def describe(df: DataFrame, col: str, tiebreak: Sequence[str] = ()) -> DataFrame
     ``tiebreak`` as in ``exact_quantiles``.
     """
     values, order = _sorted_values(df, col, tiebreak)
-    n = values.count()
+    indexed = with_row_index(values, order, name="_i")
+    n = indexed.count()
     names = ["q25", "median", "q75"]
-    if n == 0:
-        _, qexprs = _quantile_exprs(1, [0.25, 0.5, 0.75], names)
-        indexed = values.withColumn("_i", F.lit(0).cast("long"))
-    else:
-        _, qexprs = _quantile_exprs(n, [0.25, 0.5, 0.75], names)
-        indexed = with_row_index(values, order, name="_i")
+    _, qexprs = _quantile_exprs(max(n, 1), [0.25, 0.5, 0.75], names)
     return indexed.agg(
         F.count(F.lit(1)).alias("count"),
         F.avg(F.col("_v").cast("double")).alias("mean"),
