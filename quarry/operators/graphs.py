@@ -28,7 +28,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def walk_pointers(df: DataFrame, id: str, next_id: str, value: str | None = None) -> DataFrame:
+def walk_pointers(df: DataFrame, id: str, next_id: str, value: str | None = None, max_rounds: int = 64) -> DataFrame:
     """Follow ``next_id`` from every row until the walk ends or provably loops.
 
     A walk ends at a row whose ``next_id`` is NULL or names no row.  Result
@@ -38,8 +38,12 @@ def walk_pointers(df: DataFrame, id: str, next_id: str, value: str | None = None
     rows reaching a cycle, ``end_id``, ``steps`` and ``total`` are NULL.
 
     ``ids`` must be unique.  Pointer doubling: after round k every pointer
-    skips 2**k steps, so ceil(log2 n) + 1 rounds reach every end; pointers
-    still set then lie on cycles, and their targets are exactly the cycle rows.
+    skips 2**k steps.  A finite walk that is still open after round k passes
+    a row whose walk ends in round k + 1; so once a round ends no walk, every
+    open walk enters a cycle.  From then on only those rows keep doubling,
+    among themselves, until the skip covers their number; their pointers then
+    lie on cycles and their targets are exactly the cycle rows.  Rounds grow
+    with the log of the longest chain, not of the table.
     """
     spark = df.sparkSession
     shared_dir(spark)
@@ -58,35 +62,53 @@ def walk_pointers(df: DataFrame, id: str, next_id: str, value: str | None = None
             F.col("id").alias("end_id"),
         )
     )
-    n = state.count()
-    rounds = max(1, math.ceil(math.log2(max(n, 2)))) + 1
-    for _ in range(rounds):
-        active = state.where(F.col("ptr").isNotNull())
-        if active.isEmpty():
+    done = state.where(F.col("ptr").isNull())
+    active = _checkpoint(state.where(F.col("ptr").isNotNull()))
+    open_walks = active.count()
+    skip = 1
+    looping = False
+    for _ in range(max_rounds):
+        if open_walks == 0 or (looping and skip >= open_walks):
             break
-        done = state.where(F.col("ptr").isNull())
-        ahead = state.select(
+        # while walks can still end, pointers may lead to finished rows; afterwards only to open ones
+        ahead_from = active if looping else state
+        ahead = ahead_from.select(
             F.col("id").alias("ptr"), F.col("ptr").alias("_p"), F.col("total").alias("_s"),
             F.col("steps").alias("_k"), F.col("end_id").alias("_e"),
         )
-        stepped = active.join(ahead, "ptr").select(
+        stepped = _checkpoint(
+            active.join(ahead, "ptr").select(
+                "id",
+                F.col("_p").alias("ptr"),
+                (F.col("total") + F.col("_s")).alias("total"),
+                (F.col("steps") + F.col("_k")).alias("steps"),
+                F.col("_e").alias("end_id"),
+            )
+        )
+        skip *= 2
+        if looping:
+            active = stepped
+            continue
+        finished = stepped.where(F.col("ptr").isNull())
+        active = _checkpoint(stepped.where(F.col("ptr").isNotNull()))
+        still_open = active.count()
+        looping = still_open == open_walks
+        open_walks = still_open
+        done = done.unionByName(finished)
+        state = done.unionByName(active)
+    else:
+        raise RuntimeError(f"pointer walks did not settle in {max_rounds} rounds")
+    cycle_rows = active.select(F.col("ptr").alias("id")).distinct().withColumn("on_cycle", F.lit(True))
+    result = done.select(
+        "id", "end_id", "steps", "total", F.lit(False).alias("reaches_cycle")
+    ).unionByName(
+        active.select(
             "id",
-            F.col("_p").alias("ptr"),
-            (F.col("total") + F.col("_s")).alias("total"),
-            (F.col("steps") + F.col("_k")).alias("steps"),
-            F.col("_e").alias("end_id"),
+            F.lit(None).cast("long").alias("end_id"),
+            F.lit(None).cast("long").alias("steps"),
+            F.lit(None).cast("long").alias("total"),
+            F.lit(True).alias("reaches_cycle"),
         )
-        state = _checkpoint(stepped.unionByName(done))
-    cycle_rows = state.where(F.col("ptr").isNotNull()).select(F.col("ptr").alias("id")).distinct().withColumn(
-        "on_cycle", F.lit(True)
-    )
-    looping = F.col("ptr").isNotNull()
-    result = state.select(
-        "id",
-        F.when(~looping, F.col("end_id")).alias("end_id"),
-        F.when(~looping, F.col("steps")).alias("steps"),
-        F.when(~looping, F.col("total")).alias("total"),
-        looping.alias("reaches_cycle"),
     )
     return result.join(cycle_rows, "id", "left").withColumn("on_cycle", F.coalesce("on_cycle", F.lit(False)))
 
