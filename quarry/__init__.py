@@ -20,6 +20,18 @@ Layout:
   returns the result DataFrame.
 * ``quarry.streaming`` - Structured Streaming versions of the ingest and
   scoring jobs.
+
+Functions of this package that run inside tasks are pickled by value, so the
+package does not have to be installed on the executors.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python functions of this package that run inside tasks (pandas UDFs) are
+# shipped with the job by value, so executors need PySpark, pandas and
+# PyArrow but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
