@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from quarry.llm.shared import Groups, linked_groups, mixed, staged, text_slices
+from quarry.llm.shared import Groups, joined, linked_groups, mixed, staged, text_slices
 from quarry.llm.shingles import shingle_sets
 
 BANDS, ROWS = 20, 3
@@ -249,12 +249,12 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", perce
         .select("id", "class", F.xxhash64("component", "pair.a", "pair.b").alias("block"))
     )
     placed = staged(placed, "blocks")
-    blocks = texts.join(placed, "id").select("block", "class", "text").repartition("block").sortWithinPartitions("block", "class")
+    blocks = joined(texts, placed, "id").select("block", "class", "text").repartition("block").sortWithinPartitions("block", "class")
     groups = linked_groups(blocks.mapInArrow(_verified(percent, 5), "src long, dst long"))
 
-    joined = classes.join(groups.withColumnRenamed("id", "class"), "class")
-    lowest = joined.groupBy("component").agg(F.min("id").alias("lowest"))
-    labels = joined.join(lowest, "component").select("class", "lowest")
+    linked = classes.join(groups.withColumnRenamed("id", "class"), "class")
+    lowest = linked.groupBy("component").agg(F.min("id").alias("lowest"))
+    labels = linked.join(lowest, "component").select("class", "lowest")
     own = classes.select("class", F.col("id").alias("own")).join(labels, "class", "left")
     result = signed.select("id", "n_shingles", "class").join(own, "class", "left")
     component = F.when(F.col("id").isNull(), None).when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.coalesce("lowest", "own"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarry.llm import mixing, near_duplicates, sharding, warc
+from quarry.llm import mixing, near_duplicates, pieces, secrets, sharding, warc
 from quarry.session import run_dir
 
 
@@ -33,3 +35,33 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies of every document, at a similarity of 0.75."""
     return near_duplicates.near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of every document's ids and of the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode(spark.read.parquet(f"{data_dir}/documents.parquet"), model, spans=False)
+    return pieces.decode(encoded, model).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts of the base kinds, a digest of their spans, and all spans as text."""
+    named = ", ".join(f"'{k}'" for k in kinds)
+    joined = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    return found.select(
+        "doc_id",
+        *(F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in kinds),
+        F.sha2(F.expr(joined.format(f"filter(spans, s -> s.kind in ({named}))")), 256).alias("base_sha256"),
+        F.expr(joined.format("spans")).alias("spans"),
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document."""
+    found = secrets.find_secrets(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return _span_report(found, ("assign", "access", "hex"))

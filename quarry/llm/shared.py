@@ -100,3 +100,9 @@ def text_slices(batch: pa.RecordBatch, column: int, most_bytes: int) -> Iterator
         total += size
     if start < batch.num_rows:
         yield batch.slice(start)
+
+
+def joined(large: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner", most_rows: int = 1_000_000) -> DataFrame:
+    """Join with a staged table, sending it to every executor if it has ``most_rows`` at most; else by shuffling both."""
+    few = small.limit(most_rows + 1).count() <= most_rows
+    return large.join(F.broadcast(small) if few else small, on, how)

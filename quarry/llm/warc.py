@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarry.llm.shared import staged
+from quarry.llm.shared import joined, staged
 
 VERSION = b"WARC/1.1\r\n"
 MANIFEST = "manifest.jsonl"
@@ -160,7 +160,7 @@ def write_archives(
 
     refers = F.when(F.col("page").isNull() | (F.col("page") != F.col("first")), F.col("first"))
     ready = (
-        rows.join(first, "digest", "left")
+        joined(rows, first, "digest", "left")
         .withColumn("cell", cell)
         .join(F.broadcast(spans), "cell")
         .select("span", "page", "url", "payload", "digest", refers.alias("refers"))
