@@ -6,7 +6,7 @@ from collections import defaultdict, deque
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from quarry.llm.shared import staged
+from quarry.llm.shared import joined, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: A document with a larger share of its pattern's words than one part in so many is placed one by one.
@@ -118,6 +118,10 @@ def _long_ones(rows: list, share: dict[int, float]) -> tuple[list[int], dict[int
     return chosen, got
 
 
+def _order(id: str, text: str, seed: int) -> F.Column:
+    return F.xxhash64(F.lit(seed), F.col(id), F.col(text))
+
+
 def mix_sources(
     df: DataFrame,
     id: str = "doc_id",
@@ -136,7 +140,8 @@ def mix_sources(
     the total ends near its target.
 
     Returns ``id``, ``sources``, ``size`` (words), ``copies`` (0 to ``repeats``),
-    ``source_size`` and ``target`` (of the first source named).  A null or empty
+    ``source_size`` and ``target`` (of the first source named), and the seeded
+    ``_order``.  A null or empty
     text has size 0 and copies 0.  Null is a source of its own, an empty array
     counts as null.  The same rows give the same mix, in whatever order they come.
     """
@@ -152,7 +157,7 @@ def mix_sources(
             F.col(sources).alias("_sources"),
             member.alias("_member"),
             F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.xxhash64(F.lit(seed), F.col(id), F.col(text)).alias("_order"),
+            _order(id, text, seed).alias("_order"),
         ),
         "mix-sizes",
     )
@@ -167,7 +172,7 @@ def mix_sources(
     if len(sizes) == 0:
         return light.select(
             F.col("_id").alias(id), F.col("_sources").alias(sources), "size", F.lit(0).alias("copies"),
-            F.col("size").alias("source_size"), F.lit(0.0).alias("target"),
+            F.col("size").alias("source_size"), F.lit(0.0).alias("target"), "_order",
         )
     # overlapping sources share words, so that targets are shares of the words there are
     wanted = source_targets(sizes, weights, repeats)
@@ -214,6 +219,14 @@ def mix_sources(
     columns = [
         F.col("_id").alias(id), F.col("_sources").alias(sources), "size",
         F.expr("if(size = 0, 0, _whole + if(_more and _whole < %d, 1, 0))" % repeats).cast("int").alias("copies"),
-        "source_size", "target",
+        "source_size", "target", "_order",
     ]
     return crossing.select(*columns).unionByName(others.select(*columns))
+
+
+def mixed_documents(df: DataFrame, id: str = "doc_id", text: str = "text", seed: int = 42, **how) -> DataFrame:
+    """The mix itself: the rows of ``df``, each as often as ``mix_sources`` says."""
+    mix = mix_sources(df, id, text, seed=seed, **how)
+    copies = staged(mix.groupBy("_order").agg(F.round(F.avg("copies")).cast("int").alias("_copies")).where("_copies > 0"), "copies")
+    rows = joined(df.withColumn("_order", _order(id, text, seed)), copies, "_order")
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*df.columns)

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from quarry.llm.shared import Groups, joined, linked_groups, mixed, staged, text_slices
+from quarry.llm.shared import Groups, joined, linked_groups, mixed, sorted_runs, staged, text_slices
 from quarry.llm.shingles import shingle_sets
 
 BANDS, ROWS = 20, 3
@@ -60,7 +60,7 @@ def signatures(hashes: np.ndarray, starts: np.ndarray, slots: int = SLOTS) -> np
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From id and text: id, set size, set hash, one byte per slot, band keys."""
+    """From id, text and the text's hash: id, that hash, set size, set hash, one byte per slot, band keys."""
     salt = mixed(np.arange(1, BANDS + 1, dtype=np.uint64))
     for batch in batches:
         for part in text_slices(batch, 1, SLICE_BYTES):
@@ -73,7 +73,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys = mixed(keys + signed[:, k::ROWS])
             yield pa.record_batch(
                 [
-                    part.column(0),
+                    *(part.column(k) for k in (0, 2)),
                     pa.array(sizes, pa.int64()),
                     pa.array(set_hashes(hashes, starts).view(np.int64)),
                     pa.array([x.tobytes() for x in small], pa.binary()),
@@ -81,7 +81,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         pa.array(np.arange(0, (len(sizes) + 1) * BANDS, BANDS), pa.int32()), pa.array(keys.reshape(-1).view(np.int64))
                     ),
                 ],
-                ["id", "n_shingles", "class", "slots", "bands"],
+                ["id", "text_hash", "n_shingles", "class", "slots", "bands"],
             )
 
 
@@ -91,28 +91,6 @@ def set_hashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mixed(total[starts[1:]] - total[starts[:-1]] + np.diff(starts).astype(np.uint64))
 
 
-def _runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[pa.Table, bool]]:
-    """Rows with an equal first column, from sorted batches; a run over ``most`` rows comes in parts, marked True."""
-    held: list[pa.RecordBatch] = []
-    key, rows, cut = None, 0, False
-    for batch in batches:
-        keys = batch.column(0).to_numpy(zero_copy_only=False)
-        edges = np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]))
-        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            if a == b:
-                continue
-            if held and (keys[a] != key or rows >= most):
-                cut = cut or keys[a] == key
-                yield pa.Table.from_batches(held), cut
-                cut = cut and keys[a] == key
-                held, rows = [], 0
-            key = keys[a]
-            held.append(batch.slice(a, b - a))
-            rows += b - a
-    if held:
-        yield pa.Table.from_batches(held), cut
-
-
 def _likely(agreeing: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """From rows sorted by band key: links between classes whose signatures agree in so many slots.
 
@@ -122,7 +100,7 @@ def _likely(agreeing: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         src: list[int] = []
         dst: list[int] = []
-        for table, cut in _runs(batches, BUCKET_ROWS):
+        for table, cut in sorted_runs(batches, BUCKET_ROWS):
             classes = table.column("class").to_numpy()
             if cut:
                 src += classes.tolist()
@@ -220,13 +198,13 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", perce
     A text of fewer than five words is one shingle; null texts and texts without
     words have none and link with nothing.  Rows that repeat an id keep their own
     texts.  A row with a null id links with nothing: its component is null and it
-    isn't kept.  Pairs at the limit are missed with a chance of 2 in 100,000,
+    isn't kept.  ``text_hash`` tells rows with one id apart.  Pairs at the limit are missed with a chance of 2 in 100,000,
     pairs above it more rarely; every link is confirmed on the full sets.
     """
     spark = df.sparkSession
     texts = df.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     signed = staged(
-        texts.mapInArrow(_signed, "id long, n_shingles long, class long, slots binary, bands array<long>"), "signatures"
+        texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_signed, "id long, text_hash long, n_shingles long, class long, slots binary, bands array<long>"), "signatures"
     )
     named = signed.where("id is not null and n_shingles > 0")
     classes = named.groupBy("class").agg(F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles"))
@@ -256,11 +234,31 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", perce
     lowest = linked.groupBy("component").agg(F.min("id").alias("lowest"))
     labels = linked.join(lowest, "component").select("class", "lowest")
     own = classes.select("class", F.col("id").alias("own")).join(labels, "class", "left")
-    result = signed.select("id", "n_shingles", "class").join(own, "class", "left")
+    result = signed.select("id", "text_hash", "n_shingles", "class").join(own, "class", "left")
     component = F.when(F.col("id").isNull(), None).when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.coalesce("lowest", "own"))
     return result.select(
         F.col("id").alias(id),
         "n_shingles",
         component.alias("component_id"),
         F.coalesce(component == F.col("id"), F.lit(False)).alias("kept"),
+        "text_hash",
     )
+
+
+def without_near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
+    """``df`` with one document of each group of near copies: that with the smallest id.
+
+    Rows with a null id stay.  Of equal rows one stays.
+    """
+    found = staged(near_duplicates(df, id, text, percent).where(F.col(id).isNotNull()), "near-copies")
+    keys = found.groupBy(F.col(id).alias("_id"), "text_hash").agg(F.min("component_id").alias("component"), F.count(F.lit(1)).alias("rows"))
+    one = found.where("kept").groupBy(F.col("component_id").alias("component")).agg(F.min("text_hash").alias("best"))
+    judged = keys.join(one, "component", "left")
+    stays = (F.col("_id") == F.col("component")) & F.col("text_hash").eqNullSafe(F.col("best"))
+    gone = staged(judged.where(~stays).select("_id", "text_hash"), "removed")
+    repeated = staged(judged.where(stays & (F.col("rows") > 1)).select("_id", "text_hash"), "repeated")
+    own = df.withColumns({"_id": F.col(id).cast("long"), "text_hash": F.xxhash64(F.col(text).cast("string"))})
+    left = joined(own, gone.unionByName(repeated), ["_id", "text_hash"], "left_anti")
+    if not repeated.isEmpty():
+        left = left.unionByName(joined(own, repeated, ["_id", "text_hash"], "left_semi").dropDuplicates(["_id", "text_hash"]))
+    return left.select(*df.columns)

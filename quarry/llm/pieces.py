@@ -17,6 +17,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.llm.shared import text_slices
 
@@ -243,7 +244,7 @@ def decode(df: DataFrame, model_file: str, ids: str = "ids", into: str = "decode
     """Add the text that ``ids`` (as ``encode`` gives them) stand for; null ids give null."""
     data = Path(model_file).read_bytes()
     columns = [c for c in df.columns if c != into]
-    schema = df.select(*columns).schema.add(into, "string")
+    schema = StructType([*(df.schema[c] for c in columns), StructField(into, StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(data)

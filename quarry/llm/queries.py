@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarry.llm import mixing, near_duplicates, pieces, secrets, sharding, warc
+from quarry.llm import forest, mixing, near_duplicates, neighbour_graph, personal_data, pieces, quality, secrets, sharding, warc
 from quarry.session import run_dir
 
 
@@ -65,3 +65,32 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every document."""
     found = secrets.find_secrets(spark.read.parquet(f"{data_dir}/documents.parquet"))
     return _span_report(found, ("assign", "access", "hex"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    found = personal_data.find_personal_data(documents, personal_data.trained_on(documents))
+    return _span_report(found, personal_data.KINDS)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, learned without the labels of a fifth of them."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    ranking = quality.learned(documents, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    return (
+        quality.described(documents)
+        .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), ranking.score().alias("score"))
+        .withColumn("predicted", (F.col("score") >= quality.CUT).cast("int"))
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one."""
+    return forest.nearest_neighbours(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-equal vectors of every vector, at a cosine of 0.98 within its label."""
+    return neighbour_graph.vector_groups(spark.read.parquet(f"{data_dir}/embeddings.parquet"))

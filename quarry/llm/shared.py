@@ -106,3 +106,25 @@ def joined(large: DataFrame, small: DataFrame, on: str | list[str], how: str = "
     """Join with a staged table, sending it to every executor if it has ``most_rows`` at most; else by shuffling both."""
     few = small.limit(most_rows + 1).count() <= most_rows
     return large.join(F.broadcast(small) if few else small, on, how)
+
+
+def sorted_runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[pa.Table, bool]]:
+    """Rows with an equal first column, from sorted batches; a run over ``most`` rows comes in parts, marked True."""
+    held: list[pa.RecordBatch] = []
+    key, rows, cut = None, 0, False
+    for batch in batches:
+        keys = batch.column(0).to_numpy(zero_copy_only=False)
+        edges = np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]))
+        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            if a == b:
+                continue
+            if held and (keys[a] != key or rows >= most):
+                cut = cut or keys[a] == key
+                yield pa.Table.from_batches(held), cut
+                cut = cut and keys[a] == key
+                held, rows = [], 0
+            key = keys[a]
+            held.append(batch.slice(a, b - a))
+            rows += b - a
+    if held:
+        yield pa.Table.from_batches(held), cut

@@ -36,8 +36,8 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
-def shingle_sets(texts: pa.Array, width: int = WIDTH) -> Shingles:
-    """The set of ``width``-word shingles of each text; a shorter text is one shingle, an empty or null one has none."""
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, the place of each text's first word, and the bytes of the texts with their bounds."""
     texts = pa.compute.fill_null(texts, "").cast(pa.large_string())
     docs = len(texts)
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + docs + 1]
@@ -59,9 +59,14 @@ def shingle_sets(texts: pa.Array, width: int = WIDTH) -> Shingles:
     running = np.zeros(n + 1, np.uint64)
     np.cumsum((LOWER[raw].astype(np.uint64) + np.uint64(1)) * up[:n], out=running[1:])
     words = mixed((running[ends] - running[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return words, np.searchsorted(starts, offsets), raw, offsets
+
 
+def shingle_sets(texts: pa.Array, width: int = WIDTH) -> Shingles:
+    """The set of ``width``-word shingles of each text; a shorter text is one shingle, an empty or null one has none."""
+    words, first, _, _ = word_hashes(texts)
+    docs = len(texts)
     # a shingle starts at every word that has enough words of its document after it, or at the first of a short one
-    first = np.searchsorted(starts, offsets)  # of each document, in words
     counts = np.diff(first)
     shingles = np.where(counts > 0, np.maximum(1, counts - width + 1), 0)
     bounds = np.concatenate(([0], np.cumsum(shingles)))
