@@ -25,11 +25,11 @@ from quarry.llm.shingles import shingle_sets
 
 BANDS, ROWS = 20, 3
 SLOTS = BANDS * ROWS
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 400_000
 #: Classes of a bucket that a task compares with one another; a fuller bucket becomes a candidate group as it is.
 BUCKET_ROWS = 4_000
 #: Shingles of a candidate group that a task holds at once.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 600_000
 
 
 def signatures(hashes: np.ndarray, starts: np.ndarray, slots: int = SLOTS) -> np.ndarray:

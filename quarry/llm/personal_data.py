@@ -17,6 +17,9 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from quarry.llm.shared import text_slices
+
+SLICE_BYTES = 1_000_000
 KINDS = ("email", "ip", "card", "phone")
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -246,7 +249,7 @@ def _scanned(model: SpanModel, redact: bool) -> Callable[[Iterator[pa.RecordBatc
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, whole.schema.get_field_index("text"), SLICE_BYTES)):
             if redact:
                 at = batch.schema.get_field_index("text")
                 texts = pa.array([redacted(t.as_py(), model) for t in batch.column(at)], pa.string())

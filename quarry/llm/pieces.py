@@ -24,8 +24,8 @@ from quarry.llm.shared import text_slices
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 #: Stretches that a task remembers before it starts afresh.
-REMEMBERED = 400_000
-SLICE_BYTES = 4_000_000
+REMEMBERED = 200_000
+SLICE_BYTES = 1_000_000
 
 
 class CharacterMap:
@@ -249,7 +249,7 @@ def decode(df: DataFrame, model_file: str, ids: str = "ids", into: str = "decode
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(data)
         surface, spaced, control = model.surface.__getitem__, model.spaced, {k for k, x in enumerate(model.surface) if not x}
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, columns.index(ids), SLICE_BYTES)):
             texts = []
             for value in batch.column(columns.index(ids)):
                 value = value.as_py()
