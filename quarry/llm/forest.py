@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from quarry.llm.shared import staged
+from quarry.llm.shared import hashed_sample, staged
 
 TREES = 4
 #: Vectors that the trees are fitted to and tuned with, at most.
@@ -203,12 +203,12 @@ def nearest_neighbours(
     """
     rows = df.select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), queries.alias("asks"))
     rows = staged(rows.where(usable("vector") & F.col("id").isNotNull()), "vectors")
-    sample = rows.orderBy(F.xxhash64(F.lit(seed), "id"), "id", "vector").limit(SAMPLE).select("vector").collect()
+    sample = sorted(r.vector for r in hashed_sample(rows.select("vector"), ["vector"], SAMPLE, seed).collect())
     result = "query_id long, id long, score double"
     if not sample:
         found = df.sparkSession.createDataFrame([], result)
     else:
-        known = np.array([r.vector for r in sample])
+        known = np.array(sample)
         rng = np.random.default_rng(seed)
         trees = [grow(known, rng) for _ in range(TREES)]
         most = tuned(trees, known, neighbours)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from quarry.llm.forest import matrix, usable
-from quarry.llm.shared import linked_groups, sorted_runs, staged
+from quarry.llm.shared import hashed_sample, linked_groups, sorted_runs, staged
 
 #: Neighbours that a list holds at first; doubled whenever an audit finds too few links.
 LIST = 6
@@ -102,7 +102,7 @@ def _descended(nodes: DataFrame, lists: DataFrame, most: int) -> DataFrame:
 
 def _audited(nodes: DataFrame, groups: DataFrame, least: float) -> float:
     """The share of the links of sampled nodes, found by brute force over all nodes, whose ends are in one group."""
-    sample = nodes.orderBy(F.xxhash64(F.lit(11), "node"), "node").limit(AUDITED).toArrow().combine_chunks()
+    sample = hashed_sample(nodes, ["node"], AUDITED, seed=11).toArrow().combine_chunks()
     if not len(sample):
         return 1.0
     own, labels, known = sample.column("node").to_numpy(), sample.column("label").to_numpy(), units(sample.column("vector"))

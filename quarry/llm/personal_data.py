@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from quarry.llm.shared import text_slices
+from quarry.llm.shared import hashed_sample, text_slices
 
 SLICE_BYTES = 1_000_000
 KINDS = ("email", "ip", "card", "phone")
@@ -235,14 +235,14 @@ def personal_spans(text: str, model: SpanModel) -> list[tuple[int, int, int]]:
     return sorted(found + more, key=lambda x: (x[0], x[2])) if more else found
 
 
-def trained_on(df: DataFrame, id: str = "doc_id", text: str = "text", sample: int = 1_000, most_chars: int = 20_000) -> SpanModel:
+def trained_on(df: DataFrame, text: str = "text", sample: int = 1_000, most_chars: int = 20_000) -> SpanModel:
     """Train on ``sample`` texts at most that have an @ or a long number and at most ``most_chars`` characters.
 
-    They are those first by a hash of id and text, so that the same rows give the same model.
+    They are chosen by a hash, so that the same rows give the same model.
     """
-    rows = df.select(F.col(text).alias("text"), F.xxhash64(id, text).alias("order"))
-    rows = rows.where(F.length("text") <= most_chars).where(F.col("text").contains("@") | F.col("text").rlike("[0-9]{4}"))
-    return train([r.text for r in rows.orderBy("order", "text").limit(sample).collect()])
+    rows = df.select(F.col(text).cast("string").alias("text")).where(F.length("text") <= most_chars)
+    rows = rows.where(F.col("text").contains("@") | F.col("text").rlike("[0-9]{4}"))
+    return train(sorted(r.text for r in hashed_sample(rows, ["text"], sample).collect()))
 
 
 def _scanned(model: SpanModel, redact: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

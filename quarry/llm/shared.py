@@ -100,6 +100,7 @@ def text_slices(batch: pa.RecordBatch, column: int, most_bytes: int) -> Iterator
         total += size
     if start < batch.num_rows:
         yield batch.slice(start)
+    pa.default_memory_pool().release_unused()
 
 
 def joined(large: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner", most_rows: int = 1_000_000) -> DataFrame:
@@ -128,3 +129,15 @@ def sorted_runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[
             rows += b - a
     if held:
         yield pa.Table.from_batches(held), cut
+
+
+def hashed_sample(df: DataFrame, keys: list[str], rows: int, seed: int = 0) -> DataFrame:
+    """At most ``rows`` rows of ``df``: the first by a hash of ``keys`` in each of as many cells.
+
+    The same rows give the same sample, in whatever order they come.  Tasks send
+    on one number per cell; rows themselves move only once they are chosen.
+    """
+    own = F.xxhash64(F.lit(seed), *keys)
+    first = df.select(own.alias("_hash")).groupBy(F.pmod("_hash", F.lit(rows)).alias("_cell")).agg(F.min("_hash").alias("_hash"))
+    chosen = df.withColumn("_hash", own).join(F.broadcast(first.select("_hash")), "_hash")
+    return chosen.dropDuplicates(["_hash"]).drop("_hash")
