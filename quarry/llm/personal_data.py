@@ -214,12 +214,12 @@ def train(texts: list[str], passes: int = 3, seed: int = 7) -> SpanModel:
     for text in texts:
         found = strict_spans(text)
         for k, (a, b, kind) in enumerate(found):
-            if k and found[k - 1][1] > a or k + 1 < len(found) and found[k + 1][0] < b:
-                continue
+            low = max([0, a - REACH, *(y for x, y, _ in found if x < a)])
+            high = min([len(text), b + REACH, *(x for x, y, _ in found if y > b)])
+            if low > a or high < b or any((x, y) != (a, b) and x < b and a < y for x, y, _ in found):
+                continue  # finds that overlap have no single kind to learn
             value = text[a:b] if rng.random() < 0.5 else _rewritten(rng, text[a:b], kind)
-            left, right = text[max(0, a - REACH) : a], text[b : b + REACH]
-            if not strict_spans(left) and not strict_spans(right):
-                examples.append((left + value + right, {(len(left), len(left) + len(value), kind)}))
+            examples.append((text[low:a] + value + text[b:high], {(a - low, a - low + len(value), kind)}))
         examples += [(text[a:b], set()) for a, b in regions(text, found)]
     for step in range(passes):
         rng.shuffle(examples)
