@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 # Characters stripped from both ends of a price before it is read.
 CURRENCY_STRIP = "$ "
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def parse_currency(col: Column | str, precision: int = 18, scale: int = 2, lenient: bool = True) -> Column:
     """Strip ``$`` and blanks from both ends of a price and read it as a decimal.
 
     ``"$12.40 "`` and ``"$ 12.40"`` give 12.40.  Text that is then not a plain
-    number (``"$1,204.50"``, ``"n/a"``, ``""``) gives NULL when ``lenient``;
+    number (``"$1,204.50"``, ``"$1e3"``, ``"n/a"``, ``""``) gives NULL when ``lenient``;
     otherwise it raises under ANSI mode, like a strict cast.
     """
     c = F.col(col) if isinstance(col, str) else col
     stripped = F.btrim(c, F.lit(CURRENCY_STRIP))
     target = f"decimal({precision},{scale})"
-    return stripped.try_cast(target) if lenient else stripped.cast(target)
+    plain = F.when(stripped.rlike(PLAIN_DECIMAL), stripped)
+    return plain.try_cast(target) if lenient else F.when(stripped.isNull(), None).otherwise(
+        F.coalesce(plain, F.lit("not a plain number"))
+    ).cast(target)

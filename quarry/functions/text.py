@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 LIST_ELEMENT_STRIP = " '[]"
 
 
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def normalize_label(col: Column | str, case: str = "lower") -> Column:
-    """Trim surrounding blanks and fold case, so ``" Harvest Bowl"`` equals ``"harvest bowl"``."""
-    trimmed = F.trim(_col(col))
+    """Trim surrounding white space and fold case, so ``" Harvest Bowl"`` equals ``"harvest bowl"``."""
+    trimmed = F.btrim(_col(col), F.lit(WHITE_SPACE))
     if case == "lower":
         return F.lower(trimmed)
     if case == "upper":

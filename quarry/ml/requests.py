@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import case_when
+from quarry.functions.text import WHITE_SPACE
 
 # One JSON number (as Spark re-serializes array elements).
 _NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
@@ -25,8 +26,13 @@ _ALL_NUMBERS = rf"^\[\s*{_NUMBER}(\s*,\s*{_NUMBER})*\s*\]$"
 def parse_requests(df: DataFrame, body: str, features: Sequence[str]) -> DataFrame:
     """Add ``valid``, ``reason`` and one DOUBLE column per feature (in ``features`` order)."""
     n = len(features)
-    obj = F.from_json(F.trim(F.col(body)), "map<string,string>")
-    raw = obj["data"]
+    text = F.btrim(F.col(body), F.lit(WHITE_SPACE))
+    # parsing ignores what follows a value: inside brackets and inside braces, only a whole value stands
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    whole &= F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit("}"))).isNotNull()
+    obj = F.when(text.startswith("{") & whole, F.try_parse_json(text))
+    data = F.try_variant_get(obj, "$.data", "variant")
+    raw = F.when(F.schema_of_variant(data).startswith("ARRAY"), F.to_json(data))
     length = F.json_array_length(raw)
     reason = case_when(
         [

@@ -141,7 +141,7 @@ def mean_group_total(df: DataFrame, key: str, value: str) -> DataFrame:
     return per_key.agg(
         F.count(F.lit(1)).alias("groups"),
         F.sum("_t").alias("total"),
-        F.try_divide(F.sum("_t"), F.count(F.lit(1))).alias("mean"),
+        F.try_divide(F.sum("_t").cast("double"), F.count(F.lit(1))).alias("mean"),
     )
 
 
@@ -247,9 +247,11 @@ def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     return (df.select(*cols) if cols else df).distinct()
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def correlation_matrix(df: DataFrame, cols: Sequence[str], against: str | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise-complete rows.
 
+    With ``against``, only the pairs of that column and each of ``cols``.
+
     NULL when fewer than two complete rows exist or either side is constant on
     them (no divide-by-zero error).  Rows: ``col_a, col_b, r``.
 
@@ -259,7 +261,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     shuffled.
     """
     cols = list(cols)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    pairs = [(a, against) for a in cols] if against else [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     entries = F.array(
         *[
             F.struct(F.lit(k).alias("p"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))

@@ -125,13 +125,21 @@ def first_n_distinct(
     return _numbered(rows, [F.col(key).asc()], pos)
 
 
+def _mean(value: str):
+    return F.try_divide(F.sum(value).cast("double"), F.count(value))
+
+
 def top_k_groups(
     df: DataFrame, key: str, value: str, agg: str = "sum", k: int = 5, metric: str | None = None,
     rank: str = "rank",
 ) -> DataFrame:
-    """The ``k`` groups with the largest ``agg`` of ``value``; ties by key ascending."""
+    """The ``k`` groups with the largest ``agg`` of ``value``; ties by key ascending.
+
+    A mean is the sum over the count, so that groups of equal decimals tie
+    whatever order their rows came in.
+    """
     metric = metric or f"{agg}_{value}"
-    fn = {"sum": F.sum, "mean": F.avg, "avg": F.avg, "count": F.count, "max": F.max, "min": F.min}[agg]
+    fn = {"sum": F.sum, "mean": _mean, "avg": _mean, "count": F.count, "max": F.max, "min": F.min}[agg]
     grouped = df.where(F.col(key).isNotNull()).groupBy(key).agg(fn(value).alias(metric))
     order = [F.col(metric).desc_nulls_last(), F.col(key).asc()]
     top = grouped.where(F.col(metric).isNotNull()).orderBy(*order).limit(k)

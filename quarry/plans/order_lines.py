@@ -78,7 +78,7 @@ def clean_order_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "order_id",
         "line_no",
         "quantity",
-        F.trim("item_name").alias("item_name"),
+        normalize_label("item_name", "keep").alias("item_name"),
         "choice_description",
         "price",
         F.round(F.try_divide(F.col("price"), F.col("quantity")), 2).cast("decimal(18,2)").alias("unit_price"),
@@ -234,7 +234,6 @@ FROM t WHERE avg_price IS NOT NULL ORDER BY avg_price DESC, item_name LIMIT 5
 def top_items_by_average_price(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` items with the highest mean line price; items without a readable price are left out."""
     lines = _item(priced(distinct_lines(raw_lines(spark, data_dir), "item_name", "item_price")))
-    lines = lines.withColumn("price", F.col("price").cast("double"))
     top = ordering.top_k_groups(lines, "item_name", "price", "mean", k, metric="avg_price")
     return top.select(F.col("rank").cast("int"), "item_name", "avg_price")
 

@@ -64,3 +64,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/quarry-runs/{job}/{uuid.uuid4().hex}"
+
+
+def durable_dir(spark: SparkSession) -> str:
+    """The configured shared folder itself, where later applications find what is kept.
+
+    ``shared_dir`` lies in a subfolder that every application gets anew.
+    """
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    return (configured or shared_dir(spark)).rstrip("/")

@@ -10,40 +10,16 @@ from quarry.operators.udfs import apply_scalar, register_nth_highest
 from quarry.sources.delimited import read_delimited, write_delimited
 
 
-@pytest.fixture(scope="module")
-def people(spark):
-    # made-up people and test ids for the test
-    a = spark.createDataFrame(
-        [("1", "Alex", "Anderson"), ("2", "Amy", "Ackerman"), ("3", "Allen", "Ali"), ("4", "Alice", "Aoni"), ("5", "Ayoung", "Atiches")],
-        "subject_id string, first_name string, last_name string",
-    )
-    b = spark.createDataFrame(
-        [("4", "Billy", "Bonder"), ("5", "Brian", "Black"), ("6", "Bran", "Balwner"), ("7", "Bryce", "Brice"), ("8", "Betty", "Btisan")],
-        "subject_id string, first_name string, last_name string",
-    )
-    tests = spark.createDataFrame(
-        [(str(i), t) for i, t in zip([1, 2, 3, 4, 5, 7, 8, 9, 10, 11], [51, 15, 15, 61, 16, 14, 15, 1, 61, 16])],
-        "subject_id string, test_id bigint",
-    )
-    return a, b, tests
-
-
-def test_concat_and_joins(spark, people):
-    a, b, tests = people
-    both = sets.concat_rows(a, b)
-    assert both.count() == 10
-    joined = joins.inner_join(both, tests, ["subject_id"])
-    ids = sorted(r.subject_id for r in joined.collect())
-    assert ids == ["1", "2", "3", "4", "4", "5", "5", "7", "8"]
-    assert joins.inner_join(a, b, ["subject_id"]).count() == 2
-    inner = joins.inner_join(a, b, ["subject_id"])
-    assert "first_name_x" in inner.columns and "first_name_y" in inner.columns
-    outer = joins.outer_join(a, b, ["subject_id"])
-    assert outer.count() == 8 and outer.where(F.col("subject_id").isNull()).count() == 0
-    side = joins.concat_columns(
-        a, b.select(*[F.col(c).alias(c + "_b") for c in b.columns]), ["subject_id"], ["subject_id_b"]
-    )
-    assert side.count() == 5 and len(side.columns) == 7  # position plus six columns
+def test_concat_and_joins(spark):
+    # keys with no match, one match and several, and a null key
+    left = spark.createDataFrame([(1, "p"), (2, "q"), (2, "r"), (None, "s")], "k int, name string")
+    right = spark.createDataFrame([(2, "x"), (2, "y"), (3, "z"), (None, "n")], "k int, name string")
+    assert sets.concat_rows(left, right).count() == 8
+    inner = joins.inner_join(left, right, ["k"])
+    assert sorted((r.k, r.name_x, r.name_y) for r in inner.collect()) == [(2, "q", "x"), (2, "q", "y"), (2, "r", "x"), (2, "r", "y")]
+    assert joins.outer_join(left, right, ["k"]).count() == 8
+    side = joins.concat_columns(left, right.toDF("k2", "name2"), ["k", "name"], ["k2", "name2"])
+    assert side.count() == 4 and len(side.columns) == 5  # position plus four columns
 
 
 def test_null_safe_join(spark):

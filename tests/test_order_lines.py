@@ -1,5 +1,7 @@
 import pytest
 
+from quarry.functions import parse_currency
+from quarry.operators.ordering import top_k_groups
 from quarry.plans import order_lines as ol
 from tests.oracle import assert_same, duckdb_frame
 
@@ -55,3 +57,15 @@ def test_approx_distinct_choices_within_bound(spark, table_dir):
     exact = duckdb_frame(ol.APPROX_DISTINCT_CHOICES_EXACT_SQL, table_dir).iloc[0, 0]
     approx = ol.approx_distinct_choices(spark, table_dir).collect()[0][0]
     assert abs(approx - exact) <= 0.05 * exact
+
+
+def test_only_plain_decimals_are_prices(spark):
+    texts = {"$12.40 ": "12.40", "$ 7": "7.00", "$1e3": None, "$1,204.50": None, "\t5": None, "n/a": None, "": None, None: None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.p and str(r.p) for r in df.withColumn("p", parse_currency("t")).collect()} == texts
+
+
+def test_equal_mean_prices_tie_in_any_row_order(spark):
+    rows = [("b", p) for p in ("0.10", "0.20", "0.30")] + [("a", p) for p in ("0.30", "0.20", "0.10")]
+    df = spark.createDataFrame(rows, "item string, p string").selectExpr("item", "cast(p as decimal(18,2)) p")
+    assert [r.item for r in top_k_groups(df, "item", "p", "mean", 2).orderBy("rank").collect()] == ["a", "b"]
