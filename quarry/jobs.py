@@ -53,6 +53,10 @@ JOBS: dict[str, Job] = {
     "price_summary": order_lines.price_summary,
     "multi_unit_line_totals": order_lines.multi_unit_line_totals,
     "daily_order_revenue": order_lines.daily_order_revenue,
+    "item_order_totals": order_lines.item_order_totals,
+    "items_bought_together": order_lines.items_bought_together,
+    "price_meaning_check": order_lines.price_meaning_check,
+    "reingest_order_lines": order_lines.reingest_order_lines,
     "stream_item_revenue_hourly": order_revenue.stream_item_revenue_hourly,
     # births per name
     "name_totals": names.name_totals,
@@ -65,6 +69,7 @@ JOBS: dict[str, Job] = {
     "distinct_name_count": names.distinct_name_count,
     "most_given_name": names.most_given_name,
     "rarest_names": names.rarest_names,
+    "yearly_name_ranking": names.yearly_name_ranking,
     # survey panel and students
     "occupation_age_stats": survey.occupation_age_stats,
     "occupation_male_ratio": survey.occupation_male_ratio,
@@ -81,6 +86,7 @@ JOBS: dict[str, Job] = {
     "people_address_outer": staff.people_address_outer,
     "second_highest_salary": staff.second_highest_salary,
     "nth_highest_salary": staff.nth_highest_salary,
+    "salary_rank_function": staff.salary_rank_function,
     "earning_more_than_manager": staff.earning_more_than_manager,
     "duplicate_emails": staff.duplicate_emails,
     "customers_without_orders": staff.customers_without_orders,
@@ -91,6 +97,7 @@ JOBS: dict[str, Job] = {
     "reporting_loops": hierarchy.reporting_loops,
     "reporting_components": hierarchy.reporting_components,
     "salary_path_sums": hierarchy.salary_path_sums,
+    "manager_rollup": hierarchy.manager_rollup,
     # events
     "amount_pair_match": events.amount_pair_match,
     "max_value_gain": events.max_value_gain,
@@ -108,6 +115,7 @@ JOBS: dict[str, Job] = {
     "ingest_uploads": uploads.ingest_uploads,
     "list_stored_files": uploads.list_stored_files,
     "fetch_stored_files": uploads.fetch_stored_files,
+    "stored_file_versions": uploads.stored_file_versions,
     "stream_upload_ingest": upload_stream.stream_upload_ingest,
     # wine model
     "wine_feature_correlations": wine.wine_feature_correlations,
@@ -115,6 +123,7 @@ JOBS: dict[str, Job] = {
     "wine_train_test_split": wine.wine_train_test_split,
     "train_wine_forest": wine.train_wine_forest,
     "model_roundtrip": wine.model_roundtrip,
+    "wine_model_evaluation": wine.wine_model_evaluation,
     "score_prediction_requests": wine.score_prediction_requests,
     "stream_score_prediction_requests": scoring.stream_score_prediction_requests,
 }

@@ -9,6 +9,7 @@ partial answer.
   chain to its end, carrying step counts and value sums.
 * ``detect_cycles`` - which rows lie on, or lead into, a loop of pointers.
 * ``path_sums`` - root-to-leaf value sums of a forest given by parent pointers.
+* ``subtree_totals`` - rows and values below every row, loops included.
 * ``connected_components`` - alternating large-star and small-star rounds
   (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
 * ``grid_components`` / ``count_islands`` - 4-connected regions of occupied grid cells.
@@ -143,6 +144,48 @@ def path_sums(df: DataFrame, id: str, parent_id: str, value: str, target) -> Dat
     )
 
 
+def subtree_totals(df: DataFrame, id: str, parent_id: str, value: str, max_rounds: int = 64) -> DataFrame:
+    """Per row: ``below`` (other rows whose walk along ``parent_id`` reaches it) and ``total`` (their ``value``).
+
+    Pointers of loop rows are cut first, which leaves a forest.  There, after
+    round k, each row holds the sums of the 2**k levels from itself downwards
+    and adds those of the rows 2**k levels below it.  Rows of one loop then
+    share what hangs below any of them.  NULL values count 0.
+    """
+    own = F.coalesce(value, F.lit(0)).cast("long")
+    looped = detect_cycles(df.select(id, parent_id), id, parent_id).select(F.col(id).alias("id"), "in_loop")
+    known = df.select(F.col(id).alias("ptr"))
+    nodes = _checkpoint(df.select(F.col(id).alias("id"), F.col(parent_id).alias("up"), own.alias("own")).join(looped, "id"))
+    up = nodes.where(~F.col("in_loop")).select("id", F.col("up").alias("ptr")).join(known, "ptr", "left_semi")
+    state = _checkpoint(nodes.join(up, "id", "left").select("id", "ptr", F.lit(1).alias("n"), F.col("own").alias("total")))
+    for _ in range(max_rounds):
+        open_rows = state.where(F.col("ptr").isNotNull())
+        if open_rows.isEmpty():
+            break
+        gained = open_rows.groupBy(F.col("ptr").alias("id")).agg(F.sum("n").alias("_n"), F.sum("total").alias("_total"))
+        ahead = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("_next"))
+        state = _checkpoint(
+            state.join(gained, "id", "left").join(ahead, "ptr", "left").select(
+                "id",
+                F.col("_next").alias("ptr"),
+                (F.col("n") + F.coalesce("_n", F.lit(0))).alias("n"),
+                (F.col("total") + F.coalesce("_total", F.lit(0))).alias("total"),
+            )
+        )
+    else:
+        raise RuntimeError(f"subtree totals did not settle in {max_rounds} rounds")
+    on_loop = nodes.where("in_loop")
+    loops = connected_components(on_loop.select("id"), on_loop.select(F.col("id").alias("src"), F.col("up").alias("dst")))
+    members = loops.select("id", "component")
+    shared = members.join(state, "id").groupBy("component").agg(F.sum("n").alias("_n"), F.sum("total").alias("_total"))
+    of_loop = members.join(shared, "component").drop("component")
+    return nodes.join(state, "id").join(of_loop, "id", "left").select(
+        F.col("id").alias(id),
+        (F.coalesce("_n", "n") - 1).alias("below"),
+        (F.coalesce("_total", "total") - F.col("own")).alias("total"),
+    )
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).where(
         F.col("u") != F.col("v")

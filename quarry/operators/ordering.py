@@ -43,13 +43,16 @@ def with_row_index(
     partition_by: Sequence[str] = (),
     start: int = 0,
     num_buckets: int | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add the dense position of each row in ``order_by`` order (0-based by default).
 
     With ``partition_by``, positions restart in each group.  ``order_by``
     should be unique (within the group); ties get distinct positions in an
     unspecified order.  Strings sort ascending with nulls first; pass
-    ``F.col(x).desc()`` and the like for other orders.
+    ``F.col(x).desc()`` and the like for other orders.  With ``keep``, only
+    those columns and ``partition_by`` stay; the others are sorted by but not
+    written.
 
     Materializes the range-partitioned input once (``checkpoint``), because the
     per-partition counts and the rows must see the same partitions.
@@ -57,7 +60,10 @@ def with_row_index(
     shared_dir(df.sparkSession)
     keys = [F.col(k).asc_nulls_first() for k in partition_by] + [_asc(c) for c in order_by]
     n = _buckets(df, num_buckets)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    if keep is not None:
+        ranged = ranged.select(*dict.fromkeys([*partition_by, *keep]))
+    ranged = ranged.checkpoint(eager=True)
     tagged = ranged.withColumn("_qb", F.spark_partition_id()).withColumn(
         "_qn", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )

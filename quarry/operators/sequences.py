@@ -338,8 +338,9 @@ def drop_nth_from_end(df: DataFrame, key: Keys, order_by: Sequence[str], n: int)
 
     ``order_by`` sorts ascending with nulls first, and rows must be distinct.
     The ``n`` last rows of each key are found with a rank limit that Spark
-    applies inside each task before the shuffle, then the target row is
-    removed with a null-safe anti join.
+    applies inside each task before the shuffle.  The row to remove meets the
+    others on the key and a hash of the row, so long texts are no join keys and
+    a key with very many rows is spread; whole rows are then compared.
     """
     keys = _keys(key)
     if n <= 0:
@@ -347,16 +348,21 @@ def drop_nth_from_end(df: DataFrame, key: Keys, order_by: Sequence[str], n: int)
     reverse = [F.col(c).desc_nulls_last() for c in order_by]
     rn = F.row_number().over(Window.partitionBy(*keys).orderBy(*reverse))
     last_n = df.withColumn("_rn", rn).where(F.col("_rn") <= n)
-    target = last_n.where(F.col("_rn") == n).drop("_rn")
-    return join_on_keys(df, target, df.columns, "left_anti")
+    row, digest = F.struct(*df.columns), F.xxhash64(*df.columns).alias("_hash")
+    target = last_n.where(F.col("_rn") == n).select(*keys, digest, row.alias("_dropped"))
+    met = join_on_keys(df.select("*", digest), target, [*keys, "_hash"], "left")
+    return met.where(~row.eqNullSafe(F.col("_dropped"))).select(*df.columns)
 
 
-def positions(df: DataFrame, key: Keys, order_by: Sequence[Column | str], pos: str = "pos") -> DataFrame:
+def positions(
+    df: DataFrame, key: Keys, order_by: Sequence[Column | str], pos: str = "pos", keep: Sequence[str] | None = None
+) -> DataFrame:
     """1-based position of each row within its key in ``order_by`` order.
 
     Uses range buckets over (key, order) rather than a window per key, so one
-    key with most of the rows is still spread over many tasks.
+    key with most of the rows is still spread over many tasks.  ``keep`` names
+    the columns to keep beside the key (default: all).
     """
     from quarry.operators.ordering import with_row_index
 
-    return with_row_index(df, order_by, name=pos, partition_by=_keys(key), start=1)
+    return with_row_index(df, order_by, name=pos, partition_by=_keys(key), start=1, keep=keep)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from quarry.operators.ordering import with_row_index
+
 
 def apply_scalar(df: DataFrame, col: str, fn: Callable, return_type: DataType | str, out: str | None = None) -> DataFrame:
     """Apply ``fn`` to every non-null value of ``col`` (NULL stays NULL) into column ``out``."""
@@ -28,19 +30,17 @@ def apply_scalar(df: DataFrame, col: str, fn: Callable, return_type: DataType |
 def register_nth_highest(spark: SparkSession, view: str, col: str, name: str = "nth_highest") -> str:
     """Register SQL function ``name(n)``: the n-th highest distinct ``col`` of ``view``, or NULL.
 
-    Spark rejects ``LIMIT n`` with a parameter inside a SQL function body, so
-    the body filters on a dense rank instead.  Returns the function name.
+    The distinct values are numbered once, in range buckets, and kept as view
+    ``<name>_ranks``, so no task ranks them all; register the function again
+    when the data has changed.  Returns the function name.
     """
-    dtype = spark.table(view).schema[col].dataType.simpleString()
+    values = spark.table(view).select(F.col(col).alias("v")).where(F.col("v").isNotNull()).distinct()
+    ranks = with_row_index(values, [F.col("v").desc()], name="r", start=1)
+    ranks.createOrReplaceTempView(f"{name}_ranks")
     spark.sql(
         f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {name}(n INT) RETURNS {dtype}
-        RETURN (
-            SELECT max(v) FROM (
-                SELECT {col} AS v, dense_rank() OVER (ORDER BY {col} DESC) AS r
-                FROM {view} WHERE {col} IS NOT NULL
-            ) WHERE r = n
-        )
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(n INT) RETURNS {values.schema["v"].dataType.simpleString()}
+        RETURN (SELECT max(v) FROM {name}_ranks WHERE r = n)
         """
     )
     return name

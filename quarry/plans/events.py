@@ -32,11 +32,14 @@ _POS_SQL = (
 )
 
 
-def event_sequences(spark: SparkSession, data_dir: str, required: str) -> DataFrame:
-    """Distinct events with a user and a non-null ``required`` column, numbered per user."""
+def event_sequences(spark: SparkSession, data_dir: str, required: str, *others: str) -> DataFrame:
+    """Distinct events with a user and a non-null ``required`` column, numbered per user.
+
+    Columns: ``user_id``, ``pos``, ``required`` and those named in ``others``.
+    """
     events = read_table(spark, data_dir, "events").distinct()
     kept = events.where(F.col("user_id").isNotNull() & F.col(required).isNotNull())
-    return seq.positions(kept, "user_id", SEQUENCE_ORDER)
+    return seq.positions(kept, "user_id", SEQUENCE_ORDER, keep=[required, *others])
 
 
 def cents(col: str = "value"):
@@ -129,7 +132,7 @@ def leave_one_out_product(spark: SparkSession, data_dir: str) -> DataFrame:
     ``pos`` is the event's position in its user's whole sequence; events
     without a timestamp form one group of their own per user.
     """
-    rows = event_sequences(spark, data_dir, "value").select(
+    rows = event_sequences(spark, data_dir, "value", "ts", "event_id").select(
         "user_id", F.to_date("ts").alias("day"), "pos", F.pmod("event_id", F.lit(5)).alias("score")
     )
     return seq.leave_one_out_product(rows, ["user_id", "day"], "score").select("user_id", "day", "pos", "product")
@@ -184,7 +187,7 @@ FROM k GROUP BY user_id, day
 
 def balanced_event_nesting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user-day: are signup/purchase (kind A) and view/click (kind B) properly nested like brackets?"""
-    rows = event_sequences(spark, data_dir, "event_type").withColumn("day", F.to_date("ts"))
+    rows = event_sequences(spark, data_dir, "event_type", "ts").withColumn("day", F.to_date("ts"))
     opens = {o: k for k, (o, _) in NESTING_KINDS.items()}
     closes = {c: k for k, (_, c) in NESTING_KINDS.items()}
     kinds = {**opens, **closes}

@@ -1,5 +1,5 @@
 """Reporting lines of staff as a graph: loops, connected groups and
-root-to-leaf salary sums.  All three are iterated joins (see
+root-to-leaf salary sums and headcounts.  All are iterated joins (see
 ``quarry.operators.graphs``), so long chains cost log-many rounds.
 """
 
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.graphs import connected_components, detect_cycles, path_sums
+from quarry.operators.graphs import connected_components, detect_cycles, path_sums, subtree_totals
 from quarry.sources.tables import read_table
 
 # Salary-sum target for the root-to-leaf path check.
@@ -76,3 +76,25 @@ def salary_path_sums(spark: SparkSession, data_dir: str, target: int = PATH_TARG
     """Per top manager: leaves below, largest root-to-leaf salary sum, and whether some path hits ``target``."""
     staff = read_table(spark, data_dir, "staff").select("id", "manager_id", "salary")
     return path_sums(staff, "id", "manager_id", "salary", target).select("root_id", "leaves", "max_path", "has_target")
+
+
+MANAGER_ROLLUP_SQL = """
+WITH RECURSIVE e AS (SELECT id, manager_id AS boss FROM staff WHERE manager_id IN (SELECT id FROM staff)),
+r(boss, id) AS (SELECT boss, id FROM e UNION SELECT e.boss, r.id FROM r JOIN e ON e.id = r.boss)
+SELECT r.boss AS id, (count(*) FILTER (WHERE s.manager_id = r.boss))::BIGINT AS direct, count(*)::BIGINT AS reports,
+       coalesce(sum(s.salary), 0)::BIGINT AS payroll
+FROM r JOIN staff s ON s.id = r.id WHERE r.boss <> r.id GROUP BY r.boss
+"""
+
+
+def manager_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manager: direct reports, all reports at any level, and the salaries of all reports.
+
+    Nobody is their own report; on a loop of managers each reports to every other.
+    """
+    staff = read_table(spark, data_dir, "staff").select("id", "manager_id", "salary")
+    direct = staff.where(F.col("manager_id") != F.col("id")).groupBy(F.col("manager_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("direct")
+    )
+    below = subtree_totals(staff, "id", "manager_id", "salary").where(F.col("below") > 0)
+    return below.join(direct, "id").select("id", "direct", F.col("below").alias("reports"), F.col("total").alias("payroll"))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators import aggregates as agg
 from quarry.operators.columns import rows_at_statistic
+from quarry.operators.keyjoin import join_on_keys
+from quarry.operators.ordering import with_row_index
 from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
@@ -135,3 +137,31 @@ def rarest_names(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = per_name_totals(name_counts(spark, data_dir))
     per_total = totals.groupBy("births").agg(F.count(F.lit(1)).alias("names"))
     return per_total.orderBy("births").limit(1).select(F.col("births").alias("min_births"), "names")
+
+
+YEARLY_NAME_RANKING_SQL = """
+WITH t AS (SELECT year, gender, name, sum(births)::BIGINT AS births FROM name_counts GROUP BY ALL),
+r AS (SELECT *, rank() OVER (PARTITION BY year, gender ORDER BY births DESC) AS rank,
+             births::DOUBLE / nullif(sum(births) OVER (PARTITION BY year, gender), 0) AS share FROM t)
+SELECT r.year, r.gender, r.name, r.births, r.rank, r.share, b.rank AS previous_rank, b.rank - r.rank AS moved
+FROM r LEFT JOIN r b ON b.year = r.year - 1 AND b.gender = r.gender AND b.name = r.name
+"""
+
+
+def yearly_name_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of each name by births within its year and gender, and how far it rose since the year before.
+
+    Equal births share a rank.  Ranks come from positions over range buckets,
+    so a year with very many names is spread over tasks.
+    """
+    group = ["year", "gender"]
+    births = name_counts(spark, data_dir).groupBy(*group, "name").agg(F.sum("births").alias("births"))
+    placed = with_row_index(births, [F.col("births").desc(), "name"], name="_place", partition_by=group, start=1)
+    ranks = placed.groupBy(*group, "births").agg(F.min("_place").alias("rank"))
+    totals = placed.groupBy(*group).agg(F.sum("births").alias("_all"))
+    ranked = join_on_keys(join_on_keys(placed, ranks, [*group, "births"]), totals, group)
+    earlier = ranked.select((F.col("year") + 1).alias("year"), "gender", "name", F.col("rank").alias("previous_rank"))
+    return join_on_keys(ranked, earlier, [*group, "name"], "left").select(
+        *group, "name", "births", "rank", F.try_divide(F.col("births").cast("double"), F.col("_all")).alias("share"),
+        "previous_rank", (F.col("previous_rank") - F.col("rank")).alias("moved"),
+    )

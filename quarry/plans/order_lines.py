@@ -116,6 +116,13 @@ def ingest_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def reingest_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the same export twice into one folder, as after a failed run; the tables equal those of one run."""
+    out_dir = out_dir or run_dir(spark, "reingest_order_lines")
+    ingest_order_lines(spark, data_dir, out_dir)
+    return ingest_order_lines(spark, data_dir, out_dir)
+
+
 # --------------------------------------------------------------------------- headline figures
 
 ORDER_OVERVIEW_SQL = """
@@ -283,6 +290,86 @@ def item_quantity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ITEM_ORDER_TOTALS_SQL = """
+SELECT 'harvest chicken bowl' AS item_name, count(*)::BIGINT AS lines, coalesce(sum(quantity), 0)::BIGINT AS units,
+       (count(*) FILTER (WHERE quantity > 1))::BIGINT AS multi_unit_lines
+FROM (SELECT DISTINCT * FROM order_lines)
+WHERE lower(regexp_replace(item_name, '^\\s+|\\s+$', '', 'g')) = 'harvest chicken bowl'
+"""
+
+
+def item_order_totals(spark: SparkSession, data_dir: str, item: str = "Harvest Chicken Bowl") -> DataFrame:
+    """How often ``item`` was ordered: lines, units and lines of more than one unit; zeros when no line names it."""
+    wanted = normalize_label(F.lit(item))
+    lines = _item(distinct_lines(raw_lines(spark, data_dir), "item_name", "quantity"))
+    return lines.where(F.col("item_name") == wanted).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
+        F.count_if(F.col("quantity") > 1).alias("multi_unit_lines"),
+    ).select(wanted.alias("item_name"), "lines", "units", "multi_unit_lines")
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, lower(trim(item_name, ' ')) AS item FROM order_lines),
+n AS (SELECT item, count(*) AS orders FROM b GROUP BY item),
+p AS (SELECT x.item AS item_a, y.item AS item_b, count(*) AS orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.item < y.item GROUP BY 1, 2)
+SELECT item_a, item_b, p.orders::BIGINT AS orders, a.orders::BIGINT AS orders_a, c.orders::BIGINT AS orders_b,
+       p.orders::DOUBLE * (SELECT count(DISTINCT order_id) FROM order_lines) / (a.orders * c.orders) AS lift
+FROM p JOIN n a ON a.item = item_a JOIN n c ON c.item = item_b
+"""
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of items ordered together, and how much more often than chance would suggest (``lift``).
+
+    Orders with the same basket are counted first, so that a common basket is
+    paired up once.  A basket holds each menu item at most once.
+    """
+    held = _item(raw_lines(spark, data_dir).select("order_id", "item_name")).distinct()
+    baskets = held.groupBy("order_id").agg(F.sort_array(F.collect_list("item_name")).alias("items"))
+    counted = baskets.groupBy("items").agg(F.count(F.lit(1)).alias("orders"))
+    total = counted.agg(F.sum("orders")).first()[0]
+    firsts = counted.select("orders", "items", F.posexplode("items").alias("place", "item_a"))
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
+    pairs = firsts.select("orders", "item_a", F.explode(later).alias("item_b"))
+    pairs = pairs.groupBy("item_a", "item_b").agg(F.sum("orders").alias("orders"))
+    single = firsts.groupBy("item_a").agg(F.sum("orders").alias("orders_a"))
+    both = pairs.join(single, "item_a").join(single.toDF("item_b", "orders_b"), "item_b")
+    lift = F.col("orders").cast("double") * F.lit(total) / (F.col("orders_a") * F.col("orders_b"))
+    return both.select("item_a", "item_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+PRICE_MEANING_CHECK_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+p AS (SELECT lower(trim(item_name, ' ')) AS item_name, quantity,
+             TRY_CAST(trim(item_price, '$ ') AS DECIMAL(18,2)) AS price FROM l)
+SELECT item_name, count(*)::BIGINT AS lines, sum(price)::DECIMAL(38,2) AS revenue_as_total,
+       sum(price * quantity)::DECIMAL(38,2) AS revenue_as_unit,
+       avg(price::DOUBLE) FILTER (WHERE quantity = 1) AS single_mean,
+       avg(price::DOUBLE / quantity) FILTER (WHERE quantity > 1) AS multi_mean
+FROM p WHERE price IS NOT NULL GROUP BY 1
+"""
+
+
+def price_meaning_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per item if prices are line totals and if they are unit prices.
+
+    ``single_mean`` is the mean price of lines of one unit, ``multi_mean`` that
+    of price / quantity on the other lines; they are about equal when prices
+    are line totals.
+    """
+    lines = _item(priced(distinct_lines(raw_lines(spark, data_dir), "item_name", "quantity", "item_price")))
+    price, quantity = F.col("price").cast("double"), F.col("quantity")
+    return lines.where(F.col("price").isNotNull()).groupBy("item_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("price").cast("decimal(38,2)").alias("revenue_as_total"),
+        F.sum(F.col("price") * quantity).cast("decimal(38,2)").alias("revenue_as_unit"),
+        F.avg(F.when(quantity == 1, price)).alias("single_mean"),
+        F.avg(F.when(quantity > 1, price / quantity)).alias("multi_mean"),
+    )
+
+
 ITEM_LINE_COUNTS_SQL = """
 WITH l AS (SELECT DISTINCT * FROM order_lines),
 c AS (SELECT lower(trim(item_name, ' ')) AS item_name, count(*)::BIGINT AS count FROM l GROUP BY 1)

@@ -15,6 +15,7 @@ from quarry.operators import ordering
 from quarry.operators.aggregates import duplicate_keys
 from quarry.operators.joins import anti_join, compare_to_parent, inner_join, left_join, outer_join
 from quarry.operators.sets import concat_rows
+from quarry.operators.udfs import register_nth_highest
 from quarry.operators.windows import top_per_group
 from quarry.sources.tables import read_table
 
@@ -73,6 +74,23 @@ def nth_highest_salary(spark: SparkSession, data_dir: str, ns: Sequence[int] = (
     return concat_rows(*parts)
 
 
+SALARY_RANK_FUNCTION_SQL = """
+WITH s AS (SELECT salary, row_number() OVER (ORDER BY salary DESC) AS n
+           FROM (SELECT DISTINCT salary FROM staff WHERE salary IS NOT NULL)),
+i AS (SELECT unnest(range(-1, (SELECT count(*) FROM s) + 2)) AS n)
+SELECT CAST(i.n AS INT) AS n, s.salary FROM i LEFT JOIN s ON s.n = i.n
+"""
+
+
+def salary_rank_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register SQL function ``nth_highest_salary(n)`` and call it for every rank, and for ranks that don't exist."""
+    salaries = read_table(spark, data_dir, "staff").select("salary")
+    salaries.createOrReplaceTempView("staff_salaries")
+    name = register_nth_highest(spark, "staff_salaries", "salary", "nth_highest_salary")
+    last = salaries.where(F.col("salary").isNotNull()).distinct().count() + 1
+    return spark.sql(f"SELECT n, {name}(n) AS salary FROM (SELECT CAST(id AS INT) AS n FROM range(-1, {last + 1}))")
+
+
 EARNING_MORE_THAN_MANAGER_SQL = """
 SELECT e.id, e.name, e.salary, e.manager_id, m.salary AS manager_salary
 FROM staff e JOIN staff m ON e.manager_id = m.id WHERE e.salary > m.salary

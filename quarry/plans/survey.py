@@ -14,7 +14,7 @@ from quarry.functions import map_values, normalize_label
 from quarry.operators import aggregates as agg
 from quarry.operators.windows import share_within_group
 from quarry.session import run_dir
-from quarry.sources.delimited import read_delimited, write_delimited
+from quarry.sources.delimited import has_line_breaks, read_delimited, write_delimited
 from quarry.sources.tables import read_table
 
 TABLE = "survey_users"
@@ -106,4 +106,4 @@ def read_pipe_delimited_users(spark: SparkSession, data_dir: str, out_dir: str |
     path = f"{out_dir}/survey_users_psv"
     users = read_table(spark, data_dir, TABLE, schema=SURVEY_USERS_SCHEMA)
     write_delimited(users, path, sep="|")
-    return read_delimited(spark, path, sep="|", schema=SURVEY_USERS_SCHEMA)
+    return read_delimited(spark, path, sep="|", schema=SURVEY_USERS_SCHEMA, line_breaks=has_line_breaks(users))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import file_extension, safe_filename
+from quarry.operators.keyjoin import join_on_keys
+from quarry.operators.ordering import with_row_index
 from quarry.session import run_dir
 from quarry.sources import filestore
 from quarry.sources.tables import read_table
@@ -58,18 +60,52 @@ def ingest_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return filestore.read_store(spark, store)
 
 
-def list_stored_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The stored files after ingesting all uploads: name, size and the file count."""
-    out_dir = out_dir or run_dir(spark, "list_stored_files")
-    store = ingest_all_uploads(spark, data_dir, out_dir)
+def list_stored_files(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The files of ``store``: name, size and the file count.
+
+    Writes nothing.  Without a ``store``, all uploads are first ingested into a new one.
+    """
+    store = store or ingest_all_uploads(spark, data_dir, run_dir(spark, "list_stored_files"))
     return filestore.list_stored(spark, store).select("name", "size", "files")
 
 
-def fetch_stored_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Serve each distinct file name ever sent as a download request against the store."""
-    out_dir = out_dir or run_dir(spark, "fetch_stored_files")
-    store = ingest_all_uploads(spark, data_dir, out_dir)
-    requests = uploads(spark, data_dir).where(F.col("file_name").isNotNull()).select(
-        F.col("file_name").alias("requested")
-    ).distinct()
-    return filestore.fetch_files(spark, store, requests)
+def sent_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct file name ever sent, as a download request."""
+    names = uploads(spark, data_dir).select(F.col("file_name").alias("requested"))
+    return names.where(F.col("requested").isNotNull()).distinct()
+
+
+def fetch_stored_files(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Serve each distinct file name ever sent as a download request against ``store``.
+
+    Writes nothing.  Without a ``store``, all uploads are first ingested into a new one.
+    """
+    store = store or ingest_all_uploads(spark, data_dir, run_dir(spark, "fetch_stored_files"))
+    return filestore.fetch_files(spark, store, sent_names(spark, data_dir)).drop("upload_id")
+
+
+def serve_existing_store(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """Serve each distinct file name ever sent from the ``store`` that an earlier run left.
+
+    Nothing is ingested or written.  Every row also tells how many files are stored.
+    """
+    files = filestore.read_index(spark, store)[0].count()
+    served = filestore.fetch_files(spark, store, sent_names(spark, data_dir))
+    return served.withColumn("files", F.lit(files).cast("long"))
+
+
+def stored_file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted upload as a version of its safe name: when it was replaced, and whether it changed the content.
+
+    Contents are compared by SHA-256 and never shuffled.
+    """
+    accepted = filestore.accepted_files(filestore.validate_files(uploads(spark, data_dir)))
+    files = accepted.withColumn("digest", F.sha2("content", 256)).drop("content")
+    placed = with_row_index(files, ["received_at", "upload_id"], name="version", partition_by=["name"], start=1)
+    before = placed.select("name", (F.col("version") + 1).alias("version"), F.col("digest").alias("_before"))
+    after = placed.select("name", (F.col("version") - 1).alias("version"), F.col("received_at").alias("replaced_at"))
+    linked = join_on_keys(join_on_keys(placed, before, ["name", "version"], "left"), after, ["name", "version"], "left")
+    return linked.select(
+        "upload_id", "name", "version", F.col("received_at").alias("stored_at"), "replaced_at", "size",
+        F.coalesce(F.col("digest") != F.col("_before"), F.lit(True)).alias("changed"),
+    )

@@ -47,21 +47,32 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overw
     )
 
 
+def has_line_breaks(df: DataFrame) -> bool:
+    """Whether any text column of ``df`` holds a line break."""
+    texts = [F.col(f"`{name}`") for name, kind in df.dtypes if kind == "string"]
+    found = F.exists(F.array(*texts), lambda text: text.rlike(r"[\r\n]"))
+    return bool(texts) and not df.where(found).isEmpty()
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
     sep: str = ",",
     schema: StructType | str | None = None,
     na_values: Iterable[str] = (),
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read delimited text with a header.
 
+    Set ``line_breaks`` only for fields that hold line breaks (see
+    ``has_line_breaks``): such a file can't be split, so one task reads it whole.
+
     With a ``schema`` nothing is inferred (the production setting); without
     one, types are inferred in an extra pass.  Each token in ``na_values``
     (for example ``"NA"`` or ``"NULL"``) is turned into NULL in string
     columns; an unquoted empty field is NULL and ``""`` is the empty string.
     """
-    reader = spark.read.options(**_READ).option("sep", sep).option("multiLine", "true")
+    reader = spark.read.options(**_READ).option("sep", sep).option("multiLine", line_breaks)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:

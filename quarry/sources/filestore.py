@@ -105,15 +105,16 @@ def ingest_files(
         latest = snapshots.latest_version(spark, index)
         target = 0 if latest is None else latest + 1
     rejected.write.mode("overwrite").parquet(snapshots.version_path(quarantine, target))
-    # only this batch's winner per name can enter the store
-    winners = dedup_keep_first(accepted_files(validated), ["name"], latest_wins())
-    fresh = winners
+    accepted = accepted_files(validated)
+    # only this batch's winner per name can enter the store; it is chosen without sorting contents
+    winners = dedup_keep_first(accepted.drop("content"), ["name"], latest_wins())
+    fresh = accepted.join(winners.select("upload_id"), "upload_id", "left_semi")
     if fs.exists(spark, f"{store}/content"):
         # uploads whose content an earlier version already holds (a rerun) are not written twice
         stored = spark.read.schema(CONTENT_SCHEMA).parquet(f"{store}/content").where(F.col("v") < target)
-        fresh = winners.join(stored.select("upload_id"), "upload_id", "left_anti")
+        fresh = fresh.join(stored.select("upload_id"), "upload_id", "left_anti")
     fresh.select("upload_id", "content").write.mode("overwrite").parquet(f"{store}/content/v={target}")
-    return snapshots.upsert(spark, index, winners.drop("content"), ["name"], latest_wins(), version=target)
+    return snapshots.upsert(spark, index, winners, ["name"], latest_wins(), version=target)
 
 
 def read_index(spark: SparkSession, store: str) -> tuple[DataFrame, int | None]:
@@ -145,11 +146,13 @@ def list_stored(spark: SparkSession, store: str) -> DataFrame:
 
 
 def fetch_files(spark: SparkSession, store: str, requests: DataFrame, requested: str = "requested") -> DataFrame:
-    """Answer download requests by safe name: ``requested, name, found, size, content``."""
-    current = read_store(spark, store).select(F.col("name").alias("_stored"), "size", "content")
+    """Answer download requests by safe name: ``requested, name, found, upload_id, size, content``."""
+    current = read_store(spark, store).select(F.col("name").alias("_stored"), "upload_id", "size", "content")
     asked = requests.select(requested).withColumn("name", safe_filename(requested))
     joined = asked.join(current, F.col("name") == F.col("_stored"), "left")
-    return joined.select(requested, "name", F.col("_stored").isNotNull().alias("found"), "size", "content")
+    return joined.select(
+        requested, "name", F.col("_stored").isNotNull().alias("found"), "upload_id", "size", "content"
+    )
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,11 @@ A table lives under ``<root>/v=<n>`` folders.  A version counts once its
 read the latest complete version below the one they write and never
 overwrite the version they read; writing version ``n`` again from the same
 inputs gives the same table, which makes replays after a failure safe.
+
+A large table that changes in few places can instead be partitioned by a
+``part`` column, each version holding only the parts that changed
+(``read_parts``).  Every ``FULL_EVERY``-th version holds all parts, so that a
+reader never looks at more versions than that.
 """
 
 from __future__ import annotations
@@ -12,7 +17,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarry.operators.keyjoin import join_on_keys
 from quarry.operators.windows import dedup_keep_first
 from quarry.sources import fs
 
@@ -43,6 +50,28 @@ def read_latest(spark: SparkSession, root: str, schema: str | None = None) -> Da
     return spark.read.parquet(version_path(root, v))
 
 
+FULL_EVERY = 100
+
+
+def holds_all_parts(version: int) -> bool:
+    return version % FULL_EVERY == 0
+
+
+def read_parts(spark: SparkSession, root: str, schema: str, part: str, below: int | None = None) -> DataFrame:
+    """Each part as the newest complete version (below ``below``) that holds it has it.
+
+    ``schema`` includes the partition column ``part``.
+    """
+    complete = [v for v in versions(spark, root) if below is None or v < below]
+    complete = [v for v in complete if v >= max(filter(holds_all_parts, complete), default=0)]
+    if not complete:
+        return spark.createDataFrame([], schema)
+    folders = [version_path(root, v) for v in complete]
+    stored = spark.read.schema(f"{schema}, v INT").option("basePath", root).parquet(*folders)
+    newest = stored.groupBy(part).agg(F.max("v").alias("v"))
+    return join_on_keys(stored, newest, [part, "v"]).drop("v")
+
+
 def upsert(
     spark: SparkSession,
     root: str,

@@ -3,8 +3,8 @@
 Each micro-batch is merged into a versioned table of totals per (hour of
 order time, item); late lines count however late they are, since every batch
 adds to whatever hour its lines belong to.  The table holds one row per
-(hour, item), so rewriting it per batch costs the size of the result, not of
-the lines.
+(hour, item) and is partitioned by order day; a batch rewrites only the days
+that its lines belong to, so its cost follows the batch and not the history.
 
 Repeated lines (same ``line_no``) count once.  Within a batch, ``distinct()``
 collapses copies inside each task before any shuffle, so even one line copied
@@ -26,13 +26,13 @@ from quarry.functions import normalize_label, parse_currency
 from quarry.functions.time import hour_start
 from quarry.session import run_dir
 from quarry.sources import fs, snapshots
-from quarry.streaming.sources import table_stream
+from quarry.streaming.sources import ONCE_THROUGH, table_stream
 
 ORDER_LINES_SCHEMA = (
     "order_id BIGINT, quantity BIGINT, item_name STRING, choice_description STRING, "
     "item_price STRING, ordered_at TIMESTAMP_NTZ, line_no BIGINT"
 )
-HOURLY_SCHEMA = "hour TIMESTAMP_NTZ, item_name STRING, revenue DECIMAL(38,2), quantity BIGINT, lines BIGINT"
+HOURLY_SCHEMA = "hour TIMESTAMP_NTZ, item_name STRING, revenue DECIMAL(38,2), quantity BIGINT, lines BIGINT, order_date DATE"
 LEDGER_SCHEMA = "line_no BIGINT, batch INT, order_date DATE"
 KEYS = ["hour", "item_name"]
 
@@ -71,23 +71,23 @@ def merge_lines(spark: SparkSession, root: str, batch: DataFrame, version: int)
         new.select("line_no", "order_date").repartitionByRange("order_date", "line_no").write.mode(
             "overwrite"
         ).partitionBy("order_date").parquet(f"{ledger}/batch={version}")
-        base = snapshots.latest_version(spark, table, below=version)
-        previous = (
-            spark.read.parquet(snapshots.version_path(table, base))
-            if base is not None
-            else spark.createDataFrame([], HOURLY_SCHEMA)
-        )
-        merged = previous.unionByName(hourly_totals(new)).groupBy(*KEYS).agg(
+        previous = snapshots.read_parts(spark, table, HOURLY_SCHEMA, "order_date", below=version)
+        if not snapshots.holds_all_parts(version):
+            previous = previous.where(F.col("order_date").isin(days) | F.col("order_date").isNull())
+        added = hourly_totals(new).withColumn("order_date", F.to_date("hour"))
+        merged = previous.unionByName(added).groupBy("order_date", *KEYS).agg(
             F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
             F.sum("quantity").alias("quantity"),
             F.sum("lines").alias("lines"),
         )
-        merged.write.mode("overwrite").parquet(snapshots.version_path(table, version))
+        merged.repartitionByRange("order_date", *KEYS).write.mode("overwrite").partitionBy("order_date").parquet(
+            snapshots.version_path(table, version)
+        )
     finally:
         lines.unpersist()
 
 
-def maintain_hourly_revenue(lines: DataFrame, root: str, checkpoint: str):
+def maintain_hourly_revenue(lines: DataFrame, root: str, checkpoint: str, trigger: dict = ONCE_THROUGH):
     """Start a query that merges each micro-batch of order lines into the table under ``root``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -96,14 +96,14 @@ def maintain_hourly_revenue(lines: DataFrame, root: str, checkpoint: str):
     return (
         lines.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 
 
 def read_hourly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """The latest complete version of the hourly table."""
-    return snapshots.read_latest(spark, f"{root}/hourly", HOURLY_SCHEMA).select(
+    """The hourly table as the latest complete batch left it."""
+    return snapshots.read_parts(spark, f"{root}/hourly", HOURLY_SCHEMA, "order_date").select(
         "hour", "item_name", "revenue", "quantity", "lines"
     )
 

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.sources import fs
 
+#: Trigger that consumes what has arrived and then stops; ``{"processingTime": "1 minute"}`` keeps a stream running.
+ONCE_THROUGH = {"availableNow": True}
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: str, files_per_batch: int = 1) -> DataFrame:
     """A stream of the files of table ``name`` in ``folder``.

@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import run_dir
 from quarry.sources import filestore
-from quarry.streaming.sources import table_stream
+from quarry.streaming.sources import ONCE_THROUGH, table_stream
 
 UPLOADS_SCHEMA = (
     "upload_id BIGINT, received_at TIMESTAMP_NTZ, file_name STRING, content_length BIGINT, content BINARY"
 )
 
 
-def ingest_upload_stream(uploads: DataFrame, store: str, quarantine: str, checkpoint: str):
+def ingest_upload_stream(
+    uploads: DataFrame, store: str, quarantine: str, checkpoint: str, trigger: dict = ONCE_THROUGH
+):
     """Start a query that validates each micro-batch of uploads and merges it into the store.
 
     Batch ``b`` writes store version ``b + 1`` from the latest complete
     version below it, and its rejects to quarantine version ``b + 1``; a
     replayed batch rewrites the same versions, so restarts neither lose nor
-    repeat uploads.  Runs until the input available at start is consumed.
+    repeat uploads.  By default, runs until the input available at start is consumed.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -29,7 +31,7 @@ def ingest_upload_stream(uploads: DataFrame, store: str, quarantine: str, checkp
     return (
         uploads.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 

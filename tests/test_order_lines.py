@@ -31,6 +31,9 @@ CASES = [
     (ol.price_summary, ol.PRICE_SUMMARY_SQL),
     (ol.multi_unit_line_totals, ol.MULTI_UNIT_LINE_TOTALS_SQL),
     (ol.daily_order_revenue, ol.DAILY_ORDER_REVENUE_SQL),
+    (ol.item_order_totals, ol.ITEM_ORDER_TOTALS_SQL),
+    (ol.items_bought_together, ol.ITEMS_BOUGHT_TOGETHER_SQL),
+    (ol.price_meaning_check, ol.PRICE_MEANING_CHECK_SQL),
 ]
 
 
@@ -53,6 +56,10 @@ def test_ingest_writes_clean_and_quarantine(spark, table_dir, tmp_path):
     assert sorted(tuple(r) for r in again.collect()) == first
 
 
+def test_an_item_that_no_line_names_has_zero_totals(spark, table_dir):
+    assert [tuple(r) for r in ol.item_order_totals(spark, table_dir, " No Such\tDish ").collect()] == [("no such\tdish", 0, 0, 0)]
+
+
 def test_approx_distinct_choices_within_bound(spark, table_dir):
     exact = duckdb_frame(ol.APPROX_DISTINCT_CHOICES_EXACT_SQL, table_dir).iloc[0, 0]
     approx = ol.approx_distinct_choices(spark, table_dir).collect()[0][0]

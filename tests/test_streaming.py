@@ -1,3 +1,4 @@
+import datetime
 import os
 
 import pyarrow.parquet as pq
@@ -84,6 +85,20 @@ def test_hourly_revenue_replayed_batch_rewrites_its_version(spark, sf001, tmp_pa
     assert spark_rows(order_revenue.read_hourly_revenue(spark, root)) == once
 
 
+def test_hourly_revenue_batch_writes_only_the_days_it_touches(spark, tmp_path):
+    # made-up order lines of two days; the second batch brings a late line of the first day
+    def batch(*lines):
+        rows = [(n, 1, "bowl", None, "$2.00", datetime.datetime(2026, 3, day, 9), n) for n, day in lines]
+        return spark.createDataFrame(rows, order_revenue.ORDER_LINES_SCHEMA)
+
+    root = str(tmp_path)
+    order_revenue.merge_lines(spark, root, batch((1, 1), (2, 2)), 0)
+    order_revenue.merge_lines(spark, root, batch((3, 1)), 1)
+    assert [p.name for p in (tmp_path / "hourly" / "v=1").glob("order_date=*")] == ["order_date=2026-03-01"]
+    got = {r.hour.day: (float(r.revenue), r.lines) for r in order_revenue.read_hourly_revenue(spark, root).collect()}
+    assert got == {1: (4.0, 2), 2: (2.0, 1)}
+
+
 def test_scoring_stream_equals_batch(spark, sf001, tmp_path):
     model_dir = str(tmp_path / "model")
     wine.train_wine_forest(spark, sf001, model_dir).collect()

@@ -1,6 +1,6 @@
 import pytest
 
-from quarry.plans import conversations, names, readings, staff, students, survey
+from quarry.plans import conversations, hierarchy, names, readings, staff, students, survey
 from tests.oracle import assert_same, duckdb_frame
 
 CASES = [
@@ -11,6 +11,7 @@ CASES = [
     (names.distinct_name_count, names.DISTINCT_NAME_COUNT_SQL),
     (names.most_given_name, names.MOST_GIVEN_NAME_SQL),
     (names.rarest_names, names.RAREST_NAMES_SQL),
+    (names.yearly_name_ranking, names.YEARLY_NAME_RANKING_SQL),
     (survey.occupation_age_stats, survey.OCCUPATION_AGE_STATS_SQL),
     (survey.occupation_male_ratio, survey.OCCUPATION_MALE_RATIO_SQL),
     (survey.occupation_gender_mean_age, survey.OCCUPATION_GENDER_MEAN_AGE_SQL),
@@ -23,6 +24,8 @@ CASES = [
     (staff.people_address_outer, staff.PEOPLE_ADDRESS_OUTER_SQL),
     (staff.second_highest_salary, staff.SECOND_HIGHEST_SALARY_SQL),
     (staff.nth_highest_salary, staff.NTH_HIGHEST_SALARY_SQL),
+    (staff.salary_rank_function, staff.SALARY_RANK_FUNCTION_SQL),
+    (hierarchy.manager_rollup, hierarchy.MANAGER_ROLLUP_SQL),
     (staff.earning_more_than_manager, staff.EARNING_MORE_THAN_MANAGER_SQL),
     (staff.duplicate_emails, staff.DUPLICATE_EMAILS_SQL),
     (staff.customers_without_orders, staff.CUSTOMERS_WITHOUT_ORDERS_SQL),

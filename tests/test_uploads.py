@@ -83,10 +83,11 @@ def test_ingest_list_fetch_match_rules(spark, table_dir, tmp_path):
         assert got[name].upload_id == r.upload_id
         assert bytes(got[name].content) == bytes(r.content)
         assert got[name].size == len(r.content)
-    listed = up.list_stored_files(spark, table_dir, str(tmp_path / "b")).collect()
+    folder = str(tmp_path / "a" / "store")
+    listed = up.list_stored_files(spark, table_dir, folder).collect()
     assert {r.name: r.size for r in listed} == {n: len(r.content) for n, r in store.items()}
     assert all(r.files == len(store) for r in listed)
-    fetched = {r.requested: r for r in up.fetch_stored_files(spark, table_dir, str(tmp_path / "c")).collect()}
+    fetched = {r.requested: r for r in up.fetch_stored_files(spark, table_dir, folder).collect()}
     requested = {r.file_name for r in _raw(table_dir) if r.file_name is not None}
     assert set(fetched) == requested
     for name in requested:
@@ -98,6 +99,26 @@ def test_ingest_list_fetch_match_rules(spark, table_dir, tmp_path):
             assert bytes(f.content) == bytes(store[safe].content)
         else:
             assert f.size is None and f.content is None
+    served = up.serve_existing_store(spark, table_dir, folder).collect()
+    assert {(r.requested, r.upload_id) for r in served} == {
+        (n, store[py_safe(n)].upload_id if py_safe(n) in store else None) for n in requested
+    }
+    assert all(r.files == len(store) for r in served)
+    assert snapshots.versions(spark, f"{folder}/index") == [0]  # serving ingests nothing
+
+
+def test_stored_file_versions(spark, table_dir):
+    expected, past = {}, {}
+    accepted = [r for r in _raw(table_dir) if py_reason(r) is None]
+    for r in sorted(accepted, key=lambda r: (r.received_at, r.upload_id)):
+        versions = past.setdefault(py_safe(r.file_name), [])
+        if versions:
+            expected[versions[-1].upload_id][1] = r.received_at
+        changed = not versions or bytes(versions[-1].content) != bytes(r.content)
+        versions.append(r)
+        expected[r.upload_id] = [len(versions), None, changed]
+    got = up.stored_file_versions(spark, table_dir).collect()
+    assert {r.upload_id: [r.version, r.replaced_at, r.changed] for r in got} == expected
 
 
 def test_latest_upload_of_a_name_wins_and_reruns_change_nothing(spark, tmp_path):
