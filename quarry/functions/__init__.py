@@ -1,7 +1,7 @@
 """Column expressions.  Every function takes and returns a ``Column``."""
 
 from quarry.functions.filenames import file_extension, safe_filename
-from quarry.functions.money import parse_currency
+from quarry.functions.money import parse_currency, ungroup_thousands
 from quarry.functions.time import hour_start
 from quarry.functions.text import (
     capitalize_first,
@@ -23,4 +23,5 @@ __all__ = [
     "safe_filename",
     "split_list",
     "threshold_flag",
+    "ungroup_thousands",
 ]

@@ -19,7 +19,7 @@ from quarry.plans import (
     uploads,
     wine,
 )
-from quarry.streaming import order_revenue, scoring
+from quarry.streaming import order_revenue, reading_streaks, scoring
 from quarry.streaming import uploads as upload_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -27,6 +27,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 JOBS: dict[str, Job] = {
     # order-line export
     "ingest_order_lines": order_lines.ingest_order_lines,
+    "reprocess_quarantined_lines": order_lines.reprocess_quarantined_lines,
     "order_overview": order_lines.order_overview,
     "average_revenue_per_order": order_lines.average_revenue_per_order,
     "order_totals_scatter": order_lines.order_totals_scatter,
@@ -93,6 +94,7 @@ JOBS: dict[str, Job] = {
     "department_top_earners": staff.department_top_earners,
     "contacts_union": staff.contacts_union,
     "consecutive_readings": readings.consecutive_readings,
+    "stream_reading_streaks": reading_streaks.stream_reading_streaks,
     "drop_nth_latest_turn": conversations.drop_nth_latest_turn,
     "reporting_loops": hierarchy.reporting_loops,
     "reporting_components": hierarchy.reporting_components,
@@ -124,6 +126,7 @@ JOBS: dict[str, Job] = {
     "train_wine_forest": wine.train_wine_forest,
     "model_roundtrip": wine.model_roundtrip,
     "wine_model_evaluation": wine.wine_model_evaluation,
+    "prediction_input_drift": wine.prediction_input_drift,
     "score_prediction_requests": wine.score_prediction_requests,
     "stream_score_prediction_requests": scoring.stream_score_prediction_requests,
 }

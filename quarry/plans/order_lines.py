@@ -16,12 +16,13 @@ change (minima, maxima, distinct sets) skip that step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import normalize_label, parse_currency
+from quarry.functions import normalize_label, parse_currency, ungroup_thousands
 from quarry.operators import aggregates as agg
 from quarry.operators import ordering
+from quarry.operators.keyjoin import join_on_keys
 from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
@@ -32,6 +33,12 @@ ORDER_LINES_SCHEMA = (
     "order_id BIGINT, quantity BIGINT, item_name STRING, choice_description STRING, "
     "item_price STRING, ordered_at TIMESTAMP_NTZ, line_no BIGINT"
 )
+# The clean table as it is stored, partitioned by order date.
+CLEAN_SCHEMA = (
+    "order_id BIGINT, line_no BIGINT, quantity BIGINT, item_name STRING, choice_description STRING, "
+    "price DECIMAL(18,2), unit_price DECIMAL(18,2), ordered_at TIMESTAMP_NTZ, order_date DATE"
+)
+QUARANTINE_SCHEMA = f"{ORDER_LINES_SCHEMA}, reason STRING"
 EXPORT_COLUMNS = ["order_id", "quantity", "item_name", "choice_description", "item_price", "ordered_at", "line_no"]
 
 
@@ -65,16 +72,9 @@ FROM p WHERE price IS NOT NULL
 """
 
 
-def clean_order_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw lines into (clean typed lines, quarantined lines with a reason).
-
-    Both are de-duplicated by ``line_no``.  A clean line has a readable price;
-    the unit price is the line total divided by quantity, rounded half-up to
-    cents.  A quarantined line keeps its raw columns and gets ``reason``
-    ``price_missing`` (no price text) or ``price_unparseable``.
-    """
-    lines = priced(distinct_lines(raw, *EXPORT_COLUMNS))
-    clean = lines.where(F.col("price").isNotNull()).select(
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Lines with a readable ``price`` in the form of the clean table."""
+    return lines.select(
         "order_id",
         "line_no",
         "quantity",
@@ -84,6 +84,18 @@ def clean_order_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.round(F.try_divide(F.col("price"), F.col("quantity")), 2).cast("decimal(18,2)").alias("unit_price"),
         "ordered_at",
     )
+
+
+def clean_order_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw lines into (clean typed lines, quarantined lines with a reason).
+
+    Both are de-duplicated by ``line_no``.  A clean line has a readable price;
+    the unit price is the line total divided by quantity, rounded half-up to
+    cents.  A quarantined line keeps its raw columns and gets ``reason``
+    ``price_missing`` (no price text) or ``price_unparseable``.
+    """
+    lines = priced(distinct_lines(raw, *EXPORT_COLUMNS))
+    clean = typed_lines(lines.where(F.col("price").isNotNull()))
     bad = lines.where(F.col("price").isNull()).select(
         *EXPORT_COLUMNS,
         F.when(F.col("item_price").isNull(), F.lit("price_missing")).otherwise(F.lit("price_unparseable")).alias("reason"),
@@ -111,9 +123,7 @@ def ingest_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
         .parquet(f"{out_dir}/clean")
     )
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/clean").select(
-        "order_id", "line_no", "quantity", "item_name", "choice_description", "price", "unit_price", "ordered_at"
-    )
+    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{out_dir}/clean").drop("order_date")
 
 
 def reingest_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -123,6 +133,49 @@ def reingest_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     return ingest_order_lines(spark, data_dir, out_dir)
 
 
+REPROCESS_QUARANTINED_LINES_SQL = r"""
+WITH l AS (SELECT DISTINCT line_no, order_id, item_price, trim(item_price, '$ ') AS text FROM order_lines),
+q AS (SELECT *, coalesce(regexp_full_match(text, '-?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?'), false) AS repaired
+      FROM l WHERE text IS NULL OR NOT regexp_full_match(text, '-?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+SELECT line_no, order_id, item_price, repaired,
+       CASE WHEN repaired THEN CAST(replace(text, ',', '') AS DECIMAL(18,2)) END AS price
+FROM q
+"""
+
+
+def repair_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Move quarantined lines whose price has commas between its thousands to the clean table.
+
+    ``out_dir`` holds the tables of ``ingest_order_lines``.  Lines that the
+    clean table already has are not added again, so a second call changes
+    nothing.  Returns what became of each line that was in quarantine.
+    """
+    held, clean, quarantine = run_dir(spark, "repair_quarantine"), f"{out_dir}/clean", f"{out_dir}/quarantine"
+    spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine).write.parquet(held)  # the folder is replaced below
+    judged = spark.read.schema(QUARANTINE_SCHEMA).parquet(held).withColumn(
+        "price", parse_currency(ungroup_thousands("item_price"))
+    )
+    repaired = F.col("price").isNotNull()
+    added = typed_lines(judged.where(repaired)).withColumn("order_date", F.to_date("ordered_at"))
+    present = spark.read.schema(CLEAN_SCHEMA).parquet(clean).select("order_date", "line_no")
+    join_on_keys(added, present, ["order_date", "line_no"], "left_anti").write.mode("append").partitionBy(
+        "order_date"
+    ).parquet(clean)
+    judged.where(~repaired).drop("price").write.mode("overwrite").parquet(quarantine)
+    return judged.select("line_no", "order_id", "item_price", repaired.alias("repaired"), "price")
+
+
+def reprocess_quarantined_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the export, then repair quarantined prices such as ``$1,204.50``.
+
+    One row per line that ingestion quarantined.  Starts from the raw export,
+    so running it again after a failure at any point gives the same tables.
+    """
+    out_dir = out_dir or run_dir(spark, "reprocess_quarantined_lines")
+    ingest_order_lines(spark, data_dir, out_dir)
+    return repair_quarantine(spark, out_dir)
+
+
 # --------------------------------------------------------------------------- headline figures
 
 ORDER_OVERVIEW_SQL = """
@@ -380,12 +433,12 @@ SELECT item_name, count, CAST(row_number() OVER (ORDER BY count DESC, item_name)
 def item_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per item, most frequent first, with its rank.
 
-    The rank window runs over one row per item (the menu), not over lines.
+    Ranks are positions in a range-partitioned sort, so that no task gets all items.
     """
     lines = _item(distinct_lines(raw_lines(spark, data_dir), "item_name"))
     counts = agg.value_counts(lines, "item_name")
-    rank = F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("item_name").asc()))
-    return counts.select("item_name", "count", rank.cast("int").alias("rank"))
+    ranked = ordering.with_row_index(counts, [F.col("count").desc(), F.col("item_name").asc()], name="rank", start=1)
+    return ranked.select("item_name", "count", F.col("rank").cast("int").alias("rank"))
 
 
 DISTINCT_MENU_COMBINATIONS_SQL = """

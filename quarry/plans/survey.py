@@ -7,11 +7,12 @@ upper-cased, so ``" F"`` and ``"f"`` both count as ``F``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import map_values, normalize_label
 from quarry.operators import aggregates as agg
+from quarry.operators.ordering import with_row_index
 from quarry.operators.windows import share_within_group
 from quarry.session import run_dir
 from quarry.sources.delimited import has_line_breaks, read_delimited, write_delimited
@@ -60,13 +61,13 @@ MALE_INDICATOR = {"M": 1, "F": 0}
 def occupation_male_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of male members per occupation (among M and F), highest first, with its rank.
 
-    The ranking window runs over one row per occupation.
+    Ranks are positions in a range-partitioned sort, so that no task gets all occupations.
     """
     ratios = agg.indicator_ratio(
         panel(spark, data_dir), ["occupation"], map_values("gender", MALE_INDICATOR), out="male_ratio"
     )
-    rank = F.row_number().over(Window.orderBy(F.col("male_ratio").desc_nulls_last(), F.col("occupation").asc()))
-    return ratios.select("occupation", "male_ratio", rank.cast("int").alias("rank"))
+    ranked = with_row_index(ratios, [F.col("male_ratio").desc_nulls_last(), F.col("occupation").asc()], name="rank", start=1)
+    return ranked.select("occupation", "male_ratio", F.col("rank").cast("int").alias("rank"))
 
 
 OCCUPATION_GENDER_MEAN_AGE_SQL = """

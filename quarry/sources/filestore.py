@@ -4,8 +4,8 @@ The store holds one file per safe name: ``name, upload_id, received_at, size,
 content``.  It is kept in two parts under its root folder:
 
 * ``index`` - a versioned table (``quarry.sources.snapshots``) of ``name,
-  upload_id, received_at, size``: small rows, rewritten as a new version by
-  every ingestion;
+  upload_id, received_at, size``: small rows; every ingestion adds a version
+  with the names it changed;
 * ``content`` - ``upload_id, content`` of accepted uploads, written once
   per ingestion into ``content/v=<version>`` and never rewritten.
 
@@ -114,7 +114,8 @@ def ingest_files(
         stored = spark.read.schema(CONTENT_SCHEMA).parquet(f"{store}/content").where(F.col("v") < target)
         fresh = fresh.join(stored.select("upload_id"), "upload_id", "left_anti")
     fresh.select("upload_id", "content").write.mode("overwrite").parquet(f"{store}/content/v={target}")
-    return snapshots.upsert(spark, index, winners, ["name"], latest_wins(), version=target)
+    snapshots.upsert(spark, index, winners, INDEX_SCHEMA, ["name"], latest_wins(), target)
+    return target
 
 
 def read_index(spark: SparkSession, store: str) -> tuple[DataFrame, int | None]:
@@ -123,7 +124,7 @@ def read_index(spark: SparkSession, store: str) -> tuple[DataFrame, int | None]:
     version = snapshots.latest_version(spark, index)
     if version is None:
         return spark.createDataFrame([], INDEX_SCHEMA), None
-    return spark.read.parquet(snapshots.version_path(index, version)), version
+    return snapshots.read_merged(spark, index, INDEX_SCHEMA, ["name"], latest_wins(), below=version + 1), version
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:

@@ -1,15 +1,15 @@
-"""Versioned Parquet tables: every change writes a complete new version.
+"""Versioned Parquet tables: every change writes a new version.
 
 A table lives under ``<root>/v=<n>`` folders.  A version counts once its
 ``_SUCCESS`` marker exists, so a crashed write is simply ignored.  Writers
-read the latest complete version below the one they write and never
-overwrite the version they read; writing version ``n`` again from the same
-inputs gives the same table, which makes replays after a failure safe.
-
-A large table that changes in few places can instead be partitioned by a
-``part`` column, each version holding only the parts that changed
-(``read_parts``).  Every ``FULL_EVERY``-th version holds all parts, so that a
-reader never looks at more versions than that.
+read complete versions below the one they write and never overwrite a version
+they read; writing version ``n`` again from the same inputs gives the same
+table, which makes replays after a failure safe.
+
+A version holds only what changed: rows by key (``upsert``, ``read_merged``),
+or whole parts of a table partitioned by a ``part`` column (``read_parts``).
+Every ``FULL_EVERY``-th version holds all of the table, so that a reader never
+looks at more versions than that.
 """
 
 from __future__ import annotations
@@ -42,14 +42,6 @@ def version_path(root: str, version: int) -> str:
     return f"{root}/v={version}"
 
 
-def read_latest(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    """The latest complete version, or None (an empty table when ``schema`` is given)."""
-    v = latest_version(spark, root)
-    if v is None:
-        return spark.createDataFrame([], schema) if schema else None
-    return spark.read.parquet(version_path(root, v))
-
-
 FULL_EVERY = 100
 
 
@@ -57,42 +49,50 @@ def holds_all_parts(version: int) -> bool:
     return version % FULL_EVERY == 0
 
 
+def folders_needed(spark: SparkSession, root: str, below: int | None = None) -> list[str]:
+    """Folders of the complete versions (below ``below``) that together hold the table."""
+    complete = [v for v in versions(spark, root) if below is None or v < below]
+    full = max(filter(holds_all_parts, complete), default=0)
+    return [version_path(root, v) for v in complete if v >= full]
+
+
 def read_parts(spark: SparkSession, root: str, schema: str, part: str, below: int | None = None) -> DataFrame:
     """Each part as the newest complete version (below ``below``) that holds it has it.
 
     ``schema`` includes the partition column ``part``.
     """
-    complete = [v for v in versions(spark, root) if below is None or v < below]
-    complete = [v for v in complete if v >= max(filter(holds_all_parts, complete), default=0)]
-    if not complete:
+    folders = folders_needed(spark, root, below)
+    if not folders:
         return spark.createDataFrame([], schema)
-    folders = [version_path(root, v) for v in complete]
     stored = spark.read.schema(f"{schema}, v INT").option("basePath", root).parquet(*folders)
     newest = stored.groupBy(part).agg(F.max("v").alias("v"))
     return join_on_keys(stored, newest, [part, "v"]).drop("v")
 
 
+def read_merged(
+    spark: SparkSession, root: str, schema: str, keys: Sequence[str], winner_order: Sequence[Column], below: int | None = None
+) -> DataFrame:
+    """Per key, the row first in ``winner_order`` among all versions (below ``below``)."""
+    folders = folders_needed(spark, root, below)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return dedup_keep_first(spark.read.schema(schema).parquet(*folders), keys, winner_order)
+
+
 def upsert(
     spark: SparkSession,
     root: str,
     changes: DataFrame,
+    schema: str,
     keys: Sequence[str],
     winner_order: Sequence[Column],
-    version: int | None = None,
-) -> int:
-    """Merge ``changes`` into the table at ``root`` as a new version; return that version.
-
-    Per key, the row first in ``winner_order`` among the current rows and the
-    changes survives (a partial aggregate-friendly ``row_number() = 1``).
-    ``version`` defaults to one past the latest; a stream passes its batch
-    number so that a replayed batch rewrites the same version.
+    version: int,
+) -> None:
+    """Add ``changes`` to the table at ``root`` as ``version``; read it with ``read_merged``.
+
+    Only the changes are written, so the cost of a version follows them and not
+    the table; every ``FULL_EVERY``-th version merges all earlier ones.
     """
-    base_version = latest_version(spark, root, below=version)
-    target = version if version is not None else (0 if base_version is None else base_version + 1)
-    candidates = changes
-    if base_version is not None:
-        base = spark.read.parquet(version_path(root, base_version))
-        candidates = base.unionByName(changes.select(*base.columns))
-    merged = dedup_keep_first(candidates, keys, winner_order)
-    merged.write.mode("overwrite").parquet(version_path(root, target))
-    return target
+    if holds_all_parts(version):
+        changes = read_merged(spark, root, schema, keys, winner_order, below=version).unionByName(changes)
+    dedup_keep_first(changes, keys, winner_order).write.mode("overwrite").parquet(version_path(root, version))

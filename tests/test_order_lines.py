@@ -1,9 +1,9 @@
 import pytest
 
-from quarry.functions import parse_currency
+from quarry.functions import parse_currency, ungroup_thousands
 from quarry.operators.ordering import top_k_groups
 from quarry.plans import order_lines as ol
-from tests.oracle import assert_same, duckdb_frame
+from tests.oracle import assert_same, duckdb_frame, spark_rows
 
 CASES = [
     (ol.order_overview, ol.ORDER_OVERVIEW_SQL),
@@ -76,3 +76,27 @@ def test_equal_mean_prices_tie_in_any_row_order(spark):
     rows = [("b", p) for p in ("0.10", "0.20", "0.30")] + [("a", p) for p in ("0.30", "0.20", "0.10")]
     df = spark.createDataFrame(rows, "item string, p string").selectExpr("item", "cast(p as decimal(18,2)) p")
     assert [r.item for r in top_k_groups(df, "item", "p", "mean", 2).orderBy("rank").collect()] == ["a", "b"]
+
+
+def test_repaired_lines_join_the_clean_table_once(spark, table_dir, tmp_path):
+    out = str(tmp_path / "repair")
+    report = ol.reprocess_quarantined_lines(spark, table_dir, out)
+    assert_same(report, ol.REPROCESS_QUARANTINED_LINES_SQL, table_dir)
+
+    def tables():
+        clean = spark.read.schema(ol.CLEAN_SCHEMA).parquet(f"{out}/clean")
+        return spark_rows(clean), spark_rows(spark.read.parquet(f"{out}/quarantine"))
+
+    repaired = {r.line_no for r in report.where("repaired").collect()}
+    clean, quarantine = tables()
+    assert len(clean) + len(quarantine) == duckdb_frame("SELECT count(DISTINCT line_no) FROM order_lines", table_dir).iloc[0, 0]
+    assert repaired <= {r[1] for r in clean}
+    assert len(quarantine) == report.count() - len(repaired)
+    ol.repair_quarantine(spark, out)
+    assert tables() == (clean, quarantine)
+
+
+def test_only_correctly_grouped_thousands_are_repaired(spark):
+    texts = {"$1,204.50": "1204.50", "-1,000,000 ": "-1000000", "12,04": None, "1204,50": None, "1,2045": None, "12.40": None, "": None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.p for r in df.withColumn("p", ungroup_thousands("t")).collect()} == texts

@@ -2,11 +2,12 @@ import datetime
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from quarry.plans import uploads as batch_uploads
 from quarry.plans import wine
 from quarry.sources import filestore, snapshots
-from quarry.streaming import order_revenue, scoring
+from quarry.streaming import order_revenue, reading_streaks, scoring
 from quarry.streaming import uploads as upload_stream
 from quarry.streaming.sources import table_stream
 from tests.oracle import assert_same, spark_rows
@@ -136,3 +137,44 @@ def test_scoring_stream_survives_restart_with_split_copies(spark, sf001, tmp_pat
     batch_scored = wine.score_prediction_requests(spark, sf001, model_dir, str(tmp_path / "b"))
     assert streamed.count() == streamed.select("request_id").distinct().count()
     assert spark_rows(streamed) == spark_rows(batch_scored)
+
+
+def test_reading_streaks_match_sql(spark, table_dir, tmp_path):
+    result = reading_streaks.stream_reading_streaks(spark, table_dir, str(tmp_path))
+    assert_same(result, reading_streaks.STREAM_READING_STREAKS_SQL, table_dir)
+
+
+def test_reading_streaks_survive_restarts(spark, sf001, tmp_path):
+    arrived, pending, out = tmp_path / "arrived", tmp_path / "pending", tmp_path / "out"
+    arrived.mkdir()
+    pending.mkdir()
+    paths = _split_into_files(sf001, "readings", [("id", "ascending")], 6, str(pending))
+    for batch in (paths[:1], paths[1:4], paths[4:]):
+        for p in batch:
+            os.link(p, arrived / os.path.basename(p))
+        source = table_stream(spark, str(arrived), "readings", reading_streaks.READINGS_SCHEMA)
+        reading_streaks.watch_streaks(source, f"{out}/streaks", f"{out}/checkpoint").awaitTermination()
+    assert snapshots.versions(spark, f"{out}/streaks") == list(range(6))
+    assert_same(reading_streaks.read_streaks(spark, f"{out}/streaks"), reading_streaks.STREAM_READING_STREAKS_SQL, sf001)
+
+
+def test_a_streak_in_several_pieces_is_one(spark, tmp_path):
+    # made-up readings: 7 at ids 1 to 4 in three batches, a replayed batch, a gap, a null, and an open end
+    batches = [[(1, 7), (2, 7)], [(3, 7)], [(4, 7), (6, 7), (7, 7), (8, None), (9, 7)], [], [(10, 7), (11, 7)]]
+    root = str(tmp_path / "streaks")
+
+    def send(k):
+        reading_streaks.extend_streaks(spark, root, spark.createDataFrame(batches[k], reading_streaks.READINGS_SCHEMA), k)
+
+    for k in (0, 1, 1, 2, 3, 4, 4):
+        send(k)
+    assert spark_rows(reading_streaks.read_streaks(spark, root)) == [(1, 4, 7, 4), (9, 11, 7, 3)]
+    with pytest.raises(ValueError, match="id order"):
+        reading_streaks.extend_streaks(spark, root, spark.createDataFrame([(5, 7)], reading_streaks.READINGS_SCHEMA), 5)
+
+
+def test_runs_that_span_blocks_are_put_together(spark):
+    # made-up readings: one number at ids -5 to 24, then another
+    rows = spark.createDataFrame([(i, 1 if i < 25 else 2) for i in range(-5, 31)], reading_streaks.READINGS_SCHEMA)
+    before = spark.createDataFrame([(-8, -6, 1, 3)], reading_streaks.RUN_SCHEMA)
+    assert spark_rows(reading_streaks.runs(rows, before, block_ids=7)) == [(-8, 24, 1, 33), (25, 30, 2, 6)]
