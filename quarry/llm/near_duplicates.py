@@ -213,7 +213,7 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", perce
     one = named.join(classes.select("class", "id"), ["class", "id"], "left_semi")
     buckets = one.select(F.explode("bands").alias("band"), "class", "slots").repartition("band").sortWithinPartitions("band", "class")
     agreeing = int(SLOTS * (percent / 100 - 0.27))
-    likely = linked_groups(buckets.mapInArrow(_likely(agreeing), "src long, dst long"))
+    likely = linked_groups(buckets, _likely(agreeing))
 
     members = staged(classes.join(likely, F.col("class") == likely["id"]).select(classes["id"], "class", "component", "n_shingles"), "members")
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
@@ -228,7 +228,7 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", perce
     )
     placed = staged(placed, "blocks")
     blocks = joined(texts, placed, "id").select("block", "class", "text").repartition("block").sortWithinPartitions("block", "class")
-    groups = linked_groups(blocks.mapInArrow(_verified(percent, 5), "src long, dst long"))
+    groups = linked_groups(blocks, _verified(percent, 5))
 
     linked = classes.join(groups.withColumnRenamed("id", "class"), "class")
     lowest = linked.groupBy("component").agg(F.min("id").alias("lowest"))

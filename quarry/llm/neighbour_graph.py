@@ -185,7 +185,7 @@ def vector_groups(
     lists = staged(_shortened(buckets.mapInArrow(_first_lists, "src long, dst long, sim double"), most), "neighbours")
     for _ in range(ROUNDS):
         lists = _descended(nodes, lists, most)
-        groups = staged(linked_groups(lists.where(F.col("sim") >= least)), "vector-groups")
+        groups = staged(linked_groups(lists.where(F.col("sim") >= least).select("src", "dst")), "vector-groups")
         if _audited(nodes, groups, least) >= RECALL:
             break
         most *= 2

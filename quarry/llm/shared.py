@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -68,14 +68,20 @@ def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield stars(groups)
 
 
-def linked_groups(edges: DataFrame) -> DataFrame:
-    """``id`` and ``component`` (its group's smallest id) of every id in ``edges`` (``src``, ``dst``).
+def linked_groups(
+    rows: DataFrame, links: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter
+) -> DataFrame:
+    """``id`` and ``component`` (its group's smallest id) of every id in the links that ``links`` finds in ``rows``.
 
-    Tasks first contract their own links with union-find, so that the
-    distributed rounds only see a forest.
+    By default, ``rows`` are the links (``src``, ``dst``) themselves.  Tasks
+    contract their own links with union-find where they find them, so that one
+    Python process a task does both and the distributed rounds only see a forest.
     """
-    links = edges.select(F.col("src").cast("long"), F.col("dst").cast("long")).where("src <> dst")
-    forest = staged(links.mapInArrow(_forests, "src long, dst long").distinct(), "forest")
+
+    def contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _forests(links(batches))
+
+    forest = staged(rows.mapInArrow(contracted, "src long, dst long").distinct(), "forest")
     if forest.isEmpty():
         return forest.select(F.col("src").alias("id"), F.col("dst").alias("component"))
     nodes = forest.select(F.col("src").alias("id"))
