@@ -101,7 +101,11 @@ def _descended(nodes: DataFrame, lists: DataFrame, most: int) -> DataFrame:
 
 
 def _audited(nodes: DataFrame, groups: DataFrame, least: float) -> float:
-    """The share of the links of sampled nodes, found by brute force over all nodes, whose ends are in one group."""
+    """The share of a node's links whose ends are in one group, on average over the sampled nodes that have links.
+
+    The links are found by brute force over all nodes.  Each node counts once, so
+    that a large group doesn't hide what small ones lack.
+    """
     sample = hashed_sample(nodes, ["node"], AUDITED, seed=11).toArrow().combine_chunks()
     if not len(sample):
         return 1.0
@@ -119,7 +123,8 @@ def _audited(nodes: DataFrame, groups: DataFrame, least: float) -> float:
     left = groups.select(F.col("id").alias("src"), F.col("component").alias("a"))
     right = groups.select(F.col("id").alias("dst"), F.col("component").alias("b"))
     met = true.join(left, "src", "left").join(right, "dst", "left")
-    return met.agg(F.coalesce(F.avg(F.coalesce(F.expr("a = b"), F.lit(False)).cast("double")), F.lit(1.0))).first()[0]
+    shares = met.groupBy("src").agg(F.avg(F.coalesce(F.expr("a = b"), F.lit(False)).cast("double")).alias("share"))
+    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
 
 
 def _counted(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -160,6 +165,7 @@ def vector_groups(
     Vectors that are null, empty or zero, or hold a null or a non-finite number,
     link with nothing, nor do rows with a null label or id.  A repeated row counts
     once.  Rows that repeat an id with other vectors are vectors of their own.
+    An error is raised if too many links are still missing after the last round.
     """
     spark = df.sparkSession
     good = usable(vector) & F.col(label).isNotNull() & F.col(id).isNotNull()
@@ -189,6 +195,8 @@ def vector_groups(
         if _audited(nodes, groups, least) >= RECALL:
             break
         most *= 2
+    else:
+        raise RuntimeError(f"after {ROUNDS} rounds, the neighbour lists still lack links")
 
     # all members of a linked group are compared, in blocks of bounded size, so that no list stays cut off
     members = nodes.join(groups.withColumnRenamed("id", "node"), "node")

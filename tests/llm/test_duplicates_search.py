@@ -91,6 +91,22 @@ def test_vector_groups_match_brute_force(spark, vectors):
     assert neighbour_graph.vector_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_audit_counts_each_vector_once(spark):
+    rng = np.random.default_rng(4)
+    large = np.eye(16)[0] + rng.normal(scale=0.001, size=(300, 16))
+    pairs = np.repeat(rng.normal(size=(50, 16)), 2, axis=0) + rng.normal(scale=0.001, size=(100, 16))
+    nodes = spark.createDataFrame([(k, 1, v.tolist()) for k, v in enumerate([*large, *pairs])], "node long, label long, vector array<double>")
+    only_large = spark.createDataFrame([(k, 0) for k in range(300)], "id long, component long")
+    assert 0.6 < neighbour_graph._audited(nodes, only_large, 0.98) < 0.9
+
+
+def test_missing_links_raise_an_error(spark, vectors, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "ROUNDS", 1)
+    monkeypatch.setattr(neighbour_graph, "_audited", lambda *_: 0.5)
+    with pytest.raises(RuntimeError, match="lack links"):
+        neighbour_graph.vector_groups(spark.createDataFrame(vectors, SCHEMA))
+
+
 def test_nearest_neighbours_are_exact_in_what_they_find(spark, vectors):
     df = spark.createDataFrame(vectors, SCHEMA)
     found = forest.nearest_neighbours(df, F.col("vec_id") % 10 == 0).toPandas()
