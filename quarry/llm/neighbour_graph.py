@@ -3,8 +3,11 @@
 Every vector keeps a short list of its nearest neighbours.  The lists start from
 vectors that share random hyperplane codes, and improve by comparing the
 neighbours of each vector with one another: a neighbour's neighbour is likely a
-neighbour, too.  An audit against brute force decides when that is enough.  Where
-a list is full of links, it is enlarged to all members of the linked group.
+neighbour, too.  Vectors that are linked form a group.  A list has places of its
+own for vectors outside the group, so that many close copies can't fill it, and
+these places are searched anew, with other codes, until no groups are joined any
+more and an audit against brute force finds enough.  Then all members of a group
+are compared.
 """
 
 from __future__ import annotations
@@ -19,16 +22,17 @@ from pyspark.sql import DataFrame, Window, functions as F
 from quarry.llm.forest import matrix, usable
 from quarry.llm.shared import hashed_sample, linked_groups, sorted_runs, staged
 
-#: Neighbours that a list holds at first; doubled whenever an audit finds too few links.
+#: Neighbours that a list holds at first within its vector's group, and as many outside; doubled whenever an audit finds too few links.
 LIST = 6
 TABLES = 4
 #: Vectors that a task compares with one another at once.
 BLOCK = 1_024
 #: Vectors whose links the audit looks up by brute force, at most, and the share of them that must be known.
 AUDITED, RECALL = 1_000, 0.995
-ROUNDS = 8
+ROUNDS = 20
 
-EDGE = pa.schema([("src", pa.int64()), ("dst", pa.int64()), ("sim", pa.float64())])
+EDGE = pa.schema([("src", pa.int64()), ("dst", pa.int64()), ("sim", pa.float64()), ("inside", pa.bool_())])
+EDGES = "src long, dst long, sim double, inside boolean"
 
 
 def units(column: pa.Array) -> np.ndarray:
@@ -44,37 +48,44 @@ def _coded(planes: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                rows = units(batch.column(2))
+                rows = units(batch.column(3))
                 codes = np.stack([((rows @ p.T >= 0) @ (1 << np.arange(len(p)))).astype(np.int64) for p in planes], axis=1)
-                yield pa.record_batch([*batch.columns, pa.array(codes.tolist(), pa.list_(pa.int64()))], ["node", "label", "vector", "codes"])
+                yield pa.record_batch([*batch.columns, pa.array(codes.tolist(), pa.list_(pa.int64()))], ["node", "label", "component", "vector", "codes"])
 
     return run
 
 
 def _first_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows (bucket, node, vector), sorted: the nearest others of each node in its bucket."""
+    """From rows (bucket, node, component, vector), sorted: the nearest of each node in its bucket that are outside its group."""
     for table, _ in sorted_runs(batches, BLOCK):
         if len(table) < 2:
             continue
-        nodes, rows = table.column(1).to_numpy(), units(table.column(2))
+        nodes, group, rows = table.column(1).to_numpy(), table.column(2).to_numpy(), units(table.column(3))
         sims = rows @ rows.T
-        np.fill_diagonal(sims, -2)
+        sims[group[:, None] == group] = -2
         few = min(LIST, len(nodes) - 1)
         near = np.argpartition(-sims, few - 1, axis=1)[:, :few].reshape(-1)
         at = np.repeat(np.arange(len(nodes)), few)
-        yield pa.record_batch([pa.array(nodes[at]), pa.array(nodes[near]), pa.array(sims[at, near])], schema=EDGE)
+        keep = sims[at, near] > -2
+        at, near = at[keep], near[keep]
+        yield pa.record_batch([pa.array(nodes[at]), pa.array(nodes[near]), pa.array(sims[at, near]), pa.array(np.zeros(len(at), bool))], schema=EDGE)
 
 
 def _closer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows (meeting, node, floor, vector), sorted: pairs that meet and are closer than a floor of theirs."""
+    """From rows (meeting, node, component, near, far, vector), sorted: pairs that meet and are closer than a floor of theirs.
+
+    The floor is ``near`` for pairs of one group and ``far`` for others.
+    """
     out: list[tuple[np.ndarray, ...]] = []
     held = 0
     for table, _ in sorted_runs(batches, BLOCK):
         if len(table) > 1:
-            nodes, floor, rows = table.column(1).to_numpy(), table.column(2).to_numpy(), units(table.column(3))
-            sims = rows @ rows.T
-            a, b = np.nonzero((sims > floor[:, None] + 1e-12) & (nodes[:, None] != nodes))
-            out.append((nodes[a], nodes[b], sims[a, b]))
+            nodes, group, near, far = (table.column(k).to_numpy() for k in (1, 2, 3, 4))
+            rows = units(table.column(5))
+            sims, inside = rows @ rows.T, group[:, None] == group
+            floor = np.where(inside, near[:, None], far[:, None])
+            a, b = np.nonzero((sims > floor + 1e-12) & (nodes[:, None] != nodes))
+            out.append((nodes[a], nodes[b], sims[a, b], inside[a, b]))
             held += len(a)
         if held > 100_000:
             yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], schema=EDGE)
@@ -84,20 +95,35 @@ def _closer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shortened(edges: DataFrame, most: int) -> DataFrame:
-    """The nearest ``most`` neighbours of each node."""
-    nearest = Window.partitionBy("src").orderBy(F.desc("sim"), "dst")
-    edges = edges.groupBy("src", "dst").agg(F.max("sim").alias("sim"))
+    """The nearest ``most`` neighbours of each node within its group, and as many outside."""
+    nearest = Window.partitionBy("src", "inside").orderBy(F.desc("sim"), "dst")
+    edges = edges.groupBy("src", "dst", "inside").agg(F.max("sim").alias("sim")).select("src", "dst", "sim", "inside")
     return edges.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= most).drop("n")
 
 
+def _regrouped(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """``lists`` with ``inside`` as the groups are now."""
+    left = groups.select(F.col("id").alias("src"), F.col("component").alias("a"))
+    right = groups.select(F.col("id").alias("dst"), F.col("component").alias("b"))
+    found = lists.drop("inside").join(left, "src", "left").join(right, "dst", "left")
+    return found.select("src", "dst", "sim", F.coalesce(F.expr("a = b"), F.lit(False)).alias("inside"))
+
+
 def _descended(nodes: DataFrame, lists: DataFrame, most: int) -> DataFrame:
     """One round: each node's neighbours, and those it is a neighbour of, meet there and are compared."""
-    floors = lists.groupBy("src").agg(F.when(F.count(F.lit(1)) >= most, F.min("sim")).otherwise(-2.0).alias("floor"))
-    back = lists.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "sim")
+
+    def floor(inside: F.Column) -> F.Column:
+        return F.when(F.count_if(inside) >= most, F.min(F.when(inside, F.col("sim")))).otherwise(-2.0)
+
+    floors = lists.groupBy("src").agg(floor(F.col("inside")).alias("near"), floor(~F.col("inside")).alias("far"))
+    back = lists.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "sim", "inside")
     meet = lists.unionByName(_shortened(back, most)).select(F.col("src").alias("meeting"), F.col("dst").alias("node")).distinct()
-    sent = nodes.join(floors, nodes["node"] == floors["src"], "left").select("node", F.coalesce("floor", F.lit(-2.0)).alias("floor"), "vector")
-    rows = meet.join(sent, "node").select("meeting", "node", "floor", "vector").repartition("meeting").sortWithinPartitions("meeting")
-    return staged(_shortened(lists.unionByName(rows.mapInArrow(_closer, "src long, dst long, sim double")), most), "neighbours")
+    sent = nodes.join(floors, nodes["node"] == floors["src"], "left").select(
+        "node", "component", *(F.coalesce(c, F.lit(-2.0)).alias(c) for c in ("near", "far")), "vector"
+    )
+    rows = meet.join(sent, "node").select("meeting", "node", "component", "near", "far", "vector")
+    rows = rows.repartition("meeting").sortWithinPartitions("meeting")
+    return staged(_shortened(lists.unionByName(rows.mapInArrow(_closer, EDGES)), most), "neighbours")
 
 
 def _audited(nodes: DataFrame, groups: DataFrame, least: float) -> float:
@@ -180,21 +206,33 @@ def vector_groups(
 
     largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0]
     bits = max(0, math.ceil(math.log2(largest / 128)))
-    planes = np.random.default_rng(seed).normal(size=(TABLES, bits, len(first.vector)))
+    rng = np.random.default_rng(seed)
     kind = nodes.schema["vector"].dataType.simpleString()
-    coded = nodes.select("node", "label", "vector").mapInArrow(_coded(planes), f"node long, label long, vector {kind}, codes array<long>")
-    buckets = coded.select("node", "label", "vector", F.posexplode("codes").alias("t", "code")).select(
-        F.xxhash64("label", "t", "code").alias("bucket"), "node", "vector"
-    )
-    buckets = buckets.repartition("bucket").sortWithinPartitions("bucket", F.xxhash64("node"))
-    most = LIST
-    lists = staged(_shortened(buckets.mapInArrow(_first_lists, "src long, dst long, sim double"), most), "neighbours")
-    for _ in range(ROUNDS):
-        lists = _descended(nodes, lists, most)
-        groups = staged(linked_groups(lists.where(F.col("sim") >= least).select("src", "dst")), "vector-groups")
-        if _audited(nodes, groups, least) >= RECALL:
-            break
-        most *= 2
+    most, joined = LIST, 0
+    lists = spark.createDataFrame([], EDGES)
+    groups = spark.createDataFrame([], "id long, component long")
+    for turn in range(ROUNDS):
+        grouped = nodes.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
+            "node", "label", F.coalesce("component", "node").alias("component"), "vector"
+        )
+        planes = rng.normal(size=(TABLES, bits, len(first.vector)))
+        coded = grouped.mapInArrow(_coded(planes), f"node long, label long, component long, vector {kind}, codes array<long>")
+        buckets = coded.select("node", "label", "component", "vector", F.posexplode("codes").alias("t", "code")).select(
+            F.xxhash64("label", "t", "code").alias("bucket"), "node", "component", "vector"
+        )
+        buckets = buckets.repartition("bucket").sortWithinPartitions("bucket", F.xxhash64("node", F.lit(turn)))
+        fresh = buckets.mapInArrow(_first_lists, EDGES)
+        lists = staged(_shortened(_regrouped(lists, groups).unionByName(fresh), most), "neighbours")
+        lists = _descended(grouped, lists, most)
+        # links found earlier stay, though closer neighbours may have taken their places
+        links = lists.where(F.col("sim") >= least).select("src", "dst")
+        links = links.unionByName(groups.select(F.col("id").alias("src"), F.col("component").alias("dst")))
+        groups = staged(linked_groups(links), "vector-groups")
+        before, joined = joined, groups.where(F.col("id") != F.col("component")).count()
+        if joined == before or turn == ROUNDS - 1:
+            if _audited(nodes, groups, least) >= RECALL:
+                break
+            most *= 2
     else:
         raise RuntimeError(f"after {ROUNDS} rounds, the neighbour lists still lack links")
 

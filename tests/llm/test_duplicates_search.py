@@ -100,6 +100,16 @@ def test_audit_counts_each_vector_once(spark):
     assert 0.6 < neighbour_graph._audited(nodes, only_large, 0.98) < 0.9
 
 
+def test_close_copies_do_not_hide_links_to_other_groups(spark):
+    rng = np.random.default_rng(5)
+    across = np.sqrt(1 - 0.985**2)
+    centres = [(np.eye(16)[0], 600), (np.eye(16)[1], 10), (0.985 * np.eye(16)[1] + across * np.eye(16)[2], 10)]
+    rows = [c + rng.normal(scale=0.0005, size=16) for c, n in centres for _ in range(n)]
+    df = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(rows)], SCHEMA)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in neighbour_graph.vector_groups(df).collect()}
+    assert found == {k: (599, 0) if k < 600 else (19, 600) for k in range(620)}
+
+
 def test_missing_links_raise_an_error(spark, vectors, monkeypatch):
     monkeypatch.setattr(neighbour_graph, "ROUNDS", 1)
     monkeypatch.setattr(neighbour_graph, "_audited", lambda *_: 0.5)
