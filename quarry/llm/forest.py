@@ -28,6 +28,8 @@ LEAF = 200
 RECALL = 0.97
 #: Stored vectors that a task compares with queries at once.
 BLOCK = 4_096
+#: Queries that a task multiplies with stored vectors in one step.
+STEP = 256
 
 
 class Tree(NamedTuple):
@@ -139,24 +141,46 @@ def _placed(trees: list[Tree], most: int | None) -> Callable[[Iterator[pa.Record
     return run
 
 
+def _closest(names: np.ndarray, left: np.ndarray, ids: np.ndarray, right: np.ndarray, neighbours: int) -> tuple[np.ndarray, ...]:
+    """Query, id and distance of the nearest vectors of each query, ties going to the smaller id.
+
+    ``ids`` are sorted; of an id with several vectors, the nearest counts.
+    """
+    a, b = (left**2).sum(axis=1)[:, None], (right**2).sum(axis=1)
+    gap = a + b - 2 * left @ right.T
+    gap[names[:, None] == ids] = np.inf
+    firsts = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
+    best = gap if len(firsts) == len(ids) else np.minimum.reduceat(gap, firsts, axis=1)
+    few = min(neighbours, len(firsts))
+    last = np.partition(best, few - 1, axis=1)[:, few - 1 : few]
+    # the matrix product rounds: whatever could be among the nearest is measured exactly
+    slack = 8 * (left.shape[1] + 4) * np.finfo(float).eps * (a + b.max())
+    row, near = np.nonzero((gap <= last + slack) & (gap < np.inf))
+    parts = [slice(k, k + 50_000) for k in range(0, len(row), 50_000)]
+    score = np.concatenate([np.empty(0), *(np.sqrt(((left[row[p]] - right[near[p]]) ** 2).sum(axis=1)) for p in parts)])
+    order = np.lexsort((score, ids[near], row))
+    row, own, score = row[order], ids[near[order]], score[order]
+    keep = np.concatenate(([True], (row[1:] != row[:-1]) | (own[1:] != own[:-1])))[: len(row)]
+    row, own, score = row[keep], own[keep], score[keep]
+    order = np.lexsort((own, score, row))
+    row, own, score = row[order], own[order], score[order]
+    keep = np.arange(len(row)) - np.searchsorted(row, row) < neighbours
+    return names[row[keep]], own[keep], score[keep]
+
+
 def _nearest(neighbours: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """From rows sorted by cell, queries first: the nearest stored vectors of the cell for each query."""
     schema = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found() -> pa.RecordBatch:
+        def found() -> Iterator[pa.RecordBatch]:
             left, right = np.concatenate(asked), np.concatenate(stored)
             names, ids = np.concatenate(asked_ids), np.concatenate(stored_ids)
-            gap = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
-            gap[names[:, None] == ids] = np.inf
-            # the matrix product rounds: keep a few more, and measure those exactly
-            few = min(neighbours + 10, len(ids))
-            near = np.argpartition(gap, few - 1, axis=1)[:, :few]
-            row = np.repeat(np.arange(len(names)), few)
-            near = near.reshape(-1)
-            score = np.sqrt(((left[row] - right[near]) ** 2).sum(axis=1))
-            keep = names[row] != ids[near]
-            return pa.record_batch([pa.array(x[keep]) for x in (names[row], ids[near], score)], schema=schema)
+            order = np.argsort(ids, kind="stable")
+            ids, right = ids[order], right[order]
+            for k in range(0, len(names), STEP):
+                columns = _closest(names[k : k + STEP], left[k : k + STEP], ids, right, neighbours)
+                yield pa.record_batch([pa.array(x) for x in columns], schema=schema)
 
         cell, asked, asked_ids, stored, stored_ids, held = None, [], [], [], [], 0
         for batch in batches:
@@ -168,7 +192,7 @@ def _nearest(neighbours: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                     continue
                 if cells[a] != cell:
                     if asked and stored:
-                        yield found()
+                        yield from found()
                     cell, asked, asked_ids, stored, stored_ids, held = cells[a], [], [], [], [], 0
                 ids, vectors = batch.column(2).slice(a, b - a).to_numpy(), matrix(batch.column(3).slice(a, b - a))
                 if query[a]:
@@ -179,10 +203,10 @@ def _nearest(neighbours: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                     stored_ids.append(ids)
                     held += b - a
                     if held >= BLOCK:
-                        yield found()
+                        yield from found()
                         stored, stored_ids, held = [], [], 0
         if asked and stored:
-            yield found()
+            yield from found()
 
     return run
 

@@ -131,3 +131,12 @@ def test_nearest_neighbours_are_exact_in_what_they_find(spark, vectors):
         assert own.score.tolist() == pytest.approx([gap[ids == x][0] for x in own.vec_id])
     assert hits / len(found) >= 0.9 and found.query_id.nunique() == sum(ids % 10 == 0)
     assert forest.nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_ties_among_many_equal_vectors_go_to_the_smallest_ids(spark):
+    rng = np.random.default_rng(6)
+    same = rng.normal(size=16).tolist()
+    rows = [(1_000 - k, same, 1) for k in range(200)] + [(5_000 + k, rng.normal(size=16).tolist(), 1) for k in range(50)]
+    found = forest.nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id").isin(801, 1_000)).collect()
+    own = {q: [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] for q in (801, 1_000)}
+    assert own == {801: list(range(802, 812)), 1_000: list(range(801, 811))}
