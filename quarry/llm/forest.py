@@ -28,8 +28,8 @@ LEAF = 200
 RECALL = 0.97
 #: Stored vectors that a task compares with queries at once.
 BLOCK = 4_096
-#: Queries that a task multiplies with stored vectors in one step.
-STEP = 256
+#: Queries that a task holds at once, about, and those of them that it multiplies with stored vectors in one step.
+ASKED, STEP = 16_384, 256
 
 
 class Tree(NamedTuple):
@@ -223,7 +223,8 @@ def nearest_neighbours(
 
     Of equal vectors, those with the smallest ids are stored once and stand for
     all, since no others can be among the nearest.  Queries and vectors of a leaf
-    are dealt to cells by a hash, so that a full leaf is spread over tasks.
+    are dealt to cells by a hash, so that a full leaf is spread over tasks, and
+    equal queries, which open the same leaves, are, too.
     """
     rows = df.select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), queries.alias("asks"))
     rows = staged(rows.where(usable("vector") & F.col("id").isNotNull()), "vectors")
@@ -243,14 +244,16 @@ def nearest_neighbours(
         kinds = "id long, vector array<double>, leaves array<int>"
         stored = few.select("id", "vector").mapInArrow(_placed(trees, None), kinds)
         asked = rows.where("asks").groupBy("id").agg(F.min("vector").alias("vector")).mapInArrow(_placed(trees, most), kinds)
+        asked = staged(asked, "queries").select(F.explode("leaves").alias("leaf"), F.lit(True).alias("asks"), "id", "vector")
+        turns = F.broadcast(asked.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / ASKED).cast("int").alias("turns")))
         cells = F.greatest(F.lit(1), F.ceil(F.lit(rows.count() / (4 * BLOCK * max(t.leaves for t in trees))))).cast("int")
         stored = stored.select(F.explode("leaves").alias("leaf"), F.lit(False).alias("asks"), "id", "vector").withColumn(
             "part", F.pmod(F.xxhash64("id"), cells).cast("int")
         )
-        asked = asked.select(F.explode("leaves").alias("leaf"), F.lit(True).alias("asks"), "id", "vector").withColumn(
-            "part", F.explode(F.sequence(F.lit(0), cells - 1))
-        )
-        both = stored.unionByName(asked).select(F.xxhash64("leaf", "part").alias("cell"), "asks", "id", "vector")
+        stored = stored.join(turns, "leaf").withColumn("turn", F.explode(F.expr("sequence(0, turns - 1)")))
+        asked = asked.join(turns, "leaf").withColumn("turn", F.expr("cast(pmod(xxhash64(id, 1), turns) as int)"))
+        asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), cells - 1)))
+        both = stored.unionByName(asked).select(F.xxhash64("leaf", "part", "turn").alias("cell"), "asks", "id", "vector")
         both = both.repartition("cell").sortWithinPartitions("cell", F.desc("asks"))
         found = both.mapInArrow(_nearest(neighbours), result)
     best = Window.partitionBy("query_id").orderBy("score", "id")

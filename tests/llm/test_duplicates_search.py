@@ -1,6 +1,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,3 +141,17 @@ def test_ties_among_many_equal_vectors_go_to_the_smallest_ids(spark):
     found = forest.nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id").isin(801, 1_000)).collect()
     own = {q: [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] for q in (801, 1_000)}
     assert own == {801: list(range(802, 812)), 1_000: list(range(801, 811))}
+
+
+def test_queries_of_a_full_leaf_are_dealt_out(spark, vectors, monkeypatch):
+    df = spark.createDataFrame(vectors, SCHEMA)
+    whole = forest.nearest_neighbours(df, F.lit(True)).collect()
+    monkeypatch.setattr(forest, "ASKED", 50)
+    assert sorted(forest.nearest_neighbours(df, F.lit(True)).collect()) == sorted(whole)
+
+
+def test_queries_are_compared_a_few_at_a_time():
+    rows = np.random.default_rng(7).normal(size=(1_500, 4)).tolist()
+    columns = [pa.array([0] * 1_500), pa.array([k < 1_000 for k in range(1_500)]), pa.array(range(1_500)), pa.array(rows)]
+    found = list(forest._nearest(10)(iter([pa.record_batch(columns, ["cell", "asks", "id", "vector"])])))
+    assert max(x.num_rows for x in found) <= 10 * forest.STEP and sum(x.num_rows for x in found) == 10_000
