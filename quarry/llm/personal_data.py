@@ -74,18 +74,19 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def regions(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Stretches around triggers, without those that strict finds cover."""
-    spans = sorted((a, b) for a, b, _ in taken)
-    k, done = 0, 0
-    for m in TRIGGER.finditer(text):
-        while k < len(spans) and spans[k][1] <= m.start():
-            k += 1
-        if k < len(spans) and spans[k][0] < m.end() or m.start() < done:
-            continue
-        low = max(done, m.start() - REACH, spans[k - 1][1] if k else 0)
-        high = min(len(text), m.end() + REACH, spans[k][0] if k < len(spans) else len(text))
-        done = high
-        yield low, high
+    """Stretches around triggers in what strict finds leave; those that touch are one."""
+    free = 0
+    for start, end in [*sorted((a, b) for a, b, _ in taken), (len(text), len(text))]:
+        low = high = free
+        for m in TRIGGER.finditer(text, free, max(free, start)):
+            if m.start() - REACH > high:
+                if high > low:
+                    yield low, high
+                low = m.start() - REACH
+            high = min(start, m.end() + REACH)
+        if high > low:
+            yield low, high
+        free = max(free, end)
 
 
 def features(text: str, start: int, end: int) -> list[str]:
@@ -116,27 +117,32 @@ def features(text: str, start: int, end: int) -> list[str]:
     return out + [f"before={w}" for w in before]
 
 
-def segments(text: str, low: int, high: int) -> tuple[list[int], list[tuple[int, int, list[str]]]]:
-    """Token bounds of a region, and the spans of bounded length that could be an entity, with their features."""
+def segments(text: str, low: int, high: int) -> tuple[list[int], Iterator[tuple[int, int, list[str]]]]:
+    """Token bounds of a region, and the spans of bounded length that could be an entity, with their features.
+
+    The spans come one by one, since a region can be as long as its text.
+    """
     tokens = [m.span() for m in TOKEN.finditer(text, low, high)]
     bounds = [a for a, _ in tokens] + [tokens[-1][1]] if tokens else [low]
     digits = [0]
     for a, b in tokens:
         digits.append(digits[-1] + (b - a) * text[a].isdigit())
-    out = []
-    for i, (a, _) in enumerate(tokens):
-        if not (text[a].isalnum() or text[a] in "+("):
-            continue
-        for j in range(i + 3, min(len(tokens), i + LONGEST) + 1):
-            b = tokens[j - 1][1]
-            if not text[b - 1].isalnum():
+
+    def spans() -> Iterator[tuple[int, int, list[str]]]:
+        for i, (a, _) in enumerate(tokens):
+            if not (text[a].isalnum() or text[a] in "+("):
                 continue
-            if digits[j] - digits[i] < 7:
-                span = text[a:b]
-                if not ("@" in span and "." in span or SPELLED.search(span)):
+            for j in range(i + 3, min(len(tokens), i + LONGEST) + 1):
+                b = tokens[j - 1][1]
+                if not text[b - 1].isalnum():
                     continue
-            out.append((i, j, features(text, a, b)))
-    return bounds, out
+                if digits[j] - digits[i] < 7:
+                    span = text[a:b]
+                    if not ("@" in span and "." in span or SPELLED.search(span)):
+                        continue
+                yield i, j, features(text, a, b)
+
+    return bounds, spans()
 
 
 class SpanModel:
