@@ -38,9 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, as little-endian unsigned 32-bit integers, and their number."""
+    """The token ids of each document, as little-endian unsigned 32-bit integers, their number, and the bytes each stands for."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = pieces.encode(docs, model, spans=False)
+    encoded = pieces.encode(docs, model)
     return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 

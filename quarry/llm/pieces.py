@@ -168,15 +168,18 @@ class PieceModel:
 
 
 class Remembered(dict):
-    """Ids of each stretch of text, as little-endian 32-bit integers."""
+    """Ids of each stretch of text, and how many bytes each stands for, as little-endian 32-bit integers."""
 
     def __init__(self, model: PieceModel) -> None:
         self.model = model
 
-    def __missing__(self, stretch: str) -> bytes:
-        model = self.model
-        ids = [k for piece in model.merged(stretch) for k in model.numbered(piece)]
-        self[stretch] = out = struct.pack(f"<{len(ids)}I", *ids)
+    def __missing__(self, stretch: str) -> tuple[bytes, bytes]:
+        model, ids, widths = self.model, [], []
+        for piece in model.merged(stretch):
+            own = model.numbered(piece)
+            ids += own
+            widths += [1] * len(own) if len(own) > 1 else [len(piece.replace(SPACE, " ").encode())]
+        self[stretch] = out = struct.pack(f"<{len(ids)}I", *ids), struct.pack(f"<{len(ids)}I", *widths)
         return out
 
 
@@ -197,6 +200,26 @@ def _spans(model: PieceModel, text: str) -> tuple[list[int], list[int], list[int
     return ids, starts, ends
 
 
+def _aligned(known: Remembered, text: str) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """What ``_spans`` gives, from remembered stretches where characters map to themselves."""
+    model = known.model
+    whole = None if SPACE in text or SPACE not in model.ids else model.quick(text)
+    if whole is None:
+        ids, starts, ends = _spans(model, text)
+        return struct.pack(f"<{len(ids)}I", *ids), np.array(starts, np.int32), np.array(ends, np.int32)
+    found = [known[x] for x in model.stretch.findall(whole)]
+    widths = np.frombuffer(b"".join([w for _, w in found]), "<i4").copy()
+    if model.prefix and len(widths):
+        widths[0] -= 1  # the space put before the text has no bytes there
+    ends = np.cumsum(widths, dtype=np.int32)
+    return b"".join([i for i, _ in found]), ends - widths, ends
+
+
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows), pa.int32()))
+
+
 def _encoded(data: bytes, spans: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(data)
@@ -208,9 +231,13 @@ def _encoded(data: bytes, spans: bool) -> Callable[[Iterator[pa.RecordBatch]], I
                 texts = [x or "" for x in part.column(1).to_pylist()]
                 columns = [part.column(0)]
                 if spans:
-                    found = [_spans(model, x) for x in texts]
-                    columns.append(pa.array([begin + struct.pack(f"<{len(i)}I", *i) + end for i, _, _ in found], pa.binary()))
-                    columns += [pa.array([x[k] for x in found], pa.list_(pa.int32())) for k in (1, 2)]
+                    found = []
+                    for text in texts:
+                        found.append(_aligned(known, text))
+                        if len(known) > REMEMBERED:
+                            known.clear()
+                    columns.append(pa.array([begin + i + end for i, _, _ in found], pa.binary()))
+                    columns += [_lists([x[k] for x in found]) for k in (1, 2)]
                     yield pa.record_batch(columns, ["id", "ids", "starts", "ends"])
                     continue
                 ids = []
@@ -218,7 +245,7 @@ def _encoded(data: bytes, spans: bool) -> Callable[[Iterator[pa.RecordBatch]], I
                     whole = model.quick(text)
                     if whole is None:
                         whole = model.normalized(text)[0]
-                    ids.append(b"".join([begin, *map(known.__getitem__, find(whole)), end]))
+                    ids.append(b"".join([begin, *[known[x][0] for x in find(whole)], end]))
                     if len(known) > REMEMBERED:
                         known.clear()
                 yield pa.record_batch([*columns, pa.array(ids, pa.binary())], ["id", "ids"])
