@@ -234,10 +234,11 @@ def train(texts: list[str], passes: int = 3, seed: int = 7) -> SpanModel:
     return model
 
 
-def personal_spans(text: str, model: SpanModel) -> list[tuple[int, int, int]]:
-    """Strict finds and those of the random field, in order."""
+def personal_spans(text: str, model: SpanModel) -> list[tuple[int, int, int, bool]]:
+    """Strict finds and those of the random field, in order: start, end, kind, and whether it is a strict one."""
     found = strict_spans(text)
-    more = [x for low, high in regions(text, found) for x in model.best(text, low, high)]
+    more = [(*x, False) for low, high in regions(text, found) for x in model.best(text, low, high)]
+    found = [(*x, True) for x in found]
     return sorted(found + more, key=lambda x: (x[0], x[2])) if more else found
 
 
@@ -252,7 +253,7 @@ def trained_on(df: DataFrame, text: str = "text", sample: int = 1_000, most_char
 
 
 def _scanned(model: SpanModel, redact: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("strict", pa.bool_())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, whole.schema.get_field_index("text"), SLICE_BYTES)):
@@ -262,7 +263,7 @@ def _scanned(model: SpanModel, redact: bool) -> Callable[[Iterator[pa.RecordBatc
                 yield batch.set_column(at, "text", texts)
                 continue
             spans = [
-                [{"kind": KINDS[k], "start": a, "end": b} for a, b, k in personal_spans(text.as_py() or "", model)]
+                [{"kind": KINDS[k], "start": a, "end": b, "strict": s} for a, b, k, s in personal_spans(text.as_py() or "", model)]
                 for text in batch.column(1)
             ]
             yield pa.record_batch([batch.column(0), pa.array(spans, kind)], ["id", "spans"])
@@ -275,7 +276,7 @@ def redacted(text: str | None, model: SpanModel) -> str | None:
     if not text:
         return text
     out, at = [], 0
-    for a, b, kind in personal_spans(text, model):
+    for a, b, kind, _ in personal_spans(text, model):
         if a >= at:
             out += [text[at:a], f"[{KINDS[kind]}]"]
         at = max(at, b)
@@ -285,10 +286,11 @@ def redacted(text: str | None, model: SpanModel) -> str | None:
 def find_personal_data(df: DataFrame, model: SpanModel, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The personal data in each whole text: ``id`` and ``spans`` (``kind``, ``start``, ``end``; code points, end exclusive).
 
-    A null or empty text has no spans; each row is scanned on its own, repeated or not.
+    ``strict`` tells the finds of the strict forms from those that the random
+    field adds, which have 20 words, numbers and signs at most.  A null or empty text has no spans; each row is scanned on its own, repeated or not.
     """
     rows = df.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
-    schema = f"id {df.schema[id].dataType.simpleString()}, spans array<struct<kind:string,start:long,end:long>>"
+    schema = f"id {df.schema[id].dataType.simpleString()}, spans array<struct<kind:string,start:long,end:long,strict:boolean>>"
     return rows.mapInArrow(_scanned(model, False), schema).withColumnRenamed("id", id)
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarry.llm import forest, mixing, near_duplicates, neighbour_graph, personal_data, pieces, quality, secrets, sharding, warc
+from quarry.llm import forest, mixing, near_duplicates, neighbour_graph, personal_data, pieces, quality, secrets, sharding, text_rules, warc
 from quarry.session import run_dir
 
 
@@ -53,29 +53,28 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """Counts of the base kinds, a digest of their spans, and all spans as text."""
-    named = ", ".join(f"'{k}'" for k in kinds)
+def _span_report(found: DataFrame, kinds: tuple[str, ...], base: str) -> DataFrame:
+    """Counts of the base spans by kind, a digest of them, and all spans as text; ``base`` tells which are base spans."""
     joined = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
     return found.select(
         "doc_id",
-        *(F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in kinds),
-        F.sha2(F.expr(joined.format(f"filter(spans, s -> s.kind in ({named}))")), 256).alias("base_sha256"),
+        *(F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}' and {base})) as long)").alias(f"n_{k}") for k in kinds),
+        F.sha2(F.expr(joined.format(f"filter(spans, s -> {base})")), 256).alias("base_sha256"),
         F.expr(joined.format("spans")).alias("spans"),
     )
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in every document."""
+    """The secrets in every document; those that only entropy shows aren't base spans."""
     found = secrets.find_secrets(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return _span_report(found, ("assign", "access", "hex"))
+    return _span_report(found, ("assign", "access", "hex"), "s.kind != 'entropy'")
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in every document."""
+    """The personal data in every document; those that only the random field finds aren't base spans."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     found = personal_data.find_personal_data(documents, personal_data.trained_on(documents))
-    return _span_report(found, personal_data.KINDS)
+    return _span_report(found, personal_data.KINDS, "s.strict")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +97,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-equal vectors of every vector, at a cosine of 0.98 within its label."""
     return neighbour_graph.vector_groups(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of words, symbols and repeats in every document, and whether it passes the rules and compression bands."""
+    found = text_rules.measured(spark.read.parquet(f"{data_dir}/documents.parquet")).withColumn("base_failed", text_rules.too_poor())
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        F.expr("not base_failed and in_bands").alias("kept"), "ratio", "odd_chunks",
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -147,3 +148,36 @@ def hashed_sample(df: DataFrame, keys: list[str], rows: int, seed: int = 0) -> D
     first = df.select(own.alias("_hash")).groupBy(F.pmod("_hash", F.lit(rows)).alias("_cell")).agg(F.min("_hash").alias("_hash"))
     chosen = df.withColumn("_hash", own).join(F.broadcast(first.select("_hash")), "_hash")
     return chosen.dropDuplicates(["_hash"]).drop("_hash")
+
+
+def joined_digests(df: DataFrame, key: str, piece: str, between: str = "") -> DataFrame:
+    """``key`` and ``digest``: the SHA-256 (lower-case hex) of each key's pieces, joined by ``between``.
+
+    Rows of a key must lie together, in order, within one partition.  A task
+    hashes them as they come and never holds more than the batch at hand.
+    """
+    glue = between.encode()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, state = None, None
+        for batch in batches:
+            done = []
+            for own, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if state is None or own != name:
+                    if state is not None:
+                        done.append((name, state.hexdigest()))
+                    name, state = own, hashlib.sha256(data)
+                else:
+                    state.update(glue + data)
+            yield pa.record_batch(_columns(done), names=["key", "digest"])
+        if state is not None:
+            yield pa.record_batch(_columns([(name, state.hexdigest())]), names=["key", "digest"])
+
+    field = df.schema[key].dataType
+    kind = pa.binary() if field.typeName() == "binary" else pa.int64()
+
+    def _columns(rows: list[tuple]) -> list[pa.Array]:
+        return [pa.array([k for k, _ in rows], kind), pa.array([d for _, d in rows], pa.string())]
+
+    rows = df.select(F.col(key).alias("key"), F.col(piece).cast("binary").alias("piece"))
+    return rows.mapInArrow(run, f"key {field.simpleString()}, digest string").withColumnRenamed("key", key)
