@@ -4,6 +4,7 @@ The model file is read as the library defines it.  Normalization follows the
 compiled character map by longest prefix and records, for each character it
 gives, the bytes of the text that it stands for.  Merging works on stretches of
 text that no piece crosses, each of which is merged once and then looked up.
+New stretches are merged many at a time, a row of an array each.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from quarry.llm.shared import text_slices
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
-#: Stretches that a task remembers before it starts afresh.
+#: Stretches that a task remembers before it forgets those that it hasn't met since as many others.
 REMEMBERED = 200_000
+#: Characters of a stretch that is merged together with others.
+SHORT = 32
 SLICE_BYTES = 1_000_000
 
 
@@ -81,11 +84,14 @@ class PieceModel:
         named = {p.piece: k for k, p in enumerate(proto.pieces)}
         self.unknown = next(k for k, p in enumerate(proto.pieces) if p.type == UNKNOWN)
         self.begin, self.end = named["<s>"], named["</s>"]
-        self.surface = [
+        surface = [
             b"" if p.type == CONTROL else " ⁇ ".encode() if p.type == UNKNOWN
             else bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode()
             for p in proto.pieces
         ]
+        self.surface = np.frombuffer(b"".join(surface), np.uint8)
+        self.sizes = np.array([len(x) for x in surface])
+        self.places = np.cumsum(self.sizes) - self.sizes
         self.spaced = [p.type == NORMAL and p.piece.startswith(SPACE) for p in proto.pieces]
         long = [p for p in self.ids if len(p) > 1]
         # no piece goes on after a word's end: merge word by word, and line breaks and tabs on their own where no piece has them
@@ -160,6 +166,15 @@ class PieceModel:
                     heapq.heappush(heap, (cost[p], x, y, p))
         return [p for p in parts if p is not None]
 
+    def decoded(self, ids: np.ndarray) -> str:
+        """The text that ids stand for."""
+        ids = ids[self.sizes[ids] > 0]  # control pieces have no text
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.places[ids] - ends + sizes, sizes)
+        cut = len(ids) and self.spaced[ids[0]] and (self.prefix or self.squeeze)
+        return self.surface[at[1:] if cut else at].tobytes().decode(errors="replace")
+
     def numbered(self, piece: str) -> list[int]:
         """A piece's id, or those of its bytes."""
         if (k := self.ids.get(piece)) is not None:
@@ -167,20 +182,98 @@ class PieceModel:
         return [self.bytes[b] for b in piece.encode()] if self.bytes else [self.unknown]
 
 
-class Remembered(dict):
-    """Ids of each stretch of text, and how many bytes each stands for, as little-endian 32-bit integers."""
+class Merger:
+    """Merges many short stretches at once: every step merges the best pair of every row."""
 
     def __init__(self, model: PieceModel) -> None:
-        self.model = model
+        pieces = model.ids
+        self.none = max(pieces.values()) + 1
+        self.symbol = np.full(0x110000, -1, np.int64)
+        self.width = np.zeros(self.none, np.int64)
+        joints = []
+        for piece, k in pieces.items():
+            self.width[k] = len(piece.replace(SPACE, " ").encode())
+            if len(piece) == 1:
+                self.symbol[ord(piece)] = k
+            for cut in range(1, len(piece)):
+                left, right = pieces.get(piece[:cut]), pieces.get(piece[cut:])
+                if left is not None and right is not None:
+                    joints.append((left * (self.none + 1) + right, k, model.cost[piece]))
+        self.symbol[0] = self.none  # fills rows up
+        joints.sort()
+        self.joints, self.joint = np.array([j for j, _, _ in joints] or [-1]), np.array([k for _, k, _ in joints] or [0])
+        self.cost = np.array([c for _, _, c in joints] or [np.inf])
+
+    def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cost and number of the piece that each pair makes; the cost of none is infinite."""
+        pair = left * (self.none + 1) + right
+        at = np.minimum(np.searchsorted(self.joints, pair), len(self.joints) - 1)
+        return np.where(self.joints[at] == pair, self.cost[at], np.inf), self.joint[at]
+
+    def merged(self, stretches: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each stretch with its pieces: pairs of id and bytes, as little-endian 32-bit integers.
+
+        Stretches with characters that are no pieces are left out.
+        """
+        for low, high in ((0, 8), (8, 16), (16, SHORT)):
+            own = [s for s in stretches if low < len(s) <= high and "\0" not in s]
+            if not own:
+                continue
+            rows = self.symbol[np.array(own, f"U{high}").view(np.uint32).reshape(-1, high)]
+            known = (rows >= 0).all(axis=1)
+            rows, at = rows[known], np.flatnonzero(known)
+            done = np.full((len(own), high), self.none)
+            cost, joint = self._pairs(rows[:, :-1], rows[:, 1:])
+            columns = np.arange(high)
+            while len(rows):
+                best = cost.argmin(axis=1)
+                going = cost[np.arange(len(rows)), best] < np.inf
+                done[at[~going]] = rows[~going]
+                rows, at, cost, joint, best = rows[going], at[going], cost[going], joint[going], best[going]
+                n = np.arange(len(rows))
+                rows[n, best] = joint[n, best]
+                left = np.minimum(columns + (columns > best[:, None]), high - 1)
+                rows = np.take_along_axis(rows, left, axis=1)
+                rows[:, -1] = self.none
+                after = np.minimum(columns[:-1] + (columns[:-1] >= best[:, None]), high - 2)
+                cost, joint = np.take_along_axis(cost, after, axis=1), np.take_along_axis(joint, after, axis=1)
+                cost[:, -1] = np.inf
+                for k in (np.maximum(best - 1, 0), np.minimum(best, high - 2)):
+                    cost[n, k], joint[n, k] = self._pairs(rows[n, k], rows[n, k + 1])
+            sizes = (done < self.none).sum(axis=1).tolist()
+            widths = np.append(self.width, 0)[done]
+            data, row = np.stack([done, widths], axis=2).astype("<u4").tobytes(), high * 8
+            for k, (stretch, size) in enumerate(zip(own, sizes)):
+                if size:
+                    yield stretch, data[k * row : k * row + size * 8]
+
+
+class Remembered:
+    """Pieces of each stretch of text: pairs of id and bytes, as little-endian 32-bit integers."""
 
-    def __missing__(self, stretch: str) -> tuple[bytes, bytes]:
-        model, ids, widths = self.model, [], []
-        for piece in model.merged(stretch):
-            own = model.numbered(piece)
-            ids += own
-            widths += [1] * len(own) if len(own) > 1 else [len(piece.replace(SPACE, " ").encode())]
-        self[stretch] = out = struct.pack(f"<{len(ids)}I", *ids), struct.pack(f"<{len(ids)}I", *widths)
-        return out
+    def __init__(self, model: PieceModel) -> None:
+        self.model, self.merger = model, Merger(model)
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _alone(self, stretch: str) -> bytes:
+        out = []
+        for piece in self.model.merged(stretch):
+            ids = self.model.numbered(piece)
+            widths = [1] * len(ids) if len(ids) > 1 else [len(piece.replace(SPACE, " ").encode())]
+            out += [x for pair in zip(ids, widths) for x in pair]
+        return struct.pack(f"<{len(out)}I", *out)
+
+    def covering(self, stretches: set[str]) -> dict[str, bytes]:
+        """What is known, with all of ``stretches``."""
+        if len(self.recent) > REMEMBERED:
+            self.older, self.recent = self.recent, {}
+        recent, older = self.recent, self.older
+        new = [s for s in stretches if s not in recent]
+        recent.update((s, older[s]) for s in new if s in older)
+        recent.update(self.merger.merged([s for s in new if s not in older]))
+        recent.update([(s, self._alone(s)) for s in new if s not in recent])
+        return recent
 
 
 def _spans(model: PieceModel, text: str) -> tuple[list[int], list[int], list[int]]:
@@ -200,71 +293,52 @@ def _spans(model: PieceModel, text: str) -> tuple[list[int], list[int], list[int
     return ids, starts, ends
 
 
-def _aligned(known: Remembered, text: str) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """What ``_spans`` gives, from remembered stretches where characters map to themselves."""
+def _aligned(known: Remembered, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """What ``_spans`` gives of each text, from remembered stretches where characters map to themselves."""
     model = known.model
-    whole = None if SPACE in text or SPACE not in model.ids else model.quick(text)
-    if whole is None:
-        ids, starts, ends = _spans(model, text)
-        return struct.pack(f"<{len(ids)}I", *ids), np.array(starts, np.int32), np.array(ends, np.int32)
-    found = [known[x] for x in model.stretch.findall(whole)]
-    widths = np.frombuffer(b"".join([w for _, w in found]), "<i4").copy()
-    if model.prefix and len(widths):
-        widths[0] -= 1  # the space put before the text has no bytes there
-    ends = np.cumsum(widths, dtype=np.int32)
-    return b"".join([i for i, _ in found]), ends - widths, ends
-
-
-def _lists(rows: list[np.ndarray]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows), pa.int32()))
-
-
-def _encoded(data: bytes, spans: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    wholes = [None if SPACE in t or SPACE not in model.ids else model.quick(t) for t in texts]
+    cut = [None if w is None else model.stretch.findall(w) for w in wholes]
+    pieces = known.covering(set().union(*(c for c in cut if c)))
+    for text, own in zip(texts, cut):
+        if own is None:
+            yield tuple(np.array(x, "<u4") for x in _spans(model, text))
+            continue
+        found = np.frombuffer(b"".join([pieces[x] for x in own]), "<u4").reshape(-1, 2)
+        widths = found[:, 1].copy()
+        if model.prefix and len(widths):
+            widths[0] -= 1  # the space put before the text has no bytes there
+        ends = np.cumsum(widths, dtype="<u4")
+        yield found[:, 0], ends - widths, ends
+
+
+def _encoded(data: bytes, decoded: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(data)
         known = Remembered(model)
-        begin, end = struct.pack("<I", model.begin), struct.pack("<I", model.end)
-        find = model.stretch.findall
-        for batch in batches:
-            for part in text_slices(batch, 1, SLICE_BYTES):
-                texts = [x or "" for x in part.column(1).to_pylist()]
-                columns = [part.column(0)]
-                if spans:
-                    found = []
-                    for text in texts:
-                        found.append(_aligned(known, text))
-                        if len(known) > REMEMBERED:
-                            known.clear()
-                    columns.append(pa.array([begin + i + end for i, _, _ in found], pa.binary()))
-                    columns += [_lists([x[k] for x in found]) for k in (1, 2)]
-                    yield pa.record_batch(columns, ["id", "ids", "starts", "ends"])
-                    continue
-                ids = []
-                for text in texts:
-                    whole = model.quick(text)
-                    if whole is None:
-                        whole = model.normalized(text)[0]
-                    ids.append(b"".join([begin, *[known[x][0] for x in find(whole)], end]))
-                    if len(known) > REMEMBERED:
-                        known.clear()
-                yield pa.record_batch([*columns, pa.array(ids, pa.binary())], ["id", "ids"])
+        for part in (part for whole in batches for part in text_slices(whole, 1, SLICE_BYTES)):
+            rows = []
+            for ids, starts, ends in _aligned(known, [x or "" for x in part.column(1).to_pylist()]):
+                ids = np.concatenate(([model.begin], ids, [model.end])).astype("<u4")
+                rows.append((ids.tobytes(), starts.tobytes(), ends.tobytes(), *([model.decoded(ids)] if decoded else [])))
+            columns = [pa.array(c, pa.string() if k == 3 else pa.binary()) for k, c in enumerate(zip(*rows))]
+            yield pa.record_batch([part.column(0), *columns], ["id", "ids", "starts", "ends", "decoded"][: len(columns) + 1])
 
     return run
 
 
-def encode(df: DataFrame, model_file: str, id: str = "doc_id", text: str = "text", spans: bool = True) -> DataFrame:
+def encode(df: DataFrame, model_file: str, id: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
     """Encode whole texts, with begin and end ids, as the sentencepiece library does.
 
-    Returns ``id`` and ``ids`` (little-endian unsigned 32-bit integers); with
-    ``spans`` also ``starts`` and ``ends``, the UTF-8 bytes of the text that each
-    piece between the begin and end ids stands for.  A null text is an empty one
-    and gives the two ids alone.  ``model_file`` is read where the job starts.
+    Returns ``id``, ``ids``, and ``starts`` and ``ends``, the UTF-8 bytes of the
+    text that each piece between the begin and end ids stands for; all three are
+    little-endian unsigned 32-bit integers.  ``decoded`` adds the text that the ids
+    stand for, as ``decode`` gives it.  A null text is an empty one and gives the
+    two ids alone.  ``model_file`` is read where the job starts.
     """
-    schema = "id {}, ids binary" + (", starts array<int>, ends array<int>" if spans else "")
     kind = df.schema[id].dataType.simpleString()
+    schema = f"id {kind}, ids binary, starts binary, ends binary" + (", decoded string" if decoded else "")
     rows = df.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(_encoded(Path(model_file).read_bytes(), spans), schema.format(kind)).withColumnRenamed("id", id)
+    return rows.mapInArrow(_encoded(Path(model_file).read_bytes(), decoded), schema).withColumnRenamed("id", id)
 
 
 def decode(df: DataFrame, model_file: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
@@ -275,19 +349,9 @@ def decode(df: DataFrame, model_file: str, ids: str = "ids", into: str = "decode
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(data)
-        surface, spaced, control = model.surface.__getitem__, model.spaced, {k for k, x in enumerate(model.surface) if not x}
         for batch in (part for whole in batches for part in text_slices(whole, columns.index(ids), SLICE_BYTES)):
-            texts = []
-            for value in batch.column(columns.index(ids)):
-                value = value.as_py()
-                if value is None:
-                    texts.append(None)
-                    continue
-                own = np.frombuffer(value, "<u4").tolist()
-                first = next((k for k in own if k not in control), None)
-                whole = b"".join(map(surface, own))
-                cut = first is not None and spaced[first] and (model.prefix or model.squeeze)
-                texts.append((whole[1:] if cut else whole).decode(errors="replace"))
+            values = batch.column(columns.index(ids)).to_pylist()
+            texts = [None if v is None else model.decoded(np.frombuffer(v, "<u4")) for v in values]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*columns, into])
 
     return df.select(*columns).mapInArrow(run, schema)

@@ -40,16 +40,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids, of the text they decode to and of the bytes where pieces start and end."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = pieces.encode(spark.read.parquet(f"{data_dir}/documents.parquet"), model)
-    digests = [F.sha2(F.concat_ws(",", F.col(c).cast("array<string>")), 256).alias(f"{c}_sha256") for c in ("starts", "ends")]
-    encoded = encoded.select("doc_id", "ids", *digests)
-    return pieces.decode(encoded, model).select(
+    return pieces.encode(spark.read.parquet(f"{data_dir}/documents.parquet"), model, decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-        "starts_sha256",
-        "ends_sha256",
+        F.sha2("starts", 256).alias("starts_sha256"),
+        F.sha2("ends", 256).alias("ends_sha256"),
     )
 
 

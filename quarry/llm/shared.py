@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from quarry.operators.graphs import connected_components
@@ -98,7 +99,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def text_slices(batch: pa.RecordBatch, column: int, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the texts of a slice stay near ``most_bytes`` together; one longer text stands alone."""
-    sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0), dtype=np.int64)
+    sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
     start, total = 0, 0
     for k, size in enumerate(sizes.tolist()):
         if k > start and total + size > most_bytes:

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from quarry.llm.shared import staged
@@ -208,7 +209,7 @@ def _rewritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 position += 1
             insert()
         columns = [pa.array([x[k] for x in out], t) for k, t in enumerate([pa.int64(), pa.int64(), pa.string(), pa.string()])]
-        texts = pa.compute.fill_null(batch.column(3).take(pa.array([x[4] for x in out], pa.int64())), "")
+        texts = pc.fill_null(batch.column(3).take(pa.array([x[4] for x in out], pa.int64())), "")
         yield pa.record_batch([*columns, texts], names)
 
 
