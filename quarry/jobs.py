@@ -13,13 +13,14 @@ from quarry.plans import (
     names,
     order_lines,
     readings,
+    sales,
     staff,
     students,
     survey,
     uploads,
     wine,
 )
-from quarry.streaming import order_revenue, reading_streaks, scoring
+from quarry.streaming import order_revenue, reading_streaks, scoring, visits
 from quarry.streaming import uploads as upload_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -129,4 +130,19 @@ JOBS: dict[str, Job] = {
     "prediction_input_drift": wine.prediction_input_drift,
     "score_prediction_requests": wine.score_prediction_requests,
     "stream_score_prediction_requests": scoring.stream_score_prediction_requests,
+    # sales, visits and checks
+    "stream_user_sessions": visits.stream_user_sessions,
+    "stream_signups_without_purchase": visits.stream_signups_without_purchase,
+    "purchases_with_last_view": events.purchases_with_last_view,
+    "clicks_before_purchase": events.clicks_before_purchase,
+    "significant_value_changes": events.significant_value_changes,
+    "active_users_by_period": events.active_users_by_period,
+    "kitchen_load_at_order": sales.kitchen_load_at_order,
+    "revenue_subtotals": sales.revenue_subtotals,
+    "frequent_menu_combinations": sales.frequent_menu_combinations,
+    "custom_aggregate_per_item": sales.custom_aggregate_per_item,
+    "unit_price_revenue": sales.unit_price_revenue,
+    "publish_name_counts": names.publish_name_counts,
+    "broken_references": staff.broken_references,
+    "wine_feature_set_comparison": wine.wine_feature_set_comparison,
 }

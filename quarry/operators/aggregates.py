@@ -69,6 +69,18 @@ def aggregate(df: DataFrame, aggs: Mapping[str, tuple[str, str]]) -> DataFrame:
     return df.agg(*[_AGGS[fn](col).alias(out) for out, (fn, col) in aggs.items()])
 
 
+def subtotals(df: DataFrame, keys: Mapping[str, str], sums: Sequence[str]) -> DataFrame:
+    """Sums for every combination of keys kept apart or totalled, from single groups to the grand total.
+
+    ``keys`` maps each key to the name of its flag, true where the key is
+    totalled, which tells a subtotal from the group of a NULL key.  Rows are added
+    up by all keys first, so only those groups are repeated for each level.
+    """
+    groups = df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+    flags = [(F.grouping(k) == 1).alias(flag) for k, flag in keys.items()]
+    return groups.cube(*keys).agg(*flags, *[F.sum(c).alias(c) for c in sums])
+
+
 def sum_product(df: DataFrame, a: str, b: str, out: str = "total") -> DataFrame:
     """Sum of ``a * b`` (revenue from price and quantity); 0 for no rows."""
     return df.agg(F.coalesce(F.sum(F.col(a) * F.col(b)), F.lit(0)).alias(out))

@@ -136,9 +136,9 @@ def max_contiguous_sum(
 
 def merge_intervals(
     df: DataFrame, key: Keys, start: str, end: str, out_start: str = "span_start", out_end: str = "span_end",
-    count: str = "events", chunk_rows: int = CHUNK_ROWS,
+    count: str = "events", chunk_rows: int = CHUNK_ROWS, sums: Sequence[str] = (),
 ) -> DataFrame:
-    """Merge overlapping or touching closed intervals per key into maximal spans.
+    """Merge overlapping or touching closed intervals per key into maximal spans, adding up the columns ``sums``.
 
     Sorted by start, a row opens a new span when its start is after every
     earlier end; each row belongs to the span of the latest opening row at or
@@ -149,7 +149,7 @@ def merge_intervals(
 
     keys = _keys(key)
     rows = df.where(F.col(start).isNotNull() & F.col(end).isNotNull()).select(
-        *keys, start, end, F.monotonically_increasing_id().alias("_tb")
+        *keys, start, end, *sums, F.monotonically_increasing_id().alias("_tb")
     )
     # the tiebreak lets range buckets split many identical intervals; their order does not matter
     ordered = with_row_index(rows, [start, end, "_tb"], name="_pos", partition_by=keys, start=1).drop("_tb")
@@ -169,7 +169,7 @@ def merge_intervals(
         "_span", F.coalesce(F.col("_lopen"), F.col("_popen"))
     )
     return spans.groupBy(*keys, "_span").agg(
-        F.min(start).alias(out_start), F.max(end).alias(out_end), F.count(F.lit(1)).alias(count)
+        F.min(start).alias(out_start), F.max(end).alias(out_end), F.count(F.lit(1)).alias(count), *(F.sum(c).alias(c) for c in sums)
     ).drop("_span")
 
 

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from quarry.operators import sequences as seq
 from quarry.operators.graphs import count_islands
-from quarry.sources.tables import read_table
+from quarry.operators.custom import register_significant_changes
+from quarry.operators.sketches import distinct_in_days, distinct_sketches
+from quarry.operators.temporal import asof_join, interval_join
+from quarry.session import run_dir
+from quarry.sources.tables import read_table, replace_parts
 
 SEQUENCE_ORDER = ["ts", "event_id", "event_type", "value", "props"]
 
@@ -42,6 +46,11 @@ def event_sequences(spark: SparkSession, data_dir: str, required: str, *others:
     return seq.positions(kept, "user_id", SEQUENCE_ORDER, keep=[required, *others])
 
 
+def known_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct events that have a user, a time and a type."""
+    return read_table(spark, data_dir, "events").distinct().dropna(subset=["user_id", "ts", "event_type"])
+
+
 def cents(col: str = "value"):
     """Amount in whole cents, rounded half away from zero."""
     return F.round(F.col(col) * 100).cast("long")
@@ -263,3 +272,92 @@ def purchase_day_islands(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("islands", F.lit(0)).cast("long").alias("islands"),
         F.coalesce("largest", F.lit(0)).cast("long").alias("largest"),
     )
+
+
+_KNOWN_SQL = "SELECT DISTINCT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL AND event_type IS NOT NULL"
+
+PURCHASES_WITH_LAST_VIEW_SQL = f"""
+WITH e AS ({_KNOWN_SQL}),
+p AS (SELECT * FROM e WHERE event_type = 'purchase'),
+m AS (SELECT p.*, max({{'ts': v.ts, 'id': v.event_id}}) AS seen
+      FROM p LEFT JOIN e v ON v.event_type = 'view' AND v.user_id = p.user_id AND v.ts < p.ts GROUP BY ALL)
+SELECT event_id AS purchase_id, user_id, ts AS purchased_at, value, seen.id AS view_id, seen.ts AS viewed_at FROM m
+"""
+
+
+def purchases_with_last_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase with the last thing that its user viewed before it, however long ago."""
+    events = known_events(spark, data_dir)
+    purchases = events.where("event_type = 'purchase'").select(
+        F.col("event_id").alias("purchase_id"), "user_id", F.col("ts").alias("purchased_at"), "value"
+    )
+    views = events.where("event_type = 'view'").select("user_id", F.col("event_id").alias("view_id"), F.col("ts").alias("viewed_at"))
+    return asof_join(purchases, views, ["user_id"], "purchased_at", "viewed_at", ties=["view_id"])
+
+
+CLICKS_BEFORE_PURCHASE_SQL = f"""
+WITH e AS ({_KNOWN_SQL})
+SELECT p.user_id, p.event_id AS purchase_id, p.ts AS purchased_at, c.event_id AS click_id, c.ts AS clicked_at
+FROM e p JOIN e c ON c.user_id = p.user_id AND c.ts >= p.ts - INTERVAL 6 HOURS AND c.ts < p.ts
+WHERE p.event_type = 'purchase' AND c.event_type = 'click'
+"""
+
+
+def clicks_before_purchase(spark: SparkSession, data_dir: str, hours: int = 6) -> DataFrame:
+    """Every click in the ``hours`` before a purchase of the same user, to see which clicks lead to sales."""
+    events = known_events(spark, data_dir)
+    purchases = events.where("event_type = 'purchase'").select(
+        "user_id", F.col("event_id").alias("purchase_id"), F.col("ts").alias("purchased_at")
+    )
+    clicks = events.where("event_type = 'click'").select("user_id", F.col("event_id").alias("click_id"), F.col("ts").alias("clicked_at"))
+    start = F.col("purchased_at") - F.make_dt_interval(hours=F.lit(hours))
+    return interval_join(purchases, clicks, ["user_id"], start, F.col("purchased_at"), "clicked_at", hours * 3600)
+
+
+# Least change of a value, in cents, that is worth keeping.
+LEAST_CHANGE_CENTS = 2000
+
+
+def significant_value_changes(spark: SparkSession, data_dir: str, least_cents: int = LEAST_CHANGE_CENTS) -> DataFrame:
+    """Each user's first value, and every later one that lies at least ``least_cents`` from the last one kept.
+
+    Runs as a table function in SQL, on the events divided by user and in order.
+    """
+    register_significant_changes(spark, "significant_changes", "user_id BIGINT, pos BIGINT, ts TIMESTAMP_NTZ, cents BIGINT", "cents")
+    values = event_sequences(spark, data_dir, "value", "ts").select("user_id", "pos", "ts", cents().alias("cents"))
+    return spark.sql(
+        f"SELECT * FROM significant_changes(TABLE({{values}}) PARTITION BY user_id ORDER BY (pos), {int(least_cents)})", values=values
+    )
+
+
+SUMMARY_SCHEMA = "sketch BINARY, day DATE"
+PERIODS = (1, 7, 30)
+
+ACTIVE_USERS_BY_PERIOD_EXACT_SQL = """
+WITH e AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+d AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM e)
+SELECT d.day, count(DISTINCT user_id) FILTER (e.day = d.day) AS users_1d, count(DISTINCT user_id) FILTER (e.day > d.day - 7) AS users_7d,
+       count(DISTINCT user_id) AS users_30d
+FROM d LEFT JOIN e ON e.day <= d.day AND e.day > d.day - 30 GROUP BY d.day
+"""
+
+
+def store_daily_users(events: DataFrame, summaries: str) -> None:
+    """Store one small summary of active users for each day of ``events``, in place of earlier ones of those days."""
+    replace_parts(distinct_sketches(events.withColumn("day", F.to_date("ts")), "day", "user_id"), summaries, "day")
+
+
+def active_users(spark: SparkSession, summaries: str, periods: tuple[int, ...] = PERIODS) -> DataFrame:
+    """About how many users were active in the periods that end with each day, from stored summaries alone."""
+    stored = spark.read.schema(SUMMARY_SCHEMA).parquet(summaries)
+    ends = stored.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    days = ends.select(F.explode(F.sequence("first", "last")).alias("day"))
+    counts = distinct_in_days(stored, days, periods)
+    return counts.select("day", *[F.col(f"last_{n}").alias(f"users_{n}d") for n in periods])
+
+
+def active_users_by_period(spark: SparkSession, data_dir: str, summaries: str | None = None) -> DataFrame:
+    """Users active in the day, week and month up to each date, with an error of a few percent at most."""
+    summaries = summaries or f"{run_dir(spark, 'active_users')}/summaries"
+    store_daily_users(read_table(spark, data_dir, "events"), summaries)
+    return active_users(spark, summaries)

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import aggregates as agg
-from quarry.operators.columns import rows_at_statistic
+from quarry.operators.columns import drop_columns, rows_at_statistic
 from quarry.operators.keyjoin import join_on_keys
 from quarry.operators.ordering import with_row_index
 from quarry.session import run_dir
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, replace_parts
 
 TABLE = "name_counts"
 
@@ -165,3 +165,19 @@ def yearly_name_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         *group, "name", "births", "rank", F.try_divide(F.col("births").cast("double"), F.col("_all")).alias("share"),
         "previous_rank", (F.col("previous_rank") - F.col("rank")).alias("moved"),
     )
+
+
+PUBLISH_NAME_COUNTS_SQL = "SELECT name, year, gender, state, births FROM name_counts"
+PUBLISHED_SCHEMA = "name STRING, gender STRING, state STRING, births BIGINT, year BIGINT"
+
+
+def publish_counts(counts: DataFrame, table: str) -> None:
+    """Add ``counts`` to the published table without the export's index columns; a year that it holds replaces that year."""
+    replace_parts(drop_columns(counts, ["row_no", "id"]), table, "year")
+
+
+def publish_name_counts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Publish the name counts by year and read them back; a second run or a new delivery of a year doubles nothing."""
+    table = table or f"{run_dir(spark, 'publish_name_counts')}/name_counts"
+    publish_counts(name_counts(spark, data_dir), table)
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(table).select("name", "year", "gender", "state", "births")

@@ -170,3 +170,35 @@ def contacts_union(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("staff").alias("source"), F.col("id").alias("contact_id"), "name"
     )
     return concat_rows(people, staff).select("source", "contact_id", "name", "email")
+
+
+#: Table and column that refer, and table and key that they refer to.
+REFERENCES = [
+    ("staff", "manager_id", "staff", "id"),
+    ("staff", "department_id", "departments", "id"),
+    ("addresses", "person_id", "people", "person_id"),
+]
+
+BROKEN_REFERENCES_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}.{column}' AS reference, count(*)::BIGINT AS rows, (count(*) FILTER ({column} IS NULL))::BIGINT AS empty,
+    (count({column}) FILTER ({column} NOT IN (SELECT {key} FROM {target} WHERE {key} IS NOT NULL)))::BIGINT AS broken,
+    (count(DISTINCT {column}) FILTER ({column} NOT IN (SELECT {key} FROM {target} WHERE {key} IS NOT NULL)))::BIGINT AS broken_keys
+    FROM {table}"""
+    for table, column, target, key in REFERENCES
+)
+
+
+def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows point to a manager, department or person that doesn't exist, and to how many different ones.
+
+    Rows are counted by the value they refer to first, so the join sees each value once.
+    """
+    reports = []
+    for table, column, target, key in REFERENCES:
+        values = read_table(spark, data_dir, table).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        keys = read_table(spark, data_dir, target).select(F.col(key).alias("value"))
+        broken = anti_join(values.where("value is not null"), keys, ["value"])
+        totals = values.agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("empty"))
+        totals = totals.join(broken.agg(F.sum("n").alias("broken"), F.count("value").alias("broken_keys")))  # one row each
+        reports.append(totals.fillna(0).select(F.lit(f"{table}.{column}").alias("reference"), "rows", "empty", "broken", "broken_keys"))
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])

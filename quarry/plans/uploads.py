@@ -17,6 +17,7 @@ from quarry.operators.keyjoin import join_on_keys
 from quarry.operators.ordering import with_row_index
 from quarry.session import run_dir
 from quarry.sources import filestore
+from quarry.sources import folder as file_folder
 from quarry.sources.tables import read_table
 
 UPLOADS_SCHEMA = (
@@ -109,3 +110,10 @@ def stored_file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         "upload_id", "name", "version", F.col("received_at").alias("stored_at"), "replaced_at", "size",
         F.coalesce(F.col("digest") != F.col("_before"), F.lit(True)).alias("changed"),
     )
+
+
+def file_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every regular file directly in ``folder`` with its size and the SHA-256 of its content."""
+    file_folder.register(spark)
+    files = spark.read.format("file_folder").option("contents", "true").load(folder)
+    return files.select("name", "size", F.sha2("content", 256).alias("sha256"))

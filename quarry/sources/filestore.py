@@ -13,7 +13,7 @@ The store is the latest index joined to the content on the (unique) upload
 id.  Listing reads only the index; fetching reads content only for the names
 it finds.  This replaces a folder of loose files, which does not scale to
 millions of names and cannot be written by Spark as a unit.  ``list_files``
-lists a real folder of files through Spark's ``binaryFile`` source without
+lists a real folder of files through a data source of its own, without
 reading contents.
 """
 
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import case_when, file_extension, safe_filename
 from quarry.operators.windows import dedup_keep_first
+from quarry.sources import folder as file_folder
 from quarry.sources import fs, snapshots
 
 # File types accepted for upload (lower-cased extensions).
@@ -159,14 +160,7 @@ def fetch_files(spark: SparkSession, store: str, requests: DataFrame, requested:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Regular files directly in ``folder``: ``path, name, size, modified`` (contents are not read).
 
-    Unlike a plain directory listing, Spark's file listing skips names
-    starting with ``_`` or ``.``, and the ``binaryFile`` source skips empty
-    files.
+    Empty files and names that start with ``_`` or ``.`` are listed as well.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder)
-    return files.select(
-        "path",
-        F.element_at(F.split("path", "/"), -1).alias("name"),
-        F.col("length").alias("size"),
-        F.col("modificationTime").alias("modified"),
-    )
+    file_folder.register(spark)
+    return spark.read.format("file_folder").load(folder)

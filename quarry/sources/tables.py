@@ -42,3 +42,13 @@ def with_file_position(df: DataFrame, file_col: str = "file_path", row_col: str
     other transformation.
     """
     return df.withColumn(file_col, F.col("_metadata.file_path")).withColumn(row_col, F.col("_metadata.row_index"))
+
+
+def replace_parts(df: DataFrame, path: str, part: str) -> None:
+    """Write ``df`` to the table at ``path``, kept in a folder for each value of ``part``.
+
+    Parts that ``df`` has rows of are replaced as a whole; all others stay as they
+    are, untouched.  Rows of a large part are spread over several files.
+    """
+    others = [c for c in df.columns if c != part]
+    df.repartitionByRange(part, *others).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)

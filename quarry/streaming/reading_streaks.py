@@ -1,25 +1,23 @@
-"""Streaks of equal readings at consecutive ids, kept current while readings arrive in id order.
+"""Streaks of equal readings at consecutive ids, kept current while readings arrive in any order.
 
-Each micro-batch writes the streaks that ended in it, and the run of readings
-at its end, which the next batch may continue.  Its cost follows the batch.
-Versions are numbered by batch, so a replayed batch replaces what it wrote, and
-a restart neither loses nor repeats readings.
+Each micro-batch writes its long streaks, and the runs that readings of other
+batches may continue.  Those are put together when the table is read.  Versions are
+numbered by batch, so a replayed batch replaces what it wrote, and a restart
+neither loses nor repeats readings.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.sequences import merge_intervals
 from quarry.session import run_dir
-from quarry.sources import snapshots
+from quarry.streaming.pieces import add_pieces, read_pieces
 from quarry.streaming.sources import ONCE_THROUGH, table_stream
 
 READINGS_SCHEMA = "id BIGINT, num BIGINT"
-RUN_SCHEMA = "first_id BIGINT, last_id BIGINT, num BIGINT, length BIGINT"
-RUN = ["first_id", "last_id", "num", "length"]
-STREAK_SCHEMA = f"{RUN_SCHEMA}, last BOOLEAN"
+RUN_SCHEMA = "first_id BIGINT, last_id BIGINT, num BIGINT"
 LEAST = 3
 # Consecutive ids that one task looks at together.
 BLOCK_IDS = 100_000
@@ -32,62 +30,40 @@ FROM g GROUP BY num, run HAVING count(*) >= {LEAST}
 """
 
 
-def runs(readings: DataFrame, before: DataFrame, block_ids: int = BLOCK_IDS) -> DataFrame:
-    """Longest runs of one number at consecutive ids, continuing the runs in ``before``.
+def runs(readings: DataFrame, block_ids: int = BLOCK_IDS) -> DataFrame:
+    """Runs of one number at consecutive ids that are streaks already or may still grow.
 
-    Runs are found within blocks of ids.  Only those that touch the edge of a
-    block, two a block at most, are then put together across blocks, so one
-    number may fill the whole input.  A null number belongs to no run.
+    Runs are found within blocks of ids, so one number may fill the whole input.
+    A run may grow where the next id wasn't among ``readings`` or lies in another
+    block.  A null number belongs to no run but ends one.
     """
-    rows = readings.where("id IS NOT NULL AND num IS NOT NULL").select("id", "num").distinct()
-    block = F.floor(F.col("id") / block_ids)
-    place = F.row_number().over(Window.partitionBy("block", "num").orderBy("id"))
-    pieces = (
-        rows.withColumn("block", block)
-        .withColumn("run", F.col("id") - place)
-        .groupBy("block", "num", "run")
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count(F.lit(1)).alias("length"))
-        .select(*RUN)
+    rows = readings.where("id IS NOT NULL").select("id", "num").distinct().withColumn("block", F.floor(F.col("id") / block_ids))
+    in_block = Window.partitionBy("block").orderBy("id")
+    before, after = F.lag("id").over(in_block), F.lead("id").over(in_block)
+    rows = rows.select(
+        "*",
+        F.coalesce(before != F.col("id") - 1, F.lit(True)).alias("open_before"),
+        F.coalesce(after != F.col("id") + 1, F.lit(True)).alias("open_after"),
+        F.lag("num").over(in_block).eqNullSafe(F.col("num")).alias("same"),
     )
-    ends = before.select((F.col("last_id") + 1).alias("first_id"), F.lit(True).alias("continues"))
-    pieces = pieces.join(F.broadcast(ends), "first_id", "left")
-    edge = (F.pmod("first_id", F.lit(block_ids)) == 0) | (F.pmod(F.col("last_id") + 1, F.lit(block_ids)) == 0)
-    edge |= F.col("continues").isNotNull()
-    in_order = Window.partitionBy("num").orderBy("first_id")
-    new = F.coalesce(F.lag("last_id").over(in_order) + 1 != F.col("first_id"), F.lit(True))
-    joined = (
-        pieces.where(edge).select(*RUN).unionByName(before)
-        .withColumn("new", new.cast("int"))
-        .withColumn("run", F.sum("new").over(in_order))
-        .groupBy("num", "run")
-        .agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"), F.sum("length").alias("length"))
+    starts = (F.col("open_before") | ~F.col("same")).cast("int")
+    found = rows.withColumn("run", F.sum(starts).over(in_block)).where("num IS NOT NULL").groupBy("block", "run").agg(
+        F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.first("num").alias("num"),
+        F.bool_or(F.col("open_before") | F.col("open_after")).alias("grows"),
     )
-    return pieces.where(~edge).select(*RUN).unionByName(joined.select(*RUN))
+    return found.where(F.col("grows") | (F.col("last_id") - F.col("first_id") + 1 >= LEAST)).select("first_id", "last_id", "num")
 
 
-def extend_streaks(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
-    """Write version ``batch_id`` of the streaks under ``root``: those that ended, and the last run.
+def joined_runs(pieces: DataFrame) -> DataFrame:
+    """Runs of the same number that touch or overlap become one."""
+    until = pieces.withColumn("until", F.col("last_id") + 1)
+    whole = merge_intervals(until, "num", "first_id", "until", "first_id", "until", count="pieces")
+    return whole.select("first_id", (F.col("until") - 1).alias("last_id"), "num")
 
-    Raises an error when readings arrive behind the last run of earlier batches.
-    """
-    version = snapshots.latest_version(spark, root, below=batch_id)
-    before = []
-    if version is not None:
-        stored = spark.read.schema(STREAK_SCHEMA).parquet(snapshots.version_path(root, version))
-        before = [tuple(r) for r in stored.where("last").select(*RUN).collect()]  # one row at most
-    found = runs(batch, spark.createDataFrame(before, RUN_SCHEMA)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        start, end = before[0][:2] if before else (None, None)
-        behind = F.when((F.col("first_id") <= F.lit(end)) & (F.col("first_id") != F.lit(start)), F.col("first_id"))
-        late, last = found.agg(F.min(behind), F.max("last_id")).first()
-        if late is not None:
-            raise ValueError(f"reading {late} arrived after reading {end}; readings must arrive in id order")
-        marked = found.withColumn("last", F.col("last_id") == F.lit(last).cast("long"))
-        marked.where((F.col("length") >= LEAST) | F.col("last")).write.mode("overwrite").parquet(
-            snapshots.version_path(root, batch_id)
-        )
-    finally:
-        found.unpersist()
+
+def extend_streaks(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+    """Add the runs of ``batch`` to the table under ``root`` as version ``batch_id``."""
+    add_pieces(spark, root, runs(batch), RUN_SCHEMA, joined_runs, batch_id)
 
 
 def watch_streaks(readings: DataFrame, root: str, checkpoint: str, trigger: dict = ONCE_THROUGH):
@@ -103,14 +79,9 @@ def watch_streaks(readings: DataFrame, root: str, checkpoint: str, trigger: dict
 
 
 def read_streaks(spark: SparkSession, root: str) -> DataFrame:
-    """All streaks so far; the one that the last reading belongs to counts with its present length."""
-    complete = snapshots.versions(spark, root)
-    if not complete:
-        return spark.createDataFrame([], RUN_SCHEMA)
-    folders = [snapshots.version_path(root, v) for v in complete]
-    stored = spark.read.schema(f"{STREAK_SCHEMA}, v INT").option("basePath", root).parquet(*folders)
-    current = ~F.col("last") | (F.col("v") == complete[-1])
-    return stored.where(current & (F.col("length") >= LEAST)).select(*RUN)
+    """All streaks so far; one that may still grow counts with its present length."""
+    length = F.col("last_id") - F.col("first_id") + 1
+    return read_pieces(spark, root, RUN_SCHEMA, joined_runs).withColumn("length", length).where(F.col("length") >= LEAST)
 
 
 def stream_reading_streaks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,11 +3,12 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import uploads as batch_uploads
 from quarry.plans import wine
 from quarry.sources import filestore, snapshots
-from quarry.streaming import order_revenue, reading_streaks, scoring
+from quarry.streaming import order_revenue, reading_streaks, scoring, visits
 from quarry.streaming import uploads as upload_stream
 from quarry.streaming.sources import table_stream
 from tests.oracle import assert_same, spark_rows
@@ -42,7 +43,7 @@ def test_upload_stream_survives_restart(spark, table_dir, tmp_path):
     for batch in (paths[:2], paths[2:]):
         for p in batch:
             os.link(p, staged / os.path.basename(p))
-        source = table_stream(spark, str(staged), "uploads", upload_stream.UPLOADS_SCHEMA)
+        source = table_stream(spark, str(staged), "uploads", upload_stream.UPLOADS_SCHEMA, files_per_batch=1)
         query = upload_stream.ingest_upload_stream(source, f"{out}/store", f"{out}/quarantine", f"{out}/checkpoint")
         query.awaitTermination()
     assert snapshots.versions(spark, f"{out}/store/index") == [1, 2, 3, 4]
@@ -67,7 +68,7 @@ def test_hourly_revenue_stream_restart_and_split_copies(spark, table_dir, tmp_pa
     for batch in (paths[:3], paths[3:7], paths[7:]):
         for p in batch:
             os.link(p, staged / os.path.basename(p))
-        source = table_stream(spark, str(staged), "order_lines", order_revenue.ORDER_LINES_SCHEMA)
+        source = table_stream(spark, str(staged), "order_lines", order_revenue.ORDER_LINES_SCHEMA, files_per_batch=1)
         query = order_revenue.maintain_hourly_revenue(source, str(out), f"{out}/checkpoint")
         query.awaitTermination()
     assert snapshots.versions(spark, f"{out}/hourly") == list(range(9))
@@ -130,7 +131,7 @@ def test_scoring_stream_survives_restart_with_split_copies(spark, sf001, tmp_pat
     for batch in (paths[:3], paths[3:]):
         for p in batch:
             os.link(p, staged / os.path.basename(p))
-        source = table_stream(spark, str(staged), "prediction_requests", scoring.REQUESTS_SCHEMA)
+        source = table_stream(spark, str(staged), "prediction_requests", scoring.REQUESTS_SCHEMA, files_per_batch=1)
         query = scoring.score_request_stream(source, model, wine.MODEL_FEATURES, str(out), f"{out}/checkpoint", 4)
         query.awaitTermination()
     streamed = scoring.read_scored(spark, str(out))
@@ -152,29 +153,60 @@ def test_reading_streaks_survive_restarts(spark, sf001, tmp_path):
     for batch in (paths[:1], paths[1:4], paths[4:]):
         for p in batch:
             os.link(p, arrived / os.path.basename(p))
-        source = table_stream(spark, str(arrived), "readings", reading_streaks.READINGS_SCHEMA)
+        source = table_stream(spark, str(arrived), "readings", reading_streaks.READINGS_SCHEMA, files_per_batch=1)
         reading_streaks.watch_streaks(source, f"{out}/streaks", f"{out}/checkpoint").awaitTermination()
     assert snapshots.versions(spark, f"{out}/streaks") == list(range(6))
     assert_same(reading_streaks.read_streaks(spark, f"{out}/streaks"), reading_streaks.STREAM_READING_STREAKS_SQL, sf001)
 
 
 def test_a_streak_in_several_pieces_is_one(spark, tmp_path):
-    # made-up readings: 7 at ids 1 to 4 in three batches, a replayed batch, a gap, a null, and an open end
+    # made-up readings: 7 at ids 1 to 4 in three batches, a gap, a null, and an open end
     batches = [[(1, 7), (2, 7)], [(3, 7)], [(4, 7), (6, 7), (7, 7), (8, None), (9, 7)], [], [(10, 7), (11, 7)]]
-    root = str(tmp_path / "streaks")
-
-    def send(k):
-        reading_streaks.extend_streaks(spark, root, spark.createDataFrame(batches[k], reading_streaks.READINGS_SCHEMA), k)
-
-    for k in (0, 1, 1, 2, 3, 4, 4):
-        send(k)
-    assert spark_rows(reading_streaks.read_streaks(spark, root)) == [(1, 4, 7, 4), (9, 11, 7, 3)]
-    with pytest.raises(ValueError, match="id order"):
-        reading_streaks.extend_streaks(spark, root, spark.createDataFrame([(5, 7)], reading_streaks.READINGS_SCHEMA), 5)
+    for n, order in enumerate([(0, 1, 1, 2, 3, 4, 4), (4, 2, 0, 3, 1), (3, 1, 4, 0, 2, 2)]):
+        root, sent = str(tmp_path / f"streaks{n}"), []
+        for k in order:  # a batch that is sent again is a replay of the last one
+            sent += [] if k in sent else [k]
+            reading_streaks.extend_streaks(spark, root, spark.createDataFrame(batches[k], reading_streaks.READINGS_SCHEMA), len(sent) - 1)
+        assert spark_rows(reading_streaks.read_streaks(spark, root)) == [(1, 4, 7, 4), (9, 11, 7, 3)]
 
 
 def test_runs_that_span_blocks_are_put_together(spark):
     # made-up readings: one number at ids -5 to 24, then another
     rows = spark.createDataFrame([(i, 1 if i < 25 else 2) for i in range(-5, 31)], reading_streaks.READINGS_SCHEMA)
-    before = spark.createDataFrame([(-8, -6, 1, 3)], reading_streaks.RUN_SCHEMA)
-    assert spark_rows(reading_streaks.runs(rows, before, block_ids=7)) == [(-8, 24, 1, 33), (25, 30, 2, 6)]
+    assert spark_rows(reading_streaks.joined_runs(reading_streaks.runs(rows, block_ids=7))) == [(-5, 24, 1), (25, 30, 2)]
+
+
+FOLLOWED = [
+    (visits.add_events, visits.read_visits, visits.STREAM_USER_SESSIONS_SQL),
+    (visits.add_signups, visits.read_unanswered, visits.STREAM_SIGNUPS_WITHOUT_PURCHASE_SQL),
+]
+
+
+@pytest.mark.parametrize("add,read,sql", FOLLOWED, ids=["visits", "signups"])
+def test_events_in_any_order_with_restarts_and_replays(spark, table_dir, tmp_path, monkeypatch, add, read, sql):
+    monkeypatch.setattr(snapshots, "FULL_EVERY", 3)
+    events = spark.read.parquet(f"{table_dir}/events.parquet")
+    parts = events.withColumn("part", F.pmod(F.hash("event_id", "props"), F.lit(4)))
+    root = str(tmp_path)
+    for batch, part in enumerate([2, 0, 3, 1]):
+        own = parts.where(F.col("part") == part).drop("part")
+        again = events.where("event_id % 50 = 0") if batch else own  # copies that come in several batches
+        add(spark, root, own.unionByName(again), batch)
+    add(spark, root, own.unionByName(again), batch)
+    assert_same(read(spark, root), sql, table_dir)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (visits.stream_user_sessions, visits.STREAM_USER_SESSIONS_SQL),
+    (visits.stream_signups_without_purchase, visits.STREAM_SIGNUPS_WITHOUT_PURCHASE_SQL),
+])
+def test_event_streams_match_sql(spark, sf001, tmp_path, job, sql):
+    assert_same(job(spark, sf001, str(tmp_path)), sql, sf001)
+
+
+def test_nothing_arrived_yet(spark, tmp_path):
+    for add, read, _ in FOLLOWED:
+        root = str(tmp_path / add.__name__)
+        assert read(spark, root).count() == 0
+        add(spark, root, spark.createDataFrame([], visits.EVENTS_SCHEMA), 0)
+        assert read(spark, root).count() == 0

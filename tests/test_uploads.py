@@ -1,4 +1,5 @@
 import datetime
+import hashlib
 import re
 import unicodedata
 
@@ -6,6 +7,7 @@ import pandas as pd
 
 from quarry.plans import uploads as up
 from quarry.sources import filestore, snapshots
+from quarry.sources import folder as file_folder
 
 ALLOWED = {"txt", "json", "png", "jpg", "jpeg", "pdf"}
 
@@ -155,12 +157,18 @@ def test_latest_upload_of_a_name_wins_and_reruns_change_nothing(spark, tmp_path)
     assert set(stored) == {"a_b.txt", "a.tar.PDF", "big.pdf", "naive_cafe.pdf"}
 
 
-def test_list_files_reads_a_folder(spark, tmp_path):
+def test_list_files_reads_a_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_folder, "TASK_FILES", 2)
     folder = tmp_path / "files"
-    folder.mkdir()
-    (folder / "a.txt").write_bytes(b"hello")
-    (folder / "b.json").write_bytes(b"{}")
-    (folder / "_hidden.txt").write_bytes(b"skip")
-    (folder / "empty.txt").write_bytes(b"")
-    listed = {r.name: r.size for r in filestore.list_files(spark, str(folder)).collect()}
-    assert listed == {"a.txt": 5, "b.json": 2}
+    (folder / "old").mkdir(parents=True)
+    held = {"a.txt": b"hello", "b.json": b"{}", "_hidden.txt": b"seen", ".profile": b"", "empty.txt": b"", "naïve name": b"x" * 9}
+    for name, content in held.items():
+        (folder / name).write_bytes(content)
+    (folder / "old" / "kept.txt").write_bytes(b"below")
+    for path in (str(folder), folder.as_uri()):
+        assert {r.name: r.size for r in filestore.list_files(spark, path).collect()} == {n: len(c) for n, c in held.items()}
+        digests = {r.name: (r.size, r.sha256) for r in up.file_digests(spark, path).collect()}
+        assert digests == {n: (len(c), hashlib.sha256(c).hexdigest()) for n, c in held.items()}
+    assert filestore.list_files(spark, str(folder / "old")).first().path.endswith("old/kept.txt")
+    (folder / "none").mkdir()
+    assert filestore.list_files(spark, str(folder / "none")).count() == 0
