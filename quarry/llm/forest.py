@@ -119,8 +119,11 @@ def usable(vector: str) -> F.Column:
 
 
 def matrix(column: pa.Array) -> np.ndarray:
-    """A column of vectors of one length as rows of doubles."""
+    """A column of vectors as rows of doubles; vectors of different lengths can't be compared and raise an error."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    lengths = np.unique(column.value_lengths().to_numpy(zero_copy_only=False))
+    if len(lengths) > 1:
+        raise ValueError(f"vectors have different lengths: {lengths.tolist()}")
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 

@@ -7,6 +7,7 @@ from collections import defaultdict, deque
 from pyspark.sql import DataFrame, Window, functions as F
 
 from quarry.llm.shared import joined, staged
+from quarry.operators.ordering import with_row_index
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: A document with a larger share of its pattern's words than one part in so many is placed one by one.
@@ -175,9 +176,9 @@ def mix_sources(
             F.col("size").alias("source_size"), F.lit(0.0).alias("target"), "_order",
         )
     # overlapping sources share words, so that targets are shares of the words there are
-    wanted = source_targets(sizes, weights, repeats)
     excess = sum(supply.values()) / max(1, sum(sizes.values()))
-    taken = routed(supply, {s: x * excess for s, x in wanted.items()}, repeats)
+    wanted = {s: x * excess for s, x in source_targets(sizes, weights, repeats).items()}
+    taken = routed(supply, wanted, repeats)
 
     plan, share = [], {}
     for key, (pattern, words) in enumerate(supply.items()):
@@ -225,8 +226,19 @@ def mix_sources(
 
 
 def mixed_documents(df: DataFrame, id: str = "doc_id", text: str = "text", seed: int = 42, **how) -> DataFrame:
-    """The mix itself: the rows of ``df``, each as often as ``mix_sources`` says."""
+    """The mix itself: the rows of ``df``, each as often as ``mix_sources`` says.
+
+    Rows with the same id and text share their copies out evenly, so that none is lost.
+    """
     mix = mix_sources(df, id, text, seed=seed, **how)
-    copies = staged(mix.groupBy("_order").agg(F.round(F.avg("copies")).cast("int").alias("_copies")).where("_copies > 0"), "copies")
+    copies = mix.groupBy("_order").agg(F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
+    copies = staged(copies.where("_copies > 0"), "copies")
     rows = joined(df.withColumn("_order", _order(id, text, seed)), copies, "_order")
+    repeated = copies.where("_rows > 1")
+    if not repeated.isEmpty():
+        several = rows.where("_rows > 1").withColumn("_place", F.monotonically_increasing_id())
+        several = with_row_index(several, ["_place"], name="_place", partition_by=["_order"])
+        share = F.expr("_copies div _rows + if(_place < _copies % _rows, 1, 0)")
+        several = several.withColumn("_copies", share).drop("_place").where("_copies > 0")
+        rows = rows.where("_rows = 1").unionByName(several)
     return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*df.columns)

@@ -250,15 +250,16 @@ def without_near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text
 
     Rows with a null id stay.  Of equal rows one stays.
     """
-    found = staged(near_duplicates(df, id, text, percent).where(F.col(id).isNotNull()), "near-copies")
-    keys = found.groupBy(F.col(id).alias("_id"), "text_hash").agg(F.min("component_id").alias("component"), F.count(F.lit(1)).alias("rows"))
-    one = found.where("kept").groupBy(F.col("component_id").alias("component")).agg(F.min("text_hash").alias("best"))
+    found = near_duplicates(df, id, text, percent).where(F.col(id).isNotNull()).withColumnRenamed("text_hash", "_hash")
+    found = staged(found, "near-copies")
+    keys = found.groupBy(F.col(id).alias("_id"), "_hash").agg(F.min("component_id").alias("component"), F.count(F.lit(1)).alias("rows"))
+    one = found.where("kept").groupBy(F.col("component_id").alias("component")).agg(F.min("_hash").alias("best"))
     judged = keys.join(one, "component", "left")
-    stays = (F.col("_id") == F.col("component")) & F.col("text_hash").eqNullSafe(F.col("best"))
-    gone = staged(judged.where(~stays).select("_id", "text_hash"), "removed")
-    repeated = staged(judged.where(stays & (F.col("rows") > 1)).select("_id", "text_hash"), "repeated")
-    own = df.withColumns({"_id": F.col(id).cast("long"), "text_hash": F.xxhash64(F.col(text).cast("string"))})
-    left = joined(own, gone.unionByName(repeated), ["_id", "text_hash"], "left_anti")
+    stays = (F.col("_id") == F.col("component")) & F.col("_hash").eqNullSafe(F.col("best"))
+    gone = staged(judged.where(~stays).select("_id", "_hash"), "removed")
+    repeated = staged(judged.where(stays & (F.col("rows") > 1)).select("_id", "_hash"), "repeated")
+    own = df.withColumns({"_id": F.col(id).cast("long"), "_hash": F.xxhash64(F.col(text).cast("string"))})
+    left = joined(own, gone.unionByName(repeated), ["_id", "_hash"], "left_anti")
     if not repeated.isEmpty():
-        left = left.unionByName(joined(own, repeated, ["_id", "text_hash"], "left_semi").dropDuplicates(["_id", "text_hash"]))
+        left = left.unionByName(joined(own, repeated, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]))
     return left.select(*df.columns)

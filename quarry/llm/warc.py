@@ -156,6 +156,7 @@ def write_archives(
     for key, size in sizes:
         spans.append((key, before // range_bytes))
         before += size
+    ranges = 1 + max((span for _, span in spans), default=0)
     spans = spark.createDataFrame(spans, "cell long, span long")
 
     refers = F.when(F.col("page").isNull() | (F.col("page") != F.col("first")), F.col("first"))
@@ -164,7 +165,7 @@ def write_archives(
         .withColumn("cell", cell)
         .join(F.broadcast(spans), "cell")
         .select("span", "page", "url", "payload", "digest", refers.alias("refers"))
-        .repartition("span")
+        .repartitionByRange(ranges, "span")  # about a range for each task
         .sortWithinPartitions("span", "page", "digest", "url")
     )
     members = ready.mapInArrow(_rolled(file_bytes), "file string, place long, member binary")
