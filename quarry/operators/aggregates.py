@@ -10,8 +10,10 @@ aggregate, whose final step holds every distinct value in one task.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, TimestampNTZType
@@ -19,6 +21,9 @@ from pyspark.sql.types import NumericType, StructField, TimestampNTZType
 from quarry.functions.text import split_list
 from quarry.operators.ordering import with_row_index
 
+# Rows whose moments a task works out together.
+MOMENT_ROWS = 2_000
+
 _AGGS = {
     "sum": F.sum,
     "mean": F.avg,
@@ -259,38 +264,58 @@ def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     return (df.select(*cols) if cols else df).distinct()
 
 
+def _moments(centers: list[float]):
+    """Per task, sums over the rows where both columns of a pair are known, for all pairs at once."""
+    names = ["n", "x", "y", "xx", "yy", "xy", "x_low", "x_high", "y_low", "y_high"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for whole in batches:
+            for batch in (whole.slice(k, MOMENT_ROWS) for k in range(0, whole.num_rows, MOMENT_ROWS)):
+                values = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+                known = ~np.isnan(values)
+                x, one = np.where(known, values - centers, 0.0), known.astype(float)
+                both = known[:, :, None] & known[:, None, :]
+                low = np.where(both, values[:, :, None], np.inf).min(axis=0)
+                high = np.where(both, values[:, :, None], -np.inf).max(axis=0)
+                new = [one.T @ one, x.T @ one, one.T @ x, (x * x).T @ one, one.T @ (x * x), x.T @ x, low, high, low.T, high.T]
+                if held is not None:
+                    new = [a + b for a, b in zip(held[:6], new[:6])] + [
+                        (np.minimum, np.maximum)[k % 2](a, b) for k, (a, b) in enumerate(zip(held[6:], new[6:]))
+                    ]
+                held = new
+        if held is not None:
+            yield pa.record_batch([pa.array(range(held[0].size), pa.int32()), *(pa.array(h.ravel()) for h in held)], ["p", *names])
+
+    return run, "p int, " + ", ".join(f"{n} double" for n in names)
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str], against: str | None = None) -> DataFrame:
-    """Pearson correlation of every ordered pair over pairwise-complete rows.
+    """Pearson correlation of every ordered pair over pairwise-complete rows; NULL and NaN are missing.
 
     With ``against``, only the pairs of that column and each of ``cols``.
 
     NULL when fewer than two complete rows exist or either side is constant on
-    them (no divide-by-zero error).  Rows: ``col_a, col_b, r``.
+    them.  Rows: ``col_a, col_b, r``.
 
-    Each row is unpacked into one ``(pair, x, y)`` entry per unordered pair
-    and a single small aggregate runs per pair; partial aggregation combines
-    the entries inside each task, so only one row per pair and task is
-    shuffled.
+    A task adds up the moments of all pairs batch by batch, as products of
+    matrices, and sends one row per pair.  Values are taken from their column's
+    mean first, so large values with a small spread lose no digits.
     """
-    cols = list(cols)
-    pairs = [(a, against) for a in cols] if against else [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    entries = F.array(
-        *[
-            F.struct(F.lit(k).alias("p"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-            for k, (a, b) in enumerate(pairs)
-        ]
-    )
-    long = df.select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = long.groupBy("p").agg(
-        F.covar_samp("x", "y").alias("_cov"), (F.stddev_samp("x") * F.stddev_samp("y")).alias("_sd")
+    every = list(dict.fromkeys([*cols, *([against] if against else [])]))
+    numbers = df.select(*[F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")).alias(f"c{k}") for k, c in enumerate(every)])
+    means = numbers.agg(*[F.avg(c) for c in numbers.columns]).first()
+    run, schema = _moments([m if m is not None and math.isfinite(m) else 0.0 for m in means])
+    lows, highs = ("x_low", "y_low"), ("x_high", "y_high")
+    sums = numbers.mapInArrow(run, schema).groupBy("p").agg(
+        *[F.sum(c).alias(c) for c in ("n", "x", "y", "xx", "yy", "xy")], *[F.min(c).alias(c) for c in lows], *[F.max(c).alias(c) for c in highs]
     )
-    r = F.when(F.col("_sd") != 0, F.try_divide(F.col("_cov"), F.col("_sd")))
-    names_a = F.array(*[F.lit(a) for a, _ in pairs])
-    names_b = F.array(*[F.lit(b) for _, b in pairs])
-    ids = df.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("p"))
-    per_pair = ids.join(stats.select("p", r.alias("r")), "p", "left").select(
-        F.element_at(names_a, F.col("p") + 1).alias("a"), F.element_at(names_b, F.col("p") + 1).alias("b"), "r"
+    r = F.when(
+        F.expr("n >= 2 and x_low < x_high and y_low < y_high"), F.expr("(xy - x * y / n) / sqrt((xx - x * x / n) * (yy - y * y / n))")
     )
-    forward = per_pair.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "r")
-    backward = per_pair.where(F.col("a") != F.col("b")).select(F.col("b").alias("col_a"), F.col("a").alias("col_b"), "r")
-    return forward.unionByName(backward)
+    pairs = [(a, against) for a in cols] if against else [(a, b) for a in cols for b in cols]
+    if against:
+        pairs += [(b, a) for a, b in pairs if a != b]
+    place = {c: k for k, c in enumerate(every)}
+    wanted = df.sparkSession.createDataFrame([(a, b, place[a] * len(every) + place[b]) for a, b in pairs], "col_a string, col_b string, p int")
+    return wanted.join(sums.select("p", r.alias("r")), "p", "left").select("col_a", "col_b", "r")
