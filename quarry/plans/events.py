@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import sequences as seq
 from quarry.operators.graphs import count_islands
+from quarry.operators.columns import select_columns
 from quarry.operators.custom import register_significant_changes
 from quarry.operators.sketches import distinct_in_days, distinct_sketches
 from quarry.operators.temporal import asof_join, interval_join
@@ -288,10 +289,9 @@ SELECT event_id AS purchase_id, user_id, ts AS purchased_at, value, seen.id AS v
 def purchases_with_last_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the last thing that its user viewed before it, however long ago."""
     events = known_events(spark, data_dir)
-    purchases = events.where("event_type = 'purchase'").select(
-        F.col("event_id").alias("purchase_id"), "user_id", F.col("ts").alias("purchased_at"), "value"
-    )
-    views = events.where("event_type = 'view'").select("user_id", F.col("event_id").alias("view_id"), F.col("ts").alias("viewed_at"))
+    purchase = {"event_id": "purchase_id", "user_id": "user_id", "ts": "purchased_at", "value": "value"}
+    purchases = select_columns(events.where("event_type = 'purchase'"), purchase)
+    views = select_columns(events.where("event_type = 'view'"), {"user_id": "user_id", "event_id": "view_id", "ts": "viewed_at"})
     return asof_join(purchases, views, ["user_id"], "purchased_at", "viewed_at", ties=["view_id"])
 
 
@@ -306,10 +306,9 @@ WHERE p.event_type = 'purchase' AND c.event_type = 'click'
 def clicks_before_purchase(spark: SparkSession, data_dir: str, hours: int = 6) -> DataFrame:
     """Every click in the ``hours`` before a purchase of the same user, to see which clicks lead to sales."""
     events = known_events(spark, data_dir)
-    purchases = events.where("event_type = 'purchase'").select(
-        "user_id", F.col("event_id").alias("purchase_id"), F.col("ts").alias("purchased_at")
-    )
-    clicks = events.where("event_type = 'click'").select("user_id", F.col("event_id").alias("click_id"), F.col("ts").alias("clicked_at"))
+    purchase = {"user_id": "user_id", "event_id": "purchase_id", "ts": "purchased_at"}
+    purchases = select_columns(events.where("event_type = 'purchase'"), purchase)
+    clicks = select_columns(events.where("event_type = 'click'"), {"user_id": "user_id", "event_id": "click_id", "ts": "clicked_at"})
     start = F.col("purchased_at") - F.make_dt_interval(hours=F.lit(hours))
     return interval_join(purchases, clicks, ["user_id"], start, F.col("purchased_at"), "clicked_at", hours * 3600)
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions import normalize_label, parse_currency
 from quarry.operators.aggregates import subtotals, sum_product
-from quarry.operators.columns import filter_rows
+from quarry.operators.columns import derive_columns, filter_rows
 from quarry.operators.custom import Aggregate, aggregate_by
+from quarry.operators.ordering import sort_rows
 from quarry.operators.sketches import frequent_values
 from quarry.operators.temporal import interval_totals
 from quarry.plans.order_lines import distinct_lines, raw_lines
@@ -66,7 +67,7 @@ def kitchen_load_at_order(spark: SparkSession, data_dir: str, minutes: int = 10)
 
 
 def frequent_menu_combinations(spark: SparkSession, data_dir: str, share: float = 1 / 1_000) -> DataFrame:
-    """Combinations of item and choice that make up at least ``share`` of all stored lines.
+    """Combinations of item and choice that make up at least ``share`` of all stored lines, most frequent first.
 
     Counts come from summaries of limited size: they may be too high by a
     four-thousandth of all lines, and so may a combination just below ``share``.
@@ -75,7 +76,10 @@ def frequent_menu_combinations(spark: SparkSession, data_dir: str, share: float
     pairs = lines.select(F.to_json(F.struct("item_name", "choice_description")).alias("pair"))
     found = frequent_values(pairs, "pair", share, lines.count())
     pair = F.from_json("value", lines.schema)
-    return found.select(pair["item_name"].alias("item_name"), pair["choice_description"].alias("choice_description"), F.col("approx_rows").alias("approx_lines"))
+    combinations = found.select(
+        pair["item_name"].alias("item_name"), pair["choice_description"].alias("choice_description"), F.col("approx_rows").alias("approx_lines")
+    )
+    return sort_rows(combinations, ["approx_lines", "item_name", "choice_description"], [False, True, True])
 
 
 CUSTOM_AGGREGATE_PER_ITEM_SQL = f"""
@@ -115,5 +119,5 @@ SELECT CAST(coalesce(sum(price * quantity), 0) AS DECIMAL(38,2)) AS revenue FROM
 def unit_price_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the export would be worth if its prices were per unit: the sum of price times quantity."""
     lines = distinct_lines(raw_lines(spark, data_dir), "item_price", "quantity")
-    total = sum_product(lines.withColumn("price", parse_currency("item_price")), "price", "quantity")
+    total = sum_product(derive_columns(lines, {"price": parse_currency("item_price")}), "price", "quantity")
     return total.select(F.col("total").cast("decimal(38,2)").alias("revenue"))

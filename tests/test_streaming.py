@@ -210,3 +210,17 @@ def test_nothing_arrived_yet(spark, tmp_path):
         assert read(spark, root).count() == 0
         add(spark, root, spark.createDataFrame([], visits.EVENTS_SCHEMA), 0)
         assert read(spark, root).count() == 0
+
+
+def test_visits_survive_restarts(spark, sf001, tmp_path):
+    arrived, pending, out = tmp_path / "arrived", tmp_path / "pending", tmp_path / "out"
+    arrived.mkdir()
+    pending.mkdir()
+    paths = _split_into_files(sf001, "events", [("ts", "descending")], 4, str(pending))
+    for batch in (paths[1:3], [], paths[:1] + paths[3:]):
+        for p in batch:
+            os.link(p, arrived / os.path.basename(p))
+        source = table_stream(spark, str(arrived), "events", visits.EVENTS_SCHEMA)
+        visits.follow(source, visits.add_events, str(out), f"{out}/checkpoint").awaitTermination()
+    assert snapshots.versions(spark, f"{out}/visits") == [0, 1]  # all files that have arrived make one batch
+    assert_same(visits.read_visits(spark, str(out)), visits.STREAM_USER_SESSIONS_SQL, sf001)
