@@ -167,11 +167,6 @@ def indicator_ratio(df: DataFrame, keys: Sequence[str], indicator: Column, out:
     return df.groupBy(*keys).agg(F.avg(indicator).alias(out))
 
 
-def stddev(df: DataFrame, col: str, out: str = "std") -> DataFrame:
-    """Sample standard deviation (n - 1); NULL for fewer than two values."""
-    return df.agg(F.stddev_samp(col).alias(out))
-
-
 def _quantile_exprs(n: int, probs: Sequence[float], names: Sequence[str]) -> tuple[list[int], list[Column]]:
     """Positions to read and the interpolation expressions over columns ``_i`` (position) and ``_v``."""
     wanted: set[int] = set()
