@@ -196,9 +196,13 @@ def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = []
     for table, column, target, key in REFERENCES:
         values = read_table(spark, data_dir, table).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-        keys = read_table(spark, data_dir, target).select(F.col(key).alias("value"))
-        broken = anti_join(values.where("value is not null"), keys, ["value"])
-        totals = values.agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("empty"))
-        totals = totals.join(broken.agg(F.sum("n").alias("broken"), F.count("value").alias("broken_keys")))  # one row each
-        reports.append(totals.fillna(0).select(F.lit(f"{table}.{column}").alias("reference"), "rows", "empty", "broken", "broken_keys"))
+        keys = read_table(spark, data_dir, target).select(F.col(key).alias("value")).distinct().withColumn("known", F.lit(True))
+        missing = F.col("value").isNotNull() & F.col("known").isNull()
+        totals = values.join(keys, "value", "left").agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("empty"),
+            F.sum(F.when(missing, F.col("n"))).alias("broken"),
+            F.count_if(missing).alias("broken_keys"),
+        )
+        reports.append(totals.fillna(0).select(F.lit(f"{table}.{column}").alias("reference"), "*"))
     return reports[0].unionByName(reports[1]).unionByName(reports[2])
