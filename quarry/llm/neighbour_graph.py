@@ -126,31 +126,39 @@ def _descended(nodes: DataFrame, lists: DataFrame, most: int) -> DataFrame:
     return staged(_shortened(lists.unionByName(rows.mapInArrow(_closer, EDGES)), most), "neighbours")
 
 
+def _grouped(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``nodes`` with the component of each, which is its own if it has no links."""
+    own = nodes.join(groups.withColumnRenamed("id", "node"), "node", "left")
+    return own.select("node", "label", F.coalesce("component", "node").alias("component"), "vector")
+
+
 def _audited(nodes: DataFrame, groups: DataFrame, least: float) -> float:
     """The share of a node's links whose ends are in one group, on average over the sampled nodes that have links.
 
-    The links are found by brute force over all nodes.  Each node counts once, so
-    that a large group doesn't hide what small ones lack.
+    The links are found by brute force over all nodes and counted where they are
+    found: a task returns two numbers per sampled node.  Each node counts once,
+    so that a large group doesn't hide what small ones lack.
     """
+    nodes = _grouped(nodes, groups)
     sample = hashed_sample(nodes, ["node"], AUDITED, seed=11).toArrow().combine_chunks()
     if not len(sample):
         return 1.0
-    own, labels, known = sample.column("node").to_numpy(), sample.column("label").to_numpy(), units(sample.column("vector"))
+    own, labels, group = (sample.column(c).to_numpy()[:, None] for c in ("node", "label", "component"))
+    known = units(sample.column("vector"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, met = np.zeros(len(own), np.int64), np.zeros(len(own), np.int64)
         for batch in batches:
             if batch.num_rows:
-                ids = batch.column(0).to_numpy()
-                sims = known @ units(batch.column(2)).T
-                a, b = np.nonzero((sims >= least) & (labels[:, None] == batch.column(1).to_numpy()) & (own[:, None] != ids))
-                yield pa.record_batch([pa.array(own[a]), pa.array(ids[b])], ["src", "dst"])
+                ids, kinds, groups = (batch.column(k).to_numpy() for k in range(3))
+                near = (known @ units(batch.column(3)).T >= least) & (labels == kinds) & (own != ids)
+                links += near.sum(axis=1)
+                met += (near & (group == groups)).sum(axis=1)
+        yield pa.record_batch([pa.array(own[:, 0]), pa.array(links), pa.array(met)], ["node", "links", "met"])
 
-    true = nodes.select("node", "label", "vector").mapInArrow(run, "src long, dst long")
-    left = groups.select(F.col("id").alias("src"), F.col("component").alias("a"))
-    right = groups.select(F.col("id").alias("dst"), F.col("component").alias("b"))
-    met = true.join(left, "src", "left").join(right, "dst", "left")
-    shares = met.groupBy("src").agg(F.avg(F.coalesce(F.expr("a = b"), F.lit(False)).cast("double")).alias("share"))
-    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
+    counts = nodes.select("node", "label", "component", "vector").mapInArrow(run, "node long, links long, met long")
+    shares = counts.groupBy("node").agg(F.sum("links").alias("links"), F.sum("met").alias("met")).where("links > 0")
+    return shares.agg(F.coalesce(F.avg(F.col("met") / F.col("links")), F.lit(1.0))).first()[0]
 
 
 def _counted(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -212,9 +220,7 @@ def vector_groups(
     lists = spark.createDataFrame([], EDGES)
     groups = spark.createDataFrame([], "id long, component long")
     for turn in range(ROUNDS):
-        grouped = nodes.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
-            "node", "label", F.coalesce("component", "node").alias("component"), "vector"
-        )
+        grouped = _grouped(nodes, groups)
         planes = rng.normal(size=(TABLES, bits, len(first.vector)))
         coded = grouped.mapInArrow(_coded(planes), f"node long, label long, component long, vector {kind}, codes array<long>")
         buckets = coded.select("node", "label", "component", "vector", F.posexplode("codes").alias("t", "code")).select(
