@@ -63,7 +63,8 @@ def hash_shards(df: DataFrame, id: str = "doc_id", text: str = "text", most_byte
 
 def _pages(left: DataFrame, id: str, most_bytes: int) -> DataFrame:
     """Deal rows with one hash to pages; their first reader splits them, so that no task gets all."""
-    salted = left.withColumn("_salt", F.spark_partition_id())
+    # read from files, so that a task that runs again deals its rows as before
+    salted = staged(left, "equal-rows").withColumn("_salt", F.spark_partition_id())
     key = ["_hash", "_salt"]
     each = F.greatest(F.lit(1), F.floor(F.lit(most_bytes) / F.greatest(F.lit(1), F.max("bytes").over(Window.partitionBy(*key)))))
     row = F.row_number().over(Window.partitionBy(*key).orderBy("bytes"))
