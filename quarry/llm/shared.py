@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from quarry.operators.graphs import connected_components
 from quarry.session import run_dir
@@ -27,6 +27,20 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sums_before(df: DataFrame, order: list[str], value: str, into: str = "before") -> DataFrame:
+    """Add the sum of ``value`` over all rows that come before each one by the columns ``order``, which tell all rows apart.
+
+    Rows are dealt to ranges and added up there; of each range, only the total
+    meets the others, so that no task sees more than its range.
+    """
+    ranged = staged(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").agg(F.sum(value).alias("_sum")).select("_range", F.sum("_sum").over(earlier).alias("_start"))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranged.withColumn("_own", F.sum(value).over(within)).join(F.broadcast(starts), "_range")  # a row per range
+    return summed.withColumn(into, F.coalesce("_start", F.lit(0)) + F.coalesce("_own", F.lit(0))).drop("_range", "_start", "_own")
+
+
 class Groups:
     """Union-find over integers; the root of a group is its smallest member."""
 

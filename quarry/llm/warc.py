@@ -14,17 +14,21 @@ import hashlib
 import json
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarry.llm.shared import joined, staged
+from quarry.llm.shared import joined, staged, sums_before
 
 VERSION = b"WARC/1.1\r\n"
 MANIFEST = "manifest.jsonl"
-#: Cells of the id range whose sizes are added up to cut ranges; bounds the broadcast table.
-CELLS = 20_000
+#: Bytes that a record takes besides its payload, about.
+HEAD_BYTES = 700
+#: Files renamed at the same time.
+RENAMES = 32
 
 HEX = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -115,6 +119,19 @@ def _rolled(file_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return run
 
 
+def _place(page: int | None, digest: str, url: str | None) -> tuple:
+    """Where a record stands among all, nulls first, as Spark sorts them."""
+    return page is not None, page or 0, digest, url is not None, url or ""
+
+
+def _range_starts(light: DataFrame, range_bytes: int) -> list[tuple]:
+    """The place of the first record of each range: one for every ``range_bytes`` of records."""
+    order = ["page", "digest", "url"]
+    sizes = light.groupBy(*order).agg(F.sum(F.col("bytes") + HEAD_BYTES).alias("bytes"))
+    ranges = sums_before(sizes, order, "bytes").groupBy(F.expr(f"before div {range_bytes}")).agg(F.min(F.struct(*order)).alias("first"))
+    return sorted(_place(*r.first) for r in ranges.select("first").collect())
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -130,8 +147,9 @@ def write_archives(
     Of the rows with one payload of ``least_revisit`` bytes or more, those with
     the smallest id become responses and the others revisits of it.  The same
     rows give the same files, however they are partitioned: records are sorted
-    by id, digest and URL, a range takes ``range_bytes`` of payload, and a file
-    ends before it passes ``file_bytes`` compressed.
+    by id, digest and URL, a range takes about ``range_bytes`` of them, wherever
+    their ids lie, and a file ends before it passes ``file_bytes`` compressed.
+    Each range is one task's work; only rows equal in all three share one at any size.
 
     A null payload is an empty one; a null id sorts first and is never
     referred to; a null URL becomes ``about:blank``; repeated rows are all
@@ -141,31 +159,25 @@ def write_archives(
     body = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id).cast("long").alias("page"), F.col(url).cast("string").alias("url"), body.alias("payload"))
     rows = rows.withColumn("digest", base32_sha1("payload"))
-    light = staged(rows.select("page", "digest", F.octet_length("payload").cast("long").alias("bytes")), "archive-sizes")
+    light = staged(rows.select("page", "digest", "url", F.octet_length("payload").cast("long").alias("bytes")), "archive-sizes")
 
     first = light.where(F.col("bytes") >= least_revisit).groupBy("digest").agg(
         F.min("page").alias("first"), F.count(F.lit(1)).alias("copies")
     )
     first = staged(first.where("copies > 1 and first is not null").select("digest", "first"), "archive-firsts")
 
-    low, high = light.agg(F.min("page"), F.max("page")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // CELLS))
-    cell = F.coalesce(F.floor((F.col("page") - F.lit(low or 0)) / F.lit(width)).cast("long"), F.lit(-1).cast("long"))
-    sizes = sorted((r[0], r[1]) for r in light.groupBy(cell).agg(F.sum("bytes")).collect())  # CELLS + 2 rows at most
-    spans, before = [], 0
-    for key, size in sizes:
-        spans.append((key, before // range_bytes))
-        before += size
-    ranges = 1 + max((span for _, span in spans), default=0)
-    spans = spark.createDataFrame(spans, "cell long, span long")
+    starts = _range_starts(light, range_bytes)
+
+    @F.arrow_udf("int")
+    def span(page: pa.Array, digest: pa.Array, url: pa.Array) -> pa.Array:
+        places = map(_place, page.to_pylist(), digest.to_pylist(), url.to_pylist())
+        return pa.array([bisect_right(starts, x) - 1 for x in places], pa.int32())
 
     refers = F.when(F.col("page").isNull() | (F.col("page") != F.col("first")), F.col("first"))
     ready = (
         joined(rows, first, "digest", "left")
-        .withColumn("cell", cell)
-        .join(F.broadcast(spans), "cell")
-        .select("span", "page", "url", "payload", "digest", refers.alias("refers"))
-        .repartitionByRange(ranges, "span")  # about a range for each task
+        .select(span("page", "digest", "url").alias("span"), "page", "url", "payload", "digest", refers.alias("refers"))
+        .repartitionById(max(1, len(starts)), "span")
         .sortWithinPartitions("span", "page", "digest", "url")
     )
     members = ready.mapInArrow(_rolled(file_bytes), "file string, place long, member binary")
@@ -184,14 +196,20 @@ def _publish(spark: SparkSession, draft: str, folder: str) -> None:
     """Rename the drafted files, then write the manifest that makes them count."""
     Path = spark._jvm.org.apache.hadoop.fs.Path
     fs = Path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    entries = []
-    for part in sorted((s.getPath() for s in fs.listStatus(Path(draft)) if s.isDirectory()), key=lambda p: p.getName()):
-        files = sorted((s for s in fs.listStatus(part) if s.getPath().getName().startswith("part-")), key=lambda s: s.getPath().getName())
+
+    def publish(part) -> list[dict]:
+        files = sorted((x for x in fs.listStatus(part) if x.getPath().getName().startswith("part-")), key=lambda x: x.getPath().getName())
+        entries = []
         for k, status in enumerate(files):
             name = f"{part.getName().removeprefix('file=')}{f'-{k}' if k else ''}.warc.gz"
             if not fs.rename(status.getPath(), Path(f"{folder}/{name}")):
                 raise OSError(f"can't rename {status.getPath()} to {folder}/{name}")
             entries.append({"name": name, "bytes": status.getLen()})
+        return entries
+
+    parts = sorted((x.getPath() for x in fs.listStatus(Path(draft)) if x.isDirectory()), key=lambda p: p.getName())
+    with ThreadPoolExecutor(RENAMES) as pool:
+        entries = [entry for found in pool.map(publish, parts) for entry in found]
     fs.delete(Path(draft), True)
     out = fs.create(Path(f"{folder}/_{MANIFEST}"), False)
     out.write(bytearray("".join(json.dumps(x) + "\n" for x in entries).encode()))

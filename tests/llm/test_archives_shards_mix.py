@@ -1,4 +1,5 @@
 import base64
+import gzip
 import hashlib
 
 import pytest
@@ -82,3 +83,14 @@ def test_mix_meets_targets_whatever_the_order(spark):
     assert dict(zip(mix.doc_id, mix.copies)) == dict(zip(again.doc_id, again.copies))
     assert mixing.mixed_documents(df).count() == mix.copies.sum()
     assert mixing.mix_sources(df.limit(0)).count() == 0
+
+
+def test_archive_ranges_follow_the_records_wherever_ids_lie(spark, tmp_path):
+    rows = [(None, f"http://h/{k}", "same text", None) for k in range(300)]  # a third has no id, and one payload
+    rows += [(k, "u", f"{k} " * 50, None) for k in range(600)] + [(2**60, "far", "away", None)]
+    pages = spark.createDataFrame(rows, PAGES).repartition(5)
+    folder = tmp_path / "far"
+    warc.write_archives(pages, str(folder), range_bytes=50_000)
+    records = [gzip.decompress(p.read_bytes()).count(b"WARC-Record-ID") for p in sorted(folder.glob("*.warc.gz"))]
+    assert sum(records) == len(rows) and len(records) > 10 and max(records) <= 72
+    assert warc.read_archives(spark, str(folder)).count() == len(rows)
