@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from quarry.llm.shared import joined, staged
@@ -12,28 +13,31 @@ from quarry.operators.ordering import with_row_index
 WORD = r"[^\x20\x09-\x0D]+"
 #: A document with a larger share of its pattern's words than one part in so many is placed one by one.
 PARTS = 200
-#: Membership patterns that the driver's flow network may have.
+#: Membership patterns that the driver's flow network may have; patterns of one source that shares no document aren't in it.
 MOST_PATTERNS = 20_000
 HASH_BITS = 12
 
 
-def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...], repeats: int) -> dict[str | None, float]:
-    """Words wanted of each source: shares by weight of all words, at most ``repeats`` times what it has.
+def source_targets(sources: DataFrame, weights: tuple[float, ...], repeats: int) -> DataFrame:
+    """``sources`` (``source``, ``words``) with ``target``, the words wanted of each.
 
-    Sources take the weights in code point order, null last, over and over.
-    What a source can't give is shared again by weight among the others.
+    Targets share all words by weight, and stop at ``repeats`` times what a source
+    has.  Sources take the weights in code point order, null last, over and over.
+    What a source can't give is shared again by weight among the others: the words
+    for a unit of weight rise until every source is full or has its share.
     """
-    order = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {s: weights[k % len(weights)] for k, s in enumerate(order)}
-    total, full = sum(sizes.values()), {}
+    placed = with_row_index(sources, [F.col("source").isNull(), F.col("source")], name="place")
+    weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (F.col("place") % len(weights) + 1).cast("int"))
+    placed = staged(placed.select("source", "words", weight.alias("weight"), (F.col("words") * repeats).alias("most")), "source-weights")
+    level = 0.0
     while True:
-        rest = total - sum(full.values())
-        scale = sum(w for s, w in weight.items() if s not in full)
-        shares = {s: rest * w / scale for s, w in weight.items() if s not in full}
-        above = {s: float(repeats * sizes[s]) for s, x in shares.items() if x > repeats * sizes[s]}
-        if not above:
-            return full | shares
-        full |= above
+        full = F.col("most") < level * F.col("weight")
+        words, given, left = placed.agg(
+            F.sum("words"), F.sum(F.when(full, F.col("most")).otherwise(0)), F.sum(F.when(full, 0.0).otherwise(F.col("weight")))
+        ).first()
+        if (words - given) / left <= level:
+            return placed.select("source", "words", F.least("most", F.lit(level) * F.col("weight")).alias("target"))
+        level = (words - given) / left
 
 
 def routed(
@@ -107,16 +111,53 @@ def routed(
     return taken
 
 
-def _long_ones(rows: list, share: dict[int, float]) -> tuple[list[int], dict[int, int]]:
-    """Of the few long documents, those that get one more copy: longest first, carrying the error on."""
-    chosen, got, carry = [], defaultdict(int), defaultdict(float)
-    for key, order, words in sorted(rows, key=lambda r: (r[0], -r[2], r[1])):
-        carry[key] += share[key] * words
-        if carry[key] >= words / 2 and share[key] > 0:
-            carry[key] -= words
-            chosen.append(order)
-            got[key] += words
-    return chosen, got
+def _long_ones(rows: pd.DataFrame) -> pd.DataFrame:
+    """Of a pattern's few long documents, those that get one more copy: longest first, carrying the error on."""
+    chosen, carry = [], 0.0
+    rows = rows.sort_values(["_got", "_order"], ascending=[False, True])
+    for words, share in zip(rows["_got"], rows["_share"]):
+        carry += share * words
+        chosen.append(carry >= words / 2)
+        carry -= words * chosen[-1]
+    return rows.loc[chosen, ["_key", "_order", "_got"]]
+
+
+def _planned(patterns: DataFrame, weights: tuple[float, ...], repeats: int) -> DataFrame:
+    """For each pattern (``_member``, ``_key``, ``_words``): the words to take, and the size and target of its first source.
+
+    A source that shares no document gives its target.  Only where sources
+    overlap is there anything to route: those patterns make up the flow network.
+    """
+    spark = patterns.sparkSession
+    sources = patterns.select(F.explode("_member").alias("source"), "_words").groupBy("source").agg(F.sum("_words").alias("words"))
+    held = patterns.agg(F.sum("_words")).first()[0]
+    targets = source_targets(sources, weights, repeats)
+    # overlapping sources share words, so that targets are shares of the words there are
+    excess = held / max(1, targets.agg(F.sum("words")).first()[0])
+    targets = staged(
+        targets.select(
+            "source", F.to_json(F.array("source")).alias("_first"), F.col("words").alias("source_size"), (F.col("target") * excess).alias("target")
+        ),
+        "source-targets",
+    )
+    plan = patterns.withColumn("_first", F.to_json(F.slice("_member", 1, 1))).join(targets.drop("source"), "_first")
+    alone = F.least(F.bround("target").cast("long"), F.col("_words") * repeats)
+    columns = ["_key", "_words", "source_size", "target"]
+
+    several = patterns.where(F.size("_member") > 1)
+    if several.isEmpty():
+        return plan.select(*columns, alone.alias("_taken"))
+    shared = several.select(F.explode("_member").alias("source")).distinct().select(F.to_json(F.array("source")).alias("_first"))
+    network = plan.join(shared, "_first", "left_semi")
+    found = network.select("_key", "_member", "_words").limit(MOST_PATTERNS + 1).collect()
+    if len(found) > MOST_PATTERNS:
+        raise ValueError(f"more than {MOST_PATTERNS} patterns of overlapping sources; name fewer sources")
+    keys = {tuple(r["_member"]): r["_key"] for r in sorted(found, key=lambda r: r["_key"])}
+    words = {r["_key"]: r["_words"] for r in found}
+    wanted = {r.source: r.target for r in targets.join(shared, "_first", "left_semi").collect()}  # no more than patterns name
+    taken = routed({pattern: words[key] for pattern, key in keys.items()}, wanted, repeats)
+    taken = spark.createDataFrame([(key, taken[pattern]) for pattern, key in keys.items()], "_key string, _routed long")
+    return plan.join(F.broadcast(taken), "_key", "left").select(*columns, F.coalesce("_routed", alone).alias("_taken"))
 
 
 def _order(id: str, text: str, seed: int) -> F.Column:
@@ -162,59 +203,43 @@ def mix_sources(
         ),
         "mix-sizes",
     )
-    found = light.groupBy("_member").agg(F.sum("size")).limit(MOST_PATTERNS + 1).collect()
-    if len(found) > MOST_PATTERNS:
-        raise ValueError(f"more than {MOST_PATTERNS} membership patterns; name fewer sources")
-    supply = {tuple(r[0]): r[1] for r in sorted(found, key=lambda r: str(r[0]))}
-    sizes: dict[str | None, int] = defaultdict(int)
-    for pattern, words in supply.items():
-        for source in pattern:
-            sizes[source] += words
-    if len(sizes) == 0:
+    patterns = light.groupBy("_member").agg(F.sum("size").alias("_words")).withColumn("_key", F.to_json("_member"))
+    patterns = staged(patterns, "mix-patterns")
+    if patterns.isEmpty():
         return light.select(
             F.col("_id").alias(id), F.col("_sources").alias(sources), "size", F.lit(0).alias("copies"),
             F.col("size").alias("source_size"), F.lit(0.0).alias("target"), "_order",
         )
-    # overlapping sources share words, so that targets are shares of the words there are
-    excess = sum(supply.values()) / max(1, sum(sizes.values()))
-    wanted = {s: x * excess for s, x in source_targets(sizes, weights, repeats).items()}
-    taken = routed(supply, wanted, repeats)
-
-    plan, share = [], {}
-    for key, (pattern, words) in enumerate(supply.items()):
-        whole, rest = divmod(taken[pattern], words) if words else (0, 0)
-        share[key] = rest / words if words else 0.0
-        plan.append((list(pattern), key, whole, rest, words, sizes[pattern[0]], wanted[pattern[0]]))
-    schema = "_member array<string>, _key int, _whole long, _rest long, _words long, source_size long, target double"
-    plan = spark.createDataFrame(plan, schema)
-    same = F.expr("transform(_member, x -> coalesce(concat('=', x), ''))")
-    keyed = (
-        light.withColumn("_names", same)
-        .join(F.broadcast(plan.withColumn("_names", same).drop("_member")), "_names")
-        .withColumn("_long", F.col("size") * PARTS > F.col("_words"))
-    )
+    light = light.withColumn("_key", F.to_json("_member")).drop("_member")
+    plan = _planned(patterns, weights, repeats).withColumn("_some", F.greatest(F.lit(1), "_words"))
+    plan = staged(plan.withColumns({"_whole": F.expr("_taken div _some"), "_rest": F.expr("_taken % _some")}).drop("_some", "_taken"), "mix-plan")
+    long = F.col("size") * PARTS > F.col("_words")
+    keyed = joined(light, plan.select("_key", "_words", "_rest"), "_key").withColumn("_long", long)
 
     # PARTS long documents a pattern at most, equal rows counted as one
-    long_ones = keyed.where("_long and _rest > 0").groupBy("_key", "_order").agg(F.sum("size")).collect()
-    chosen, got = _long_ones([tuple(r) for r in long_ones], share)
-    chosen = spark.createDataFrame([(x,) for x in chosen], "_order long").withColumn("_picked", F.lit(True))
-    left = spark.createDataFrame([(k, got.get(k, 0)) for k in share], "_key int, _got long")
-    keyed = keyed.join(F.broadcast(left), "_key").withColumn("_rest", F.greatest(F.lit(0), F.col("_rest") - F.col("_got")))
+    share = F.max(F.col("_rest") / F.col("_words")).alias("_share")
+    long_ones = keyed.where("_long and _rest > 0").groupBy("_key", "_order").agg(F.sum("size").alias("_got"), share)
+    chosen = staged(long_ones.groupBy("_key").applyInPandas(_long_ones, "_key string, _order long, _got long"), "long-ones")
+    got = chosen.groupBy("_key").agg(F.sum("_got").alias("_got"))
+    plan = plan.join(got, "_key", "left").withColumn("_rest", F.greatest(F.lit(0), F.col("_rest") - F.coalesce("_got", F.lit(0)))).drop("_got")
 
     # short documents: whole hash cells first, then a running total within the cell that crosses the rest
     cell = F.shiftrightunsigned("_order", 64 - HASH_BITS)
     upto = Window.partitionBy("_key").orderBy("_cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cells = keyed.where("not _long").groupBy("_key", "_rest", cell.alias("_cell")).agg(F.sum("size").alias("_in"))
-    cells = cells.withColumn("_upto", F.sum("_in").over(upto)).where("_upto >= _rest").groupBy("_key").agg(
+    cells = keyed.where("not _long").groupBy("_key", cell.alias("_cell")).agg(F.sum("size").alias("_in"))
+    cells = cells.withColumn("_upto", F.sum("_in").over(upto)).join(plan.select("_key", "_rest"), "_key")
+    cells = cells.where("_upto >= _rest").groupBy("_key").agg(
         F.min_by(F.struct("_cell", (F.col("_upto") - F.col("_in")).alias("before")), "_cell").alias("_edge")
     )
-    keyed = keyed.withColumn("_cell", cell).join(F.broadcast(cells), "_key", "left")
+    plan = staged(plan.join(cells, "_key", "left"), "mix-plan")
+    keyed = joined(light, plan, "_key").withColumns({"_long": long, "_cell": cell})
     keyed = keyed.withColumn("_crossing", F.expr("not _long and _edge is not null and _cell = _edge._cell"))
     running = Window.partitionBy("_key").orderBy("_order", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     crossing = keyed.where("_crossing").withColumn(
         "_more", F.sum("size").over(running) - F.col("size") / 2 + F.col("_edge.before") <= F.col("_rest")
     )
-    others = keyed.where("not _crossing").join(F.broadcast(chosen), "_order", "left").withColumn(
+    picked = chosen.select("_key", "_order", F.lit(True).alias("_picked"))
+    others = joined(keyed.where("not _crossing"), picked, ["_key", "_order"], "left").withColumn(
         "_more", F.expr("if(_long, coalesce(_picked, false), _edge is null or _cell < _edge._cell)")
     )
     columns = [

@@ -63,8 +63,35 @@ def test_shards_keep_their_limit(spark):
     assert sharding.hash_shards(df.limit(0)).count() == 0
 
 
-def test_targets_stop_at_what_sources_have():
-    assert mixing.source_targets({"b": 100, "a": 10, None: 90}, (5, 2, 1), 3) == pytest.approx({"a": 30, "b": 340 / 3, None: 170 / 3})
+def test_targets_stop_at_what_sources_have(spark):
+    def targets(sizes):
+        found = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, words long"), (5, 2, 1), 3)
+        return {r.source: r.target for r in found.collect()}
+
+    assert targets({"b": 100, "a": 10, None: 90}) == pytest.approx({"a": 30, "b": 340 / 3, None: 170 / 3})
+    sizes = {f"s{k:03d}": k * k % 997 for k in range(400)}
+    weight = {name: (5, 2, 1)[k % 3] for k, name in enumerate(sorted(sizes))}
+    shares, full = {}, set()
+    while True:  # share anew by weight until no source is above its limit
+        rest = sum(sizes.values()) - sum(3 * sizes[x] for x in full)
+        scale = sum(w for x, w in weight.items() if x not in full)
+        shares = {x: 3 * sizes[x] if x in full else rest * w / scale for x, w in weight.items()}
+        if not (above := {x for x in sizes if shares[x] > 3 * sizes[x]} - full):
+            break
+        full |= above
+    assert targets(sizes) == pytest.approx(shares)
+
+
+def test_mix_of_more_sources_than_a_flow_network_holds(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_PATTERNS", 10)
+    rows = [(k, "w " * (5 + k % 11), [f"site{k % 500}"]) for k in range(5_000)]
+    rows += [(k, "w " * 9, ["a", "b"] if k % 2 else ["b"]) for k in range(9_000, 9_100)]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source array<string>")).toPandas()
+    assert len(mix) == len(rows) and mix.copies.between(0, 3).all()
+    mix["taken"], mix["first"] = mix["size"] * mix.copies, mix.source.str[0]
+    by = mix[~mix["first"].isin(["a", "b"])].groupby("first").agg({"taken": "sum", "target": "first"})
+    assert len(by) == 500 and (by.taken - by.target).abs().max() <= 16
+    assert mix.taken.sum() == pytest.approx(mix["size"].sum(), rel=0.02)
 
 
 def test_flow_prefers_fresh_words():
