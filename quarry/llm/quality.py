@@ -12,14 +12,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from quarry.llm.shared import hashed_sample, text_slices
+from quarry.llm.shared import staged, text_slices
 from quarry.llm.shingles import word_hashes
 
 SLICE_BYTES = 400_000
 CUT = 0.3
+#: Labelled documents that are paired up with each other, about, and pairs for each at least.
+PAIRED_AT_ONCE = 20_000
+TIMES_PAIRED = 4
 #: Characters whose shares are features, each as a set.
 CLASSES = (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:'\"()-", "!?", "#$%&*@^~=_+<>{}[]\\/", "|", "\n", " \t\r",
@@ -91,48 +96,56 @@ class Ranking(NamedTuple):
     weights: list[float]
     offset: float
 
+    def worth(self, features: str = "features") -> F.Column:
+        products = F.zip_with(features, F.array(*map(F.lit, self.weights)), lambda a, b: a * b)
+        return F.aggregate(products, F.lit(-self.offset), lambda a, b: a + b)
+
     def score(self, features: str = "features") -> F.Column:
-        worth = F.aggregate(
-            F.zip_with(features, F.array(*map(F.lit, self.weights)), lambda a, b: a * b), F.lit(-self.offset), lambda a, b: a + b
-        )
-        return 1 / (1 + F.exp(-worth))
+        return 1 / (1 + F.exp(-self.worth(features)))
 
 
-def rank_pairs(good: np.ndarray, bad: np.ndarray, pairs: int = 100_000, steps: int = 400, seed: int = 5) -> Ranking:
-    """Learn worths from ``pairs`` seeded pairs of a good and a bad document.
+def _paired(group: pa.Table) -> pa.Table:
+    """Differences of features, good minus bad, that put every document of a group into ``TIMES_PAIRED`` pairs or more.
 
-    The threshold is the quantile of scores below which the share of bad
-    documents among the labelled ones lies.
+    Every second difference is turned round, with the label 0.
     """
-    every = np.concatenate((good, bad))
-    middle, spread = every.mean(axis=0), every.std(axis=0) + 1e-3
-    rng = np.random.default_rng(seed)
-    gap = (good[rng.integers(len(good), size=pairs)] - bad[rng.integers(len(bad), size=pairs)]) / spread
-    weights, speed = np.zeros(good.shape[1]), np.zeros(good.shape[1])
-    for _ in range(steps):
-        miss = 1 / (1 + np.exp(np.clip(gap @ weights, -50, 50)))
-        speed = 0.9 * speed + gap.T @ miss / pairs - 1e-3 * weights
-        weights = weights + 0.3 * speed
-    raw = weights / spread
-    worth = every @ raw
-    cut = float(np.quantile(worth, len(bad) / len(every)))
-    return Ranking(raw.tolist(), cut - float(np.log(CUT / (1 - CUT))))
-
-
-def learned(
-    df: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality", sample: int = 20_000
-) -> Ranking:
-    """Fit to the documents of at most ``sample`` labels, chosen by a hash of their id.
-
-    Ids with no label or with contradicting ones are left out.  Without both good
-    and bad documents every text scores one half.
+    found = group.column("features").combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
+    order = np.lexsort(found.T)  # whatever order the rows came in
+    found, marks = found[order], group.column("_label").to_numpy()[order]
+    good, bad = found[marks == 1], found[marks == 0]
+    pairs = TIMES_PAIRED * max(len(good), len(bad)) if len(good) and len(bad) else 0
+    rng = np.random.default_rng(5)
+
+    def dealt(rows: np.ndarray) -> np.ndarray:
+        turns = [rng.permutation(len(rows)) for _ in range(-(-pairs // max(1, len(rows))))]
+        return rows[np.concatenate(turns)[:pairs]] if pairs else rows[:0]
+
+    side = np.arange(pairs) % 2
+    gaps = (dealt(good) - dealt(bad)) * (2 * side - 1)[:, None]
+    offsets = pa.array(np.arange(0, gaps.size + 1, FEATURES), pa.int32())
+    return pa.table({"gap": pa.ListArray.from_arrays(offsets, pa.array(gaps.reshape(-1))), "label": pa.array(side.astype(float))})
+
+
+def learned(df: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality") -> Ranking:
+    """Fit to the documents of all labels.
+
+    Documents are dealt to groups by a hash of their id and paired up there; the
+    pairs stay in Spark.  The threshold is the quantile of worths below which the
+    share of bad documents among the labelled ones lies.  Ids with no label or with
+    contradicting ones are left out.  Without both good and bad documents every
+    text scores one half.
     """
     known = labels.where(F.col(id).isNotNull()).groupBy(id).agg(F.min(label).alias("_label"), F.max(label).alias("_most"))
-    known = hashed_sample(known.where("_label = _most").select(id, "_label"), [id], sample)
-    chosen = df.select(id, text).join(F.broadcast(known), id).select(text, "_label")
-    rows = described(chosen, text).toArrow().combine_chunks()
-    marks = np.asarray(rows.column("_label").to_numpy())
-    found = rows.column("features").combine_chunks().flatten().to_numpy().reshape(len(rows), FEATURES)
-    order = np.lexsort(found.T)  # whatever order the rows came in
-    good, bad = found[order][marks[order] == 1], found[order][marks[order] == 0]
-    return rank_pairs(good, bad) if len(good) and len(bad) else Ranking([0.0] * FEATURES, 0.0)
+    known = known.where("_label = _most and _label in (0, 1)").select(id, F.col("_label").cast("int").alias("_label"))
+    found = described(df.select(id, text), text).join(known, id)  # features are small; texts aren't shuffled
+    rows = staged(found.select("features", "_label", F.xxhash64(id).alias("_hash")), "labelled")
+    every, good = rows.agg(F.count("_label"), F.sum("_label")).first()
+    if not every or good in (0, every):
+        return Ranking([0.0] * FEATURES, 0.0)
+    group = F.pmod("_hash", F.lit(-(-every // PAIRED_AT_ONCE))).alias("_group")
+    pairs = rows.groupBy(group).applyInArrow(_paired, "gap array<double>, label double")
+    fit = LogisticRegression(featuresCol="gaps", fitIntercept=False, regParam=1e-3, maxIter=50)
+    weights = fit.fit(pairs.select(array_to_vector("gap").alias("gaps"), "label")).coefficients.toArray().tolist()
+    worth = rows.select(Ranking(weights, 0.0).worth().alias("worth"))
+    cut = worth.approxQuantile("worth", [1 - good / every], 1e-4)[0]
+    return Ranking(weights, cut - float(np.log(CUT / (1 - CUT))))
