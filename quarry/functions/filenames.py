@@ -36,6 +36,11 @@ def ascii_fold(names: pd.Series) -> pd.Series:
     return names.map(fold, na_action="ignore")
 
 
+# Spark copies a deterministic function into every filter and column that uses its
+# result, and each copy runs in a Python process of its own.
+ascii_fold = ascii_fold.asNondeterministic()
+
+
 def safe_filename(col: Column | str) -> Column:
     """Reduce a client file name to a path-safe ASCII name.
 

@@ -93,6 +93,6 @@ def upsert(
     Only the changes are written, so the cost of a version follows them and not
     the table; every ``FULL_EVERY``-th version merges all earlier ones.
     """
-    if holds_all_parts(version):
+    if holds_all_parts(version) and folders_needed(spark, root, below=version):
         changes = read_merged(spark, root, schema, keys, winner_order, below=version).unionByName(changes)
     dedup_keep_first(changes, keys, winner_order).write.mode("overwrite").parquet(version_path(root, version))

@@ -172,3 +172,11 @@ def test_list_files_reads_a_folder(spark, tmp_path, monkeypatch):
     assert filestore.list_files(spark, str(folder / "old")).first().path.endswith("old/kept.txt")
     (folder / "none").mkdir()
     assert filestore.list_files(spark, str(folder / "none")).count() == 0
+
+
+def test_names_are_folded_once_for_all_checks(spark):
+    # a made-up upload
+    rows = spark.createDataFrame([(1, None, "a b.txt", 1, b"x")], up.UPLOADS_SCHEMA)
+    rejected = filestore.validate_files(rows).where("NOT accepted")
+    assert rejected._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert rejected.count() == 0
