@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 
 from quarry.functions import parse_currency, ungroup_thousands
@@ -100,3 +102,13 @@ def test_only_correctly_grouped_thousands_are_repaired(spark):
     texts = {"$1,204.50": "1204.50", "-1,000,000 ": "-1000000", "12,04": None, "1204,50": None, "1,2045": None, "12.40": None, "": None}
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert {r.t: r.p for r in df.withColumn("p", ungroup_thousands("t")).collect()} == texts
+
+
+def test_clean_lines_are_shuffled_once(spark):
+    # made-up lines: each comes four times, one without a readable price
+    rows = [(k, 1, "Cola", None, "$2.50 " if k else "n/a", datetime(2020, 1, 1 + k), k) for k in range(5)] * 4
+    raw = spark.createDataFrame(rows, ol.ORDER_LINES_SCHEMA).repartition(4)
+    clean, bad = ol.clean_order_lines(raw)
+    assert sorted(r.line_no for r in clean.collect()) == [1, 2, 3, 4] and [r.line_no for r in bad.collect()] == [0]
+    plan = ol.clean_order_lines(spark.createDataFrame(rows, ol.ORDER_LINES_SCHEMA))[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning(ordered_at") == 1
