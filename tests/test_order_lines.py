@@ -112,3 +112,8 @@ def test_clean_lines_are_shuffled_once(spark):
     assert sorted(r.line_no for r in clean.collect()) == [1, 2, 3, 4] and [r.line_no for r in bad.collect()] == [0]
     plan = ol.clean_order_lines(spark.createDataFrame(rows, ol.ORDER_LINES_SCHEMA))[0]._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning(ordered_at") == 1
+
+
+def test_long_texts_are_shuffled_before_copies_collapse(spark, sf001):
+    plan = ol.item_unit_prices(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "HashAggregate" not in plan.split("Exchange ")[1]
