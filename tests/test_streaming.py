@@ -109,6 +109,18 @@ def test_scoring_stream_equals_batch(spark, sf001, tmp_path):
     assert spark_rows(streamed) == spark_rows(batch)
 
 
+def test_scored_requests_of_a_day_lie_in_few_files(spark, sf001, tmp_path):
+    model_dir = str(tmp_path / "model")
+    model = wine.saved_model(spark, sf001, model_dir)
+    # made-up requests of 40 days, 50 a day
+    times = "timestamp_ntz'2026-03-01' + make_dt_interval(int(id % 40)) AS received_at"
+    requests = spark.range(2_000).selectExpr("id AS request_id", times, "'{\"data\": [1]}' AS body")
+    scoring.score_batch(spark, str(tmp_path), requests, 0, model, wine.MODEL_FEATURES, 20)
+    files = list((tmp_path / "scored").glob("batch=0/received_date=*/*.parquet"))
+    assert len({f.parent for f in files}) == 40 and len(files) < 40 + 20  # a task adds a file to a day that it shares
+    assert scoring.read_scored(spark, str(tmp_path)).distinct().count() == 2_000
+
+
 def test_stream_reads_a_table_folder(spark, sf001, tmp_path):
     folder = tmp_path / "tables"
     spark.read.parquet(f"{sf001}/uploads.parquet").repartition(3).write.parquet(str(folder / "uploads.parquet"))
