@@ -1,6 +1,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.functions import parse_currency, ungroup_thousands
 from quarry.operators.ordering import top_k_groups
@@ -58,6 +59,17 @@ def test_ingest_writes_clean_and_quarantine(spark, table_dir, tmp_path):
     assert sorted(tuple(r) for r in again.collect()) == first
 
 
+def most_lines_in_a_task(lines) -> int:
+    return lines.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0]
+
+
+def test_lines_per_task_do_not_grow_with_the_table(spark, sf001, monkeypatch):
+    monkeypatch.setattr(ol, "LINES_PER_TASK", 1_000)
+    raw = ol.raw_lines(spark, sf001)  # 49,000 lines
+    assert most_lines_in_a_task(ol.distinct_lines(raw, "quantity", "item_price")) < 2_000
+    assert most_lines_in_a_task(ol.per_order_lines(raw, "quantity", "item_price")) < 2_000
+
+
 def test_an_item_that_no_line_names_has_zero_totals(spark, table_dir):
     assert [tuple(r) for r in ol.item_order_totals(spark, table_dir, " No Such\tDish ").collect()] == [("no such\tdish", 0, 0, 0)]
 
