@@ -70,6 +70,11 @@ def test_lines_per_task_do_not_grow_with_the_table(spark, sf001, monkeypatch):
     assert most_lines_in_a_task(ol.per_order_lines(raw, "quantity", "item_price")) < 2_000
 
 
+def test_average_revenue_shuffles_lines_once(spark, sf001, capsys):
+    ol.average_revenue_per_order(spark, sf001).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_an_item_that_no_line_names_has_zero_totals(spark, table_dir):
     assert [tuple(r) for r in ol.item_order_totals(spark, table_dir, " No Such\tDish ").collect()] == [("no such\tdish", 0, 0, 0)]
 
