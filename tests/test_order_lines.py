@@ -75,6 +75,11 @@ def test_average_revenue_shuffles_lines_once(spark, sf001, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
 
 
+def test_repeated_items_shuffle_lines_once(spark, sf001, capsys):
+    ol.repeated_items_in_order(spark, sf001).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_an_item_that_no_line_names_has_zero_totals(spark, table_dir):
     assert [tuple(r) for r in ol.item_order_totals(spark, table_dir, " No Such\tDish ").collect()] == [("no such\tdish", 0, 0, 0)]
 
