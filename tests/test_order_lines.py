@@ -80,6 +80,12 @@ def test_repeated_items_shuffle_lines_once(spark, sf001, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
 
 
+def test_clean_lines_per_task_do_not_grow_with_the_table(spark, sf001, monkeypatch):
+    monkeypatch.setattr(ol, "LINES_PER_TASK", 1_000)
+    clean, _ = ol.clean_order_lines(ol.raw_lines(spark, sf001))
+    assert most_lines_in_a_task(clean) < 2_000
+
+
 def test_an_item_that_no_line_names_has_zero_totals(spark, table_dir):
     assert [tuple(r) for r in ol.item_order_totals(spark, table_dir, " No Such\tDish ").collect()] == [("no such\tdish", 0, 0, 0)]
 
