@@ -94,5 +94,5 @@ def test_any_aggregate_in_four_parts(spark):
     rows = [(k % 3 or None, k) for k in range(200)]  # keys None, 1 and 2 have values 0 to 198, 1 to 199 and 2 to 197
     span = Aggregate(lambda: [], lambda s, x: sorted({*s, x})[:1] + sorted({*s, x})[-1:], lambda a, b: [min(a + b), max(a + b)], lambda s: s[-1] - s[0])
     got = aggregate_by(spark.createDataFrame(rows, "k long, v long").repartition(9), "k", "v", span, "long")
-    assert spark_rows(got) == [(None, 198), (1, 198), (2, 195)]
+    assert spark_rows(got) == [(1, 198), (2, 195), (None, 198)]
     assert aggregate_by(spark.createDataFrame([], "k long, v long"), "k", "v", span, "long").count() == 0
